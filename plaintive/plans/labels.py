@@ -218,3 +218,12 @@ LINK_FANOUT_AUDIT_SQL = (
     "SELECT link, count(*) AS n_rows, count(DISTINCT clean_text) AS n_texts, count(DISTINCT severity) AS n_severities, "
     "count(DISTINCT servqual_dimension) AS n_dimensions FROM labeled_complaints WHERE link IS NOT NULL "
     "GROUP BY link HAVING count(*) >= 2")
+UNPACK_SEVERITY_REPLIES_SQL = (
+    "WITH r AS (SELECT batch_id, links, texts, regexp_extract(reply, '(?s)\\{.*\\}') AS part FROM severity_replies), "
+    "e AS (SELECT batch_id, links, texts, part, unnest(range(len(texts))) AS pos FROM r), "
+    "v AS (SELECT batch_id, CAST(pos AS INTEGER) AS position, links[pos + 1] AS link, texts[pos + 1] AS clean_text, "
+    "CASE WHEN part <> '' AND coalesce(try(json_type(part)) = 'OBJECT', false) "
+    "AND json_type(part, '$.\"' || pos || '\"') = 'VARCHAR' THEN part->>('$.\"' || pos || '\"') END AS val FROM e) "
+    "SELECT batch_id, position, link, clean_text, "
+    "CASE WHEN val IN ('yuksek', 'orta', 'dusuk') THEN val ELSE 'orta' END AS severity, "
+    "CASE WHEN val IN ('yuksek', 'orta', 'dusuk') THEN 'model' ELSE 'fallback' END AS severity_source FROM v")

@@ -76,3 +76,17 @@ REPUBLISHED_MESSAGES_SQL = (
     "CASE WHEN try(json_type(decode(value))) = 'OBJECT' THEN decode(value)->>'$.link' END AS link, "
     "count(*) AS n_copies, min(broker_ts) AS first_ts, max(broker_ts) AS last_ts "
     "FROM complaint_messages WHERE value IS NOT NULL AND octet_length(value) > 0 GROUP BY value HAVING count(*) > 1")
+TOPIC_DECODE_QUALITY_SQL = (
+    "WITH m AS (SELECT topic_partition, msg_offset, broker_ts, value, "
+    "(value IS NULL OR octet_length(value) = 0) AS empty, "
+    "coalesce(try(json_type(try(decode(value)))) = 'OBJECT', false) AS obj FROM complaint_messages), "
+    "f AS (SELECT *, CASE WHEN obj THEN json_type(decode(value), '$.link') END AS lt, "
+    "CASE WHEN obj AND json_type(decode(value), '$.metin') = 'VARCHAR' THEN decode(value)->>'$.metin' END AS metin FROM m), "
+    "r AS (SELECT topic_partition, count(*) FILTER (WHERE rn > 1) AS n_rep FROM (SELECT topic_partition, row_number() "
+    "OVER (PARTITION BY value ORDER BY broker_ts, topic_partition, msg_offset) AS rn FROM m WHERE NOT empty) GROUP BY 1), "
+    "p AS (SELECT topic_partition, count(*) AS n_messages, count(*) FILTER (WHERE empty) AS n_empty, "
+    "count(*) FILTER (WHERE NOT empty AND NOT obj) AS n_undecodable, "
+    "count(*) FILTER (WHERE obj AND (lt IS NULL OR lt = 'NULL')) AS n_missing_link, "
+    "count(*) FILTER (WHERE obj AND metin IN ('Metin bulunamadı', 'Bağlantı Hatası')) AS n_sentinel_body "
+    "FROM f GROUP BY 1) "
+    "SELECT p.*, coalesce(r.n_rep, 0) AS n_republished FROM p LEFT JOIN r USING (topic_partition)")
