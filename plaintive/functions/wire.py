@@ -12,19 +12,29 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A double-quoted JSON string without raw control characters.
+_JSON_STRING = '"(?:[^"\\\\\\x00-\\x1f]|\\\\.)*"'
+
+
 def is_json_object(text: Column | str) -> Column:
     """True when the text is exactly one valid JSON object (strict JSON, nothing trailing).
 
-    Spark's JSON readers stop after the first value, so ``{...} garbage``
-    would pass them. Wrapping the text as ``[text,0]`` and asking for an
-    array of exactly two elements rejects trailing content, truncated or
-    single-quoted text, ``NaN`` and bare words; the leading brace makes the
-    single value an object. NULL text gives false.
+    Spark's JSON readers stop after the first value and accept single
+    quotes, so ``{...} garbage`` or ``{'a': 1}`` would pass them. Three
+    checks make the test strict: wrapping the text as ``[text,0]`` must give
+    an array of exactly two elements (rejects trailing content, truncation,
+    ``NaN`` and bare words); once every well-formed double-quoted string is
+    removed, no quote character may remain (rejects single-quoted strings and
+    raw control characters inside strings); and the text must start with a
+    brace. Duplicate keys are accepted, the last value winning. NULL text
+    gives false.
     """
     text = _col(text)
     wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
     starts_as_object = text.rlike("^[ \\t\\n\\r]*\\{")
-    return F.coalesce(starts_as_object & (F.json_array_length(wrapped) == 2), F.lit(False))
+    skeleton = F.regexp_replace(text, _JSON_STRING, "")
+    no_stray_quotes = ~skeleton.rlike("[\"']")
+    return F.coalesce(starts_as_object & no_stray_quotes & (F.json_array_length(wrapped) == 2), F.lit(False))
 
 
 def decode_value(value: Column | str) -> Column:
