@@ -12,8 +12,10 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# A double-quoted JSON string without raw control characters.
-_JSON_STRING = '"(?:[^"\\\\\\x00-\\x1f]|\\\\.)*"'
+# A double-quoted JSON string without raw control characters. Runs of plain
+# characters are matched possessively, so the regex engine never recurses
+# once per character on long message bodies.
+_JSON_STRING = '"(?:[^"\\\\\\x00-\\x1f]++|\\\\.)*+"'
 
 
 def is_json_object(text: Column | str) -> Column:

@@ -18,9 +18,12 @@ def distinct_estimate(col: str, lg_nominal_entries: int = 14):
     The sketch keeps up to ``2**lg_nominal_entries`` hashes, so counts below
     that are exact and larger ones have a relative standard error of about
     ``1/sqrt(2**lg_nominal_entries)`` (0.8% at the default). Sketches merge
-    across partitions, so a hot group costs no skew.
+    across partitions, so a hot group costs no skew. The sketch library
+    skips empty strings, so values are fed with a fixed prefix, which keeps
+    them distinct and counts the empty string as a value.
     """
-    return F.theta_sketch_estimate(F.theta_sketch_agg(F.col(col), lg_nominal_entries))
+    value = F.concat(F.lit("v:"), F.col(col).cast("string"))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(value, lg_nominal_entries))
 
 
 _SUMMARY = StructType([StructField("item", StringType()), StructField("n", LongType()),

@@ -91,3 +91,10 @@ def test_times_are_zone_independent(spark):
     weeks = spark.createDataFrame([(dt.date(2025, 1, d),) for d in (5, 6, 7, 12)], "d date").select(week_start("d"))
     assert [r[0] for r in weeks.collect()] == [dt.date(2024, 12, 30), dt.date(2025, 1, 6), dt.date(2025, 1, 6),
                                                dt.date(2025, 1, 6)]
+
+
+def test_json_object_check_on_long_bodies(spark):
+    big = '{"metin":"' + ("satır\\n" * 20000) + "ç" * 50000 + '"}'
+    texts = [big, '{"a":"x\ty"}', '{"a":"q\\"b"}']
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(is_json_object("t")).collect()] == [True, False, True]
