@@ -62,6 +62,26 @@ def any_keyword(text: Column, keywords: list[str]) -> Column:
     return reduce(lambda a, b: a | b, [_contains(text, k) for k in keywords])
 
 
+def keyword_bits(text: Column, groups: list[tuple[list[str], int]]) -> Column:
+    """Bitwise OR of ``bit`` over every ``(keywords, bit)`` group with a keyword in ``text``.
+
+    The text expression is evaluated once, as the initial state of one fold
+    over the keywords. A filter on the result that Catalyst pushes below a
+    projection therefore still computes the text once per row, instead of
+    once per keyword test (filters get no common-subexpression elimination).
+    """
+    entries = [F.struct(F.lit(k).alias("k"), F.lit(bit).alias("b")) for kws, bit in groups for k in kws]
+    if not entries:
+        return F.lit(0)
+    init = F.struct(text.alias("t"), F.lit(0).alias("m"))
+
+    def merge(acc, e):
+        hit = F.when(F.instr(acc["t"], e["k"]) > 0, e["b"]).otherwise(F.lit(0))
+        return F.struct(acc["t"].alias("t"), acc["m"].bitwiseOR(hit).alias("m"))
+
+    return F.aggregate(F.array(*entries), init, merge, lambda acc: acc["m"])
+
+
 def first_label(text: Column, rs: RuleSet) -> Column:
     """Label of the smallest-priority rule with a keyword in ``text``; NULL when none matches."""
     by_priority: dict[int, tuple[str, list[str]]] = {}

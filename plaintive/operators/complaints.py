@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.links import brand_from_link
 from ..functions.text import clean_text
 from ..functions.times import parse_collected_utc
+from ..schemas import SENTINEL_BODIES
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
@@ -49,8 +50,13 @@ def clean(raw: DataFrame) -> DataFrame:
 
 
 def cleaned_texts(raw: DataFrame) -> DataFrame:
-    """Cleaned complaints with a non-NULL ``clean_text``."""
-    return clean(raw).filter(F.col("clean_text").isNotNull())
+    """Cleaned complaints with a non-NULL ``clean_text``.
+
+    The test is stated on the body (present and not a sentinel), which is
+    equivalent and keeps the cleaning regexes out of the filter.
+    """
+    has_text = F.col("body").isNotNull() & ~F.col("body").isin(*SENTINEL_BODIES)
+    return clean(raw).filter(has_text)
 
 
 def dedup_by_text(cleaned: DataFrame) -> DataFrame:

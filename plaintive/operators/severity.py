@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.keywords import RuleSet, flag_any
+from ..functions.keywords import RuleSet, flag_any, keyword_bits
 from ..functions.text import fold_case
 from ..functions.wire import is_json_object
 from ..schemas import RULE_UNDECIDED, SEVERITY_FALLBACK, SEVERITY_LABELS
@@ -35,6 +35,11 @@ def rule_decision(df: DataFrame, text_col: str, high: RuleSet, low: RuleSet,
     Matching is plain substring search, so a keyword inside a longer word
     counts.
     """
+    if high.inline and low.inline:
+        mask = keyword_bits(fold_case(text_col), [(high.keywords(), 1), (low.keywords(), 2)])
+        by_mask = F.array(F.lit(RULE_UNDECIDED), F.lit(SEVERITY_LABELS[0]), F.lit(SEVERITY_LABELS[2]),
+                          F.lit(RULE_UNDECIDED))
+        return df.withColumn(out_col, F.element_at(by_mask, mask + 1))
     out = df.withColumn("_t", fold_case(text_col))
     out = flag_any(out, "_t", high, "_high")
     out = flag_any(out, "_t", low, "_low")

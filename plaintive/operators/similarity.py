@@ -11,6 +11,7 @@ defaults). Everything runs as Spark SQL expressions, aggregations and joins.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import NGram
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,16 +19,18 @@ from ..functions.text import fold_case
 from ..session import shared_root
 
 
-def word_shingles(text: Column, k: int = 3) -> Column:
-    """Distinct runs of ``k`` consecutive words (lower case, split on spaces), sorted.
+def with_shingles(df: DataFrame, text_col: str, out_col: str = "sh", k: int = 3) -> DataFrame:
+    """Add the sorted distinct runs of ``k`` consecutive words (lower case, split on spaces).
 
-    A text of fewer than ``k`` words is one shingle: its whole word sequence.
+    A text of fewer than ``k`` words is one shingle: its whole word
+    sequence. The runs come from Spark ML's ``NGram`` transformer, which
+    joins the words of a run with one space.
     """
-    words = F.split(fold_case(text), " ")
-    n = F.size(words)
-    runs = F.transform(F.sequence(F.lit(1), F.greatest(n - k + 1, F.lit(1))),
-                       lambda i: F.array_join(F.slice(words, i, k), " "))
-    return F.array_sort(F.array_distinct(F.when(n < k, F.array(F.array_join(words, " "))).otherwise(runs)))
+    words = df.withColumn("_words", F.split(fold_case(text_col), " "))
+    grams = NGram(n=k, inputCol="_words", outputCol="_grams").transform(words)
+    whole = F.array(F.array_join("_words", " "))
+    shingles = F.when(F.size("_words") < k, whole).otherwise(F.col("_grams"))
+    return grams.withColumn(out_col, F.array_sort(F.array_distinct(shingles))).drop("_words", "_grams")
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -50,7 +53,7 @@ def minhash_signatures(sets: DataFrame, n_hashes: int) -> DataFrame:
 def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.8,
                          k: int = 3, bands: int = 20, rows: int = 6) -> DataFrame:
     """Pairs ``(id_a < id_b)`` of documents with shingle Jaccard similarity at least ``threshold``."""
-    d = docs.select(F.col(id_col).alias("id"), word_shingles(F.col(text_col), k).alias("sh"))
+    d = with_shingles(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("_text")), "_text", "sh", k).drop("_text")
     # The shingle table feeds four later steps; a reliable checkpoint in the
     # shared folder computes it once and cuts the lineage.
     shared_root(docs.sparkSession)
