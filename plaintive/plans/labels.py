@@ -227,3 +227,6 @@ UNPACK_SEVERITY_REPLIES_SQL = (
     "SELECT batch_id, position, link, clean_text, "
     "CASE WHEN val IN ('yuksek', 'orta', 'dusuk') THEN val ELSE 'orta' END AS severity, "
     "CASE WHEN val IN ('yuksek', 'orta', 'dusuk') THEN 'model' ELSE 'fallback' END AS severity_source FROM v")
+
+# Building blocks reused by the reference SQL of the whole labelling flow.
+_DECISION_SQL_PARTS = (SEVERITY_RULE_TRIAGE_SQL, UNPACK_SEVERITY_REPLIES_SQL, RESOLVE_DIMENSION_REQUESTS_SQL)

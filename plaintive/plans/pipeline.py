@@ -1,0 +1,116 @@
+"""Whole labelling flow by link: rule decisions, recorded model replies and dimension labels.
+
+Labels stay attached to each complaint's link from start to end, so no
+label has to be re-attached by text (identical texts keep their own links).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..functions.keywords import RuleSet, load_rule_set
+from ..operators import complaints as C
+from ..operators import dimension as D
+from ..operators import model_calls as M
+from ..operators import severity as SV
+from ..operators.complaints import first_per_key
+from ..schemas import LABELED_COLUMNS, RULE_UNDECIDED, SEVERITY_FALLBACK
+from ..sources.tables import read_table
+from ._sql import cleaned_raw
+from .labels import _DECISION_SQL_PARTS
+
+
+def hybrid_severity(triage: DataFrame, replies: DataFrame) -> DataFrame:
+    """Severity per triaged complaint: rule decision, else the latest recorded reply for its link, else fallback.
+
+    ``triage`` has ``link, clean_text, rule_decision``; ``replies`` has the
+    columns of the recorded severity replies.
+    """
+    unpacked = SV.unpack_replies(replies.select("batch_id", "links", "texts", "reply")).join(
+        replies.select("batch_id", "replied_at"), "batch_id")
+    latest = first_per_key(unpacked.filter(F.col("link").isNotNull()), ["link"],
+                           [F.col("replied_at").desc(), F.col("batch_id").desc(), F.col("position").desc()])
+    latest = latest.select("link", F.col("severity").alias("_sev"), F.col("severity_source").alias("_src"))
+    decided = triage.filter(F.col("rule_decision") != RULE_UNDECIDED).select(
+        "link", "clean_text", F.col("rule_decision").alias("severity"), F.lit("rule").alias("severity_source"))
+    asked = triage.filter(F.col("rule_decision") == RULE_UNDECIDED).join(latest, "link", "left").select(
+        "link", "clean_text", F.coalesce("_sev", F.lit(SEVERITY_FALLBACK)).alias("severity"),
+        F.coalesce("_src", F.lit("fallback")).alias("severity_source"))
+    return decided.unionByName(asked)
+
+
+def dimension_by_link(calls: DataFrame, dims: RuleSet) -> DataFrame:
+    """The resolved dimension of each link's latest request (by its deciding call's time, then request id)."""
+    resolved = D.resolve_requests(calls, dims)
+    when = calls.groupBy("request_id").agg(F.max("called_at").alias("_at"))
+    return first_per_key(resolved.join(when, "request_id").filter(F.col("link").isNotNull()), ["link"],
+                         [F.col("_at").desc(), F.col("request_id").desc()]).select("link", "servqual_dimension")
+
+
+def label_by_link(cleaned: DataFrame, high: RuleSet, low: RuleSet, severity_replies: DataFrame,
+                  dimension_calls: DataFrame, dims: RuleSet) -> DataFrame:
+    """The labelled complaint table, one row per cleaned complaint with text."""
+    triage = SV.rule_decision(cleaned.select("link", "brand", "clean_text"), "clean_text", high, low)
+    sev = hybrid_severity(triage.select("link", "clean_text", "rule_decision"), severity_replies)
+    with_brand = sev.join(cleaned.select("link", "brand"), "link", "left")
+    labeled = with_brand.join(dimension_by_link(dimension_calls, dims), "link", "left")
+    return labeled.select(*LABELED_COLUMNS)
+
+
+def label_with_model(cleaned: DataFrame, high: RuleSet, low: RuleSet, dims: RuleSet, model: Callable,
+                     severity_path: str, dimension_path: str, concurrency: int | None = None) -> DataFrame:
+    """Label complaints by calling a model: rules first, batches for the undecided, one call per row for dimensions.
+
+    Replies are written once to ``severity_path`` and ``dimension_path`` and
+    the labels are built from those stored tables, so model calls are not
+    repeated by later actions.
+    """
+    spark = cleaned.sparkSession
+    triage = SV.rule_decision(cleaned.select("link", "clean_text"), "clean_text", high, low)
+    batches = SV.batch_prompts(triage.filter(F.col("rule_decision") == RULE_UNDECIDED))
+    M.ask_severity_batches(batches, model, concurrency).write.mode("overwrite").parquet(severity_path)
+    M.ask_dimension_per_row(cleaned.select("link", "clean_text"), model, concurrency) \
+        .write.mode("overwrite").parquet(dimension_path)
+    return label_by_link(cleaned, high, low, spark.read.parquet(severity_path), spark.read.parquet(dimension_path), dims)
+
+
+def _rules(spark: SparkSession, base: str, name: str) -> RuleSet:
+    return load_rule_set(read_table(spark, base, "keyword_rules"), name)
+
+
+def severity_labels_hybrid(spark: SparkSession, base: str) -> DataFrame:
+    """Final severity per cleaned complaint, with its source: rule, model or fallback."""
+    cleaned = C.cleaned_texts(read_table(spark, base, "raw_complaints")).select("link", "clean_text")
+    triage = SV.rule_decision(cleaned, "clean_text", _rules(spark, base, "severity_high"), _rules(spark, base, "severity_low"))
+    return hybrid_severity(triage, read_table(spark, base, "severity_replies"))
+
+
+def build_labeled_complaints(spark: SparkSession, base: str) -> DataFrame:
+    """The labelled complaint table built by link from raw complaints and recorded model replies."""
+    cleaned = C.cleaned_texts(read_table(spark, base, "raw_complaints"))
+    return label_by_link(cleaned, _rules(spark, base, "severity_high"), _rules(spark, base, "severity_low"),
+                         read_table(spark, base, "severity_replies"), read_table(spark, base, "dimension_replies"),
+                         _rules(spark, base, "dimension"))
+
+
+_TRIAGE, _UNPACK, _RESOLVE = _DECISION_SQL_PARTS
+_LATEST_REPLY = (
+    "SELECT link, severity, severity_source FROM (SELECT u.*, row_number() OVER (PARTITION BY u.link ORDER BY "
+    f"s.replied_at DESC, u.batch_id DESC, u.position DESC) AS rn FROM ({_UNPACK}) u JOIN severity_replies s "
+    "USING (batch_id) WHERE u.link IS NOT NULL) WHERE rn = 1")
+SEVERITY_LABELS_HYBRID_SQL = (
+    "SELECT t.link, t.clean_text, CASE WHEN t.rule_decision <> 'llm' THEN t.rule_decision "
+    "ELSE coalesce(r.severity, 'orta') END AS severity, CASE WHEN t.rule_decision <> 'llm' THEN 'rule' "
+    f"ELSE coalesce(r.severity_source, 'fallback') END AS severity_source FROM ({_TRIAGE}) t "
+    f"LEFT JOIN ({_LATEST_REPLY}) r ON t.rule_decision = 'llm' AND t.link = r.link")
+_DIM_BY_LINK = (
+    "SELECT link, servqual_dimension FROM (SELECT d.*, row_number() OVER (PARTITION BY d.link ORDER BY w.at DESC, "
+    f"d.request_id DESC) AS rn FROM ({_RESOLVE}) d JOIN (SELECT request_id, max(called_at) AS at FROM "
+    "dimension_replies GROUP BY 1) w USING (request_id) WHERE d.link IS NOT NULL) WHERE rn = 1")
+BUILD_LABELED_COMPLAINTS_SQL = (
+    "SELECT c.brand, d.servqual_dimension, h.severity, h.link, h.clean_text FROM "
+    f"({SEVERITY_LABELS_HYBRID_SQL}) h LEFT JOIN (SELECT link, brand FROM ({cleaned_raw()}) WHERE clean_text IS NOT NULL) c "
+    f"ON h.link = c.link LEFT JOIN ({_DIM_BY_LINK}) d ON h.link = d.link")
