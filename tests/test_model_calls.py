@@ -25,7 +25,7 @@ def stub_model(prompt):
             return 503, '{"error":"busy"}'
         if "flaky" in text:
             raise TimeoutError("slow")
-        return 200, "Kategori: Empathy" if "kaba" in text else "FIZIKSEL."
+        return 200, "Cevap: Empathy" if "kaba" in text else "FIZIKSEL."
     rows = re.findall(r"\n(\d+): (.*)", prompt)
     return 200, "Sonuç: " + json.dumps({i: LABELS[len(t) % 3] for i, t in rows}) + " bitti"
 
