@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -62,8 +62,12 @@ def heavy_hitters(df: DataFrame, col: str, support: float = 0.01, max_error: flo
     ship_package(df.sparkSession)
     summaries = df.select(F.col(col).cast("string").alias("item")).mapInPandas(_misra_gries(k), _SUMMARY)
     merged = summaries.groupBy("item", "is_total").agg(F.sum("n").alias("n"))
-    total = F.sum(F.when(F.col("is_total"), F.col("n"))).over(Window.partitionBy())
-    scored = merged.withColumn("_N", total).filter(~F.col("is_total"))
+    # At most 1/(support - max_error) values can pass, so a distributed top-k
+    # bounds what reaches the final threshold step.
+    k_pass = math.ceil(1 / (support - max_error)) + 1
+    top = merged.filter(~F.col("is_total")).orderBy(F.desc("n"), F.asc("item")).limit(k_pass)
+    total = merged.filter(F.col("is_total")).agg(F.sum("n").alias("_N")).withColumn("_k", F.lit(0))
+    scored = top.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k")
     threshold = (support - max_error) * F.col("_N")
     return scored.filter(F.col("n") >= threshold).select(F.col("item").alias(col), F.col("n").cast("long").alias("est_count"))
 

@@ -11,19 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..schemas import LABELED_COLUMNS
 
 
-def reattach(labels: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Inner equi-join on exact ``clean_text``; the lookup is unique by text.
+def reattach(labels: DataFrame, lookup: DataFrame, left_key: str = "clean_text",
+             right_key: str = "clean_text") -> DataFrame:
+    """Inner equi-join on the exact text; the lookup is unique by text.
 
-    The join shuffles both sides on the text (or broadcasts the lookup when
-    adaptive execution measures it small); hot texts on the label side are
-    split by adaptive skew-join handling.
+    Existing ``link`` and ``brand`` columns of ``labels`` are dropped first,
+    so re-running the join never yields duplicate columns. The join shuffles
+    both sides on the text (or broadcasts the lookup when adaptive execution
+    measures it small); hot texts on the label side are split by adaptive
+    skew-join handling.
     """
-    lk = lookup.select(F.col("clean_text").alias("_lt"), "link", "brand")
-    joined = labels.join(lk, labels["clean_text"] == lk["_lt"], "inner")
-    return joined.select(*LABELED_COLUMNS)
+    base = labels.drop(*[c for c in ("link", "brand") if c in labels.columns])
+    lk = lookup.select(F.col(right_key).alias("_lt"), "link", "brand")
+    joined = base.join(lk, base[left_key] == lk["_lt"], "inner")
+    return joined.select("brand", "servqual_dimension", "severity", "link", F.col(left_key).alias("clean_text"))
 
 
 def reconcile(labels: DataFrame, lookup: DataFrame) -> DataFrame:

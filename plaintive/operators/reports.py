@@ -10,6 +10,11 @@ from ..schemas import CORE_DIMENSIONS, LABELED_COLUMNS, SEVERITY_LABELS
 from .dimension import outcome_family
 
 
+def project_labeled(df: DataFrame) -> DataFrame:
+    """The labelled table's five columns in their order."""
+    return df.select(*LABELED_COLUMNS)
+
+
 def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
 
@@ -19,10 +24,19 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
     return df.groupBy(col).agg(F.count(F.lit(1)).cast("long").alias("n_complaints"))
 
 
+def with_total(df: DataFrame, value_col: str, total_col: str) -> DataFrame:
+    """Add the sum of ``value_col`` over all rows to every row.
+
+    The one-row total is joined on a constant key, which plans as a broadcast
+    of that single row, instead of a window over one global partition.
+    """
+    total = df.agg(F.sum(value_col).cast("long").alias(total_col)).withColumn("_k", F.lit(0))
+    return df.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k").drop("_k")
+
+
 def label_audit(df: DataFrame) -> DataFrame:
     """Every stored dimension value with its rows and the table's total."""
-    counts = value_counts(df, "servqual_dimension")
-    return counts.withColumn("n_total", F.sum("n_complaints").over(Window.partitionBy()).cast("long"))
+    return with_total(value_counts(df, "servqual_dimension"), "n_complaints", "n_total")
 
 
 def top_values(df: DataFrame, col: str, k: int) -> DataFrame:
@@ -32,6 +46,7 @@ def top_values(df: DataFrame, col: str, k: int) -> DataFrame:
     rank is numbered over those k rows only.
     """
     top = (value_counts(df, col).orderBy(F.desc("n_complaints"), F.asc_nulls_last(col)).limit(k))
+    # A window over the k rows left after the limit.
     w = Window.orderBy(F.desc("n_complaints"), F.asc_nulls_last(col))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), col, "n_complaints")
 
@@ -75,9 +90,9 @@ def model_failure_audit(df: DataFrame) -> DataFrame:
     fam = df.select(outcome_family(F.col("servqual_dimension")).alias("family"), "servqual_dimension")
     g = fam.groupBy("family").agg(F.count(F.lit(1)).alias("n_complaints"),
                                   F.countDistinct("servqual_dimension").alias("n_values"))
-    total = F.sum("n_complaints").over(Window.partitionBy())
+    g = with_total(g, "n_complaints", "_total")
     return g.select("family", F.col("n_complaints").cast("long"), F.col("n_values").cast("long"),
-                    (F.col("n_complaints") / total).alias("share"))
+                    (F.col("n_complaints") / F.col("_total")).alias("share"))
 
 
 def severity_dimension_matrix(df: DataFrame) -> DataFrame:
