@@ -43,10 +43,15 @@ class Node:
             node = stack.pop()
             if isinstance(node, str):
                 yield node
+            elif node is _BOUNDARY:
+                continue
             elif node.tag not in _NON_CONTENT:
                 stack.extend(reversed(node.children))
 
 
+_BOUNDARY = object()  # a comment: ends a text node and holds no text
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -74,7 +79,16 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        # The parser may deliver one text node in several pieces; a DOM text
+        # node is the whole run between two tags or comments.
+        children = self.stack[-1].children
+        if children and isinstance(children[-1], str):
+            children[-1] += data
+        else:
+            children.append(data)
+
+    def handle_comment(self, data):
+        self.stack[-1].children.append(_BOUNDARY)
 
 
 def parse(html: str) -> Node:

@@ -102,3 +102,10 @@ def test_replace_table_keeps_old_rows_when_the_write_fails(spark, tmp_path):
     backup = replace_table(spark, spark.read.parquet(path).distinct(), path)
     assert sorted(r.x for r in spark.read.parquet(path).collect()) == ["a", "b"]
     assert sorted(r.x for r in spark.read.parquet(backup).collect()) == ["a", "a", "b"]
+
+
+def test_text_nodes_follow_the_document():
+    html = ('<article class="card-v2"><h3 class="complaint-title"><a href="/a/1">x &lt; y <!-- not text -->'
+            'z<i></i> w</a></h3></article>')
+    assert H.listing_cards(html) == [{"card_pos": 0, "title": "x < yzw", "href": "/a/1"}]
+    assert H.detail_body('<div class="complaint-detail-description">a < b<br/>c</div>') == ("a < b c", "div_class")
