@@ -16,6 +16,9 @@ from ..session import run_folder, use_rocksdb_state
 from ..sources.tables import read_table
 from ..sources.topic import read_topic_folder
 from ..streaming import ingest as S
+from . import labels as _labels
+from . import topic as _topic
+from ._sql import brand_of, clean_of, sector_of
 
 MESSAGES_FILE = "complaint_messages.parquet"
 
@@ -120,3 +123,33 @@ def stream_quarantine_bad_records(spark: SparkSession, base: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) for the streams whose final result is fully determined.
+_D = f"({_topic._DECODED})"
+INGEST_TOPIC_APPEND_SQL = _topic.DECODE_TOPIC_RECORDS_SQL
+INGEST_TOPIC_BATCHED_SQL = _topic.DECODE_TOPIC_RECORDS_SQL
+STREAM_SEVERITY_TRIAGE_SQL = (
+    f"SELECT topic_partition, msg_offset, link, clean_text, {_labels._decision('clean_text')} AS rule_decision "
+    f"FROM (SELECT *, {clean_of('body')} AS clean_text FROM {_D}) WHERE clean_text IS NOT NULL")
+STREAM_BRAND_HOURLY_COUNTS_SQL = (
+    f"SELECT date_trunc('hour', broker_ts) AS window_start, {brand_of('link')} AS brand, count(*) AS n_messages "
+    f"FROM {_D} WHERE {brand_of('link')} IS NOT NULL GROUP BY 1, 2")
+STREAM_SECTOR_RUNNING_TOTALS_SQL = (
+    f"SELECT {sector_of('b')} AS sector, count(*) AS n_messages, count(DISTINCT link) AS n_links FROM "
+    f"(SELECT link, {brand_of('link')} AS b FROM {_D} WHERE link IS NOT NULL) GROUP BY 1")
+STREAM_SENTINEL_ALERTS_SQL = (
+    "SELECT date_trunc('hour', broker_ts) AS window_start, count(*) AS n_messages, "
+    "count(*) FILTER (WHERE body IN ('Metin bulunamadı', 'Bağlantı Hatası')) AS n_sentinel, "
+    "count(*) FILTER (WHERE body IN ('Metin bulunamadı', 'Bağlantı Hatası')) / count(*) AS share "
+    "FROM (SELECT broker_ts, CASE WHEN json_type(decode(value), '$.metin') = 'VARCHAR' THEN decode(value)->>'$.metin' END AS body "
+    "FROM complaint_messages WHERE coalesce(try(json_type(decode(value))) = 'OBJECT', false)) GROUP BY 1 "
+    "HAVING count(*) >= 5 AND count(*) FILTER (WHERE body IN ('Metin bulunamadı', 'Bağlantı Hatası')) / count(*) > 0.2")
+STREAM_QUARANTINE_BAD_RECORDS_SQL = (
+    "SELECT topic_partition, msg_offset, CASE "
+    "WHEN NOT coalesce(try(json_type(try(decode(value)))) = 'OBJECT', false) THEN 'undecodable' "
+    "WHEN link IS NULL THEN 'no_link' "
+    "WHEN try_strptime(collected_at, '%Y-%m-%d %H:%M:%S') IS NULL THEN 'bad_timestamp' "
+    "WHEN epoch_us(broker_ts) - epoch_us(CAST(try_strptime(collected_at, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP)) > 86400000000 "
+    "THEN 'late' ELSE 'ok' END AS status, title, body, link, collected_at "
+    f"FROM (SELECT d.*, m.value FROM {_D} d JOIN complaint_messages m USING (topic_partition, msg_offset))")
