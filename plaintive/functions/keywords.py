@@ -55,6 +55,15 @@ def _contains(text: Column, keyword: str) -> Column:
     return F.instr(text, F.lit(keyword)) > 0
 
 
+def _quote(keyword: str) -> str:
+    return "\\Q" + keyword.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+
+
+def _contains_token(text: Column, keyword: str) -> Column:
+    """The keyword occurs with no letter or digit right before or after it."""
+    return text.rlike("(?<![\\p{L}\\p{N}])" + _quote(keyword) + "(?![\\p{L}\\p{N}])")
+
+
 def any_keyword(text: Column, keywords: list[str]) -> Column:
     """True when any keyword is a substring of the text (false for none; NULL text gives NULL)."""
     if not keywords:
@@ -82,15 +91,20 @@ def keyword_bits(text: Column, groups: list[tuple[list[str], int]]) -> Column:
     return F.aggregate(F.array(*entries), init, merge, lambda acc: acc["m"])
 
 
-def first_label(text: Column, rs: RuleSet) -> Column:
-    """Label of the smallest-priority rule with a keyword in ``text``; NULL when none matches."""
+def first_label(text: Column, rs: RuleSet, whole_tokens: bool = False) -> Column:
+    """Label of the smallest-priority rule with a keyword in ``text``; NULL when none matches.
+
+    With ``whole_tokens`` a keyword must stand alone (not inside a longer
+    word), so short keywords stop capturing unrelated brands.
+    """
     by_priority: dict[int, tuple[str, list[str]]] = {}
     for priority, label, keyword in rs.entries:
         by_priority.setdefault(priority, (label, []))[1].append(keyword)
     expr = None
     for priority in sorted(by_priority):
         label, kws = by_priority[priority]
-        cond = any_keyword(text, kws)
+        cond = (reduce(lambda a, b: a | b, [_contains_token(text, k) for k in kws]) if whole_tokens
+                else any_keyword(text, kws))
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr if expr is not None else F.lit(None).cast("string")
 
@@ -115,10 +129,12 @@ def substring_matches(keys: DataFrame, key_col: str, rs: RuleSet) -> DataFrame:
     return matched.select(F.col("_key").alias(key_col), "priority", "label", "keyword")
 
 
-def classify(df: DataFrame, text_col: str, rs: RuleSet, out_col: str) -> DataFrame:
+def classify(df: DataFrame, text_col: str, rs: RuleSet, out_col: str, whole_tokens: bool = False) -> DataFrame:
     """Add ``out_col``: label of the first matching rule for ``text_col``, NULL if none."""
     if rs.inline:
-        return df.withColumn(out_col, first_label(F.col(text_col), rs))
+        return df.withColumn(out_col, first_label(F.col(text_col), rs, whole_tokens))
+    if whole_tokens:
+        raise ValueError("whole-token matching needs a rule set small enough to inline")
     keys = df.select(text_col).distinct()
     best = (substring_matches(keys, text_col, rs)
             .groupBy(text_col).agg(F.min(F.struct("priority", "label")).alias("_best"))

@@ -25,10 +25,14 @@ def clean_text(body: Column | str) -> Column:
     return F.when(body.isNull() | body.isin(*SENTINEL_BODIES), F.lit(None).cast("string")).otherwise(trimmed)
 
 
-def fold_case(text: Column | str) -> Column:
-    """Lower case by Unicode default (not Turkish) rules: İ becomes i plus a combining dot."""
+def fold_case(text: Column | str, turkish: bool = False) -> Column:
+    """Lower case by Unicode default rules (İ becomes i plus a combining dot, I becomes i).
+
+    With ``turkish``, dotted capital İ becomes i and dotless capital I
+    becomes ı first, as Turkish spelling requires (``HACİZ`` -> ``haciz``).
+    """
     text = F.col(text) if isinstance(text, str) else text
-    return F.lower(text)
+    return F.lower(F.translate(text, "İI", "iı")) if turkish else F.lower(text)
 
 
 def normalize_brand(brand: Column | str) -> Column:

@@ -16,16 +16,18 @@ from ..functions.text import normalize_brand
 from ..schemas import FALLBACK_SECTOR
 
 
-def add_sector(df: DataFrame, sector_rules: RuleSet, brand_col: str = "brand") -> DataFrame:
+def add_sector(df: DataFrame, sector_rules: RuleSet, brand_col: str = "brand", whole_tokens: bool = False) -> DataFrame:
     """Add ``brand_norm`` and ``sector``.
 
     ``brand_norm`` is the brand trimmed of spaces and lower-cased (Unicode
     default rules). ``sector`` is the label of the smallest-priority sector
     rule with a keyword that is a plain substring of ``brand_norm``; NULL,
-    empty and unmatched brands get the fallback sector.
+    empty and unmatched brands get the fallback sector. ``whole_tokens``
+    requires keywords to stand alone in the brand (``net`` no longer
+    matches ``netflix``); the default is plain substring matching.
     """
     out = df.withColumn("brand_norm", normalize_brand(brand_col))
-    out = classify(out, "brand_norm", sector_rules, "_sector")
+    out = classify(out, "brand_norm", sector_rules, "_sector", whole_tokens)
     blank = F.col("brand_norm").isNull() | (F.col("brand_norm") == "")
     return out.withColumn("sector", F.when(blank, F.lit(FALLBACK_SECTOR))
                           .otherwise(F.coalesce("_sector", F.lit(FALLBACK_SECTOR)))).drop("_sector")

@@ -27,20 +27,20 @@ PROMPT_HEADER = (
 
 
 def rule_decision(df: DataFrame, text_col: str, high: RuleSet, low: RuleSet,
-                  out_col: str = "rule_decision") -> DataFrame:
+                  out_col: str = "rule_decision", turkish_case: bool = False) -> DataFrame:
     """Add the keyword decision: ``yuksek``, ``dusuk`` or ``llm`` (ask the model).
 
     The text is lower-cased by Unicode default rules; a high keyword without a
     low one gives ``yuksek``, the reverse ``dusuk``, both or neither ``llm``.
     Matching is plain substring search, so a keyword inside a longer word
-    counts.
+    counts. ``turkish_case`` folds İ and I the Turkish way first.
     """
     if high.inline and low.inline:
-        mask = keyword_bits(fold_case(text_col), [(high.keywords(), 1), (low.keywords(), 2)])
+        mask = keyword_bits(fold_case(text_col, turkish_case), [(high.keywords(), 1), (low.keywords(), 2)])
         by_mask = F.array(F.lit(RULE_UNDECIDED), F.lit(SEVERITY_LABELS[0]), F.lit(SEVERITY_LABELS[2]),
                           F.lit(RULE_UNDECIDED))
         return df.withColumn(out_col, F.element_at(by_mask, mask + 1))
-    out = df.withColumn("_t", fold_case(text_col))
+    out = df.withColumn("_t", fold_case(text_col, turkish_case))
     out = flag_any(out, "_t", high, "_high")
     out = flag_any(out, "_t", low, "_low")
     h, lo = F.col("_high"), F.col("_low")

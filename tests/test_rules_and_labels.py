@@ -157,3 +157,16 @@ def test_reattach_and_reconcile(spark):
     assert tuple(stats) == (5, 3, 2, False)
     missing = {r.clean_text: r.n_rows for r in RA.unmatched_labels(labels, lookup_rows).collect()}
     assert missing == {"t3": 1, "t1 ": 1}
+
+
+def test_optional_whole_tokens_and_turkish_case(spark, rules):
+    rs = load_rule_set(rules, "sector")
+    df = spark.createDataFrame([("netizle",), ("acme-net",), ("kargo.com",), ("petrol",)], "brand string")
+    got = {r.brand: r.sector for r in S.add_sector(df, rs, whole_tokens=True).collect()}
+    assert got == {"netizle": "Eglence", "acme-net": "Telekom", "kargo.com": "Kargo",
+                   "petrol": "Diğer / Sektör Belirlenemedi"}
+    high, low = load_rule_set(rules, "severity_high"), load_rule_set(rules, "severity_low")
+    t = spark.createDataFrame([("HACİZ geldi",), ("BİLGİ ALMAK",)], "clean_text string")
+    plain = [r.rule_decision for r in SV.rule_decision(t, "clean_text", high, low).collect()]
+    turkish = [r.rule_decision for r in SV.rule_decision(t, "clean_text", high, low, turkish_case=True).collect()]
+    assert plain == ["llm", "llm"] and turkish == ["yuksek", "dusuk"]
