@@ -51,7 +51,7 @@ def minhash_signatures(sets: DataFrame, n_hashes: int) -> DataFrame:
 
 
 def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.8,
-                         k: int = 3, bands: int = 20, rows: int = 6) -> DataFrame:
+                         k: int = 3, bands: int = 16, rows: int = 5) -> DataFrame:
     """Pairs ``(id_a < id_b)`` of documents with shingle Jaccard similarity at least ``threshold``."""
     d = with_shingles(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("_text")), "_text", "sh", k).drop("_text")
     # The shingle table feeds four later steps; a reliable checkpoint in the
