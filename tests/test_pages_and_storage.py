@@ -109,3 +109,63 @@ def test_text_nodes_follow_the_document():
             'z<i></i> w</a></h3></article>')
     assert H.listing_cards(html) == [{"card_pos": 0, "title": "x < yzw", "href": "/a/1"}]
     assert H.detail_body('<div class="complaint-detail-description">a < b<br/>c</div>') == ("a < b c", "div_class")
+
+
+def _regex_cards(html):
+    """Independent extraction for pages whose articles do not nest (plain regexes)."""
+    import html as htmllib
+    import re
+    out = []
+    body = re.sub(r"<script\b.*?</script>|<style\b.*?</style>|<!--.*?-->", "", html, flags=re.S | re.I)
+    articles = re.findall(r"<article\b([^>]*)>(.*?)</article>", body, flags=re.S | re.I)
+    pos = -1
+    for attrs, inner in articles:
+        cls = re.search(r'class\s*=\s*"([^"]*)"', attrs)
+        if not cls or "card-v2" not in cls.group(1).split():
+            continue
+        pos += 1
+        h3 = re.search(r'<h3\b[^>]*class\s*=\s*"([^"]*)"[^>]*>(.*?)</h3>', inner, flags=re.S | re.I)
+        if not h3 or "complaint-title" not in h3.group(1).split():
+            continue
+        a = re.search(r"<a\b([^>]*)>(.*?)</a>", h3.group(2), flags=re.S | re.I)
+        if not a:
+            continue
+        href = re.search(r'href\s*=\s*"([^"]*)"', a.group(1))
+        if not href:
+            break
+        texts = [htmllib.unescape(t).strip() for t in re.split(r"<[^>]+>", a.group(2))]
+        out.append((pos, "".join(t for t in texts if t), htmllib.unescape(href.group(1))))
+    return out
+
+
+def test_listing_cards_match_an_independent_extraction(spark, data_root):
+    pages = spark.read.parquet(f"{data_root}/sf0.01/listing_pages.parquet").select("fetch_id", "html").collect()
+    expected = sorted((p.fetch_id, *c) for p in pages for c in _regex_cards(p.html))
+    got = sorted((r.fetch_id, r.card_pos, r.title, r.href)
+                 for r in P.extract_cards(spark.read.parquet(f"{data_root}/sf0.01/listing_pages.parquet")).collect())
+    assert got == expected and len(got) > 0
+
+
+def _regex_body(html):
+    """Independent body extraction for pages without nested elements of the same tag (plain regexes)."""
+    import html as htmllib
+    import re
+    if html is None:
+        return "Metin bulunamadı"
+    body = re.sub(r"<script\b.*?</script>|<style\b.*?</style>|<!--.*?-->", "", html, flags=re.S | re.I)
+    tests = (("div", lambda a: "complaint-detail-description" in (re.search(r'class\s*=\s*"([^"]*)"', a) or [None, ""])[1].split()),
+             ("div", lambda a: (re.search(r'itemprop\s*=\s*"([^"]*)"', a) or [None, ""])[1] == "description"),
+             ("section", lambda a: "complaint-detail-description" in (re.search(r'class\s*=\s*"([^"]*)"', a) or [None, ""])[1].split()))
+    for tag, ok in tests:
+        for attrs, inner in re.findall(rf"<{tag}\b([^>]*)>(.*?)</{tag}>", body, flags=re.S | re.I):
+            if ok(attrs):
+                texts = [htmllib.unescape(t).strip() for t in re.split(r"<[^>]+>", inner)]
+                return " ".join(t for t in texts if t)
+    return "Metin bulunamadı"
+
+
+def test_detail_bodies_match_an_independent_extraction(spark, data_root):
+    details = spark.read.parquet(f"{data_root}/sf0.01/detail_pages.parquet")
+    expected = sorted((r.url, str(r.fetched_at), _regex_body(r.html)) for r in details.collect())
+    got = sorted((r.url, str(r.fetched_at), r.body) for r in P.extract_bodies(details).collect())
+    assert got == expected
