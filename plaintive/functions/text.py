@@ -41,10 +41,16 @@ def normalize_brand(brand: Column | str) -> Column:
     return F.lower(F.btrim(brand, F.lit(" ")))
 
 
+# White space as Unicode defines it for str.strip(): ASCII space and
+# controls TAB..CR, the separators FS, GS, RS, US, NEL, and every space,
+# line and paragraph separator (category Z).
+_WHITE = "[\\s\\x{1C}-\\x{1F}\\x{85}\\p{Z}]"
+
+
 def strip_white(text: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (all of it, not only spaces)."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.regexp_replace(text, "^[\\s\\p{Z}\\x{FEFF}]+|[\\s\\p{Z}\\x{FEFF}]+$", "")
+    return F.regexp_replace(text, f"^{_WHITE}+|{_WHITE}+$", "")
 
 
 def code_point_length(text: Column | str) -> Column:

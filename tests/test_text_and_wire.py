@@ -98,3 +98,11 @@ def test_json_object_check_on_long_bodies(spark):
     texts = [big, '{"a":"x\ty"}', '{"a":"q\\"b"}']
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert [r[0] for r in df.select(is_json_object("t")).collect()] == [True, False, True]
+
+
+def test_strip_white_matches_unicode_white_space(spark):
+    chars = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
+    samples = [chars + "a b" + chars, "﻿x﻿", "​x", "\x1fy\x85"]
+    df = spark.createDataFrame([(s,) for s in samples], "t string")
+    got = [r[0] for r in df.select(strip_white("t")).collect()]
+    assert got == [s.strip() for s in samples]
