@@ -17,6 +17,9 @@ selects the RocksDB state store for large state.
 
 from __future__ import annotations
 
+import logging
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +32,8 @@ from ..functions.wire import decode_value, is_json_object
 from ..operators.severity import rule_decision
 from ..schemas import FALLBACK_SECTOR, RECORD_COLUMNS, SENTINEL_BODIES
 
+log = logging.getLogger(__name__)
+
 POSITION = ("topic_partition", "msg_offset")
 
 
@@ -44,11 +49,22 @@ def _writer(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
 
 
 def replace_batch_folder(path: str):
-    """A ``foreachBatch`` function writing each non-empty batch to ``path/batch_id=<id>``, replacing it on replay."""
+    """A ``foreachBatch`` function writing each non-empty batch to ``path/batch_id=<id>``, replacing it on replay.
+
+    The batch is persisted and counted once, so the source is read once, an
+    empty batch writes nothing, and metrics observed on the stream count
+    every row exactly once.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            n = batch.count()
+            if n == 0:
+                return
+            batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+            log.info("batch %d: %d rows written", batch_id, n)
+        finally:
+            batch.unpersist()
     return write
 
 
@@ -70,6 +86,16 @@ def ingest_batched(stream: DataFrame, path: str, checkpoint: str, every: str = "
             .foreachBatch(replace_batch_folder(path)).start())
 
 
+def observed_counts(query: StreamingQuery, metric: str = "rows") -> list[tuple[int, int]]:
+    """``(batch_id, n_rows)`` of the recent micro-batches, from the query's observed metrics."""
+    out = []
+    for progress in query.recentProgress:
+        observed = (progress.get("observedMetrics") or {}).get(metric)
+        if observed is not None:
+            out.append((int(progress["batchId"]), int(observed["n_rows"])))
+    return out
+
+
 def batch_counts(spark: SparkSession, path: str) -> DataFrame:
     """Rows written per batch id by :func:`ingest_batched`."""
     return spark.read.parquet(path).groupBy("batch_id").agg(F.count(F.lit(1)).cast("long").alias("n_rows"))

@@ -109,3 +109,28 @@ def test_batch_folders_are_replaced_on_replay(spark, tmp_path):
     out = spark.read.parquet(str(tmp_path / "out"))
     assert out.count() == 2 and [r.batch_id for r in out.select("batch_id").distinct().collect()] == [0]
     assert {r.batch_id: r.n_rows for r in S.batch_counts(spark, str(tmp_path / "out")).collect()} == {0: 2}
+
+
+def test_batched_ingest_on_a_processing_time_trigger(spark, topic, tmp_path):
+    out, ckpt = str(tmp_path / "batches"), str(tmp_path / "ckpt")
+    q = S.ingest_batched(_stream(spark, topic), out, ckpt, every="5 seconds")
+    q.processAllAvailable()
+    q.stop()
+    first = S.observed_counts(q)
+    assert [n for _, n in first if n > 0] == [5]
+    _add_second_file(spark, topic)
+    q = S.ingest_batched(_stream(spark, topic), out, ckpt, every="5 seconds")
+    q.processAllAvailable()
+    q.stop()
+    rows = spark.read.parquet(out)
+    assert rows.count() == 7 and rows.select("topic_partition", "msg_offset").distinct().count() == 7
+    assert sorted(n for _, n in S.batch_counts(spark, out).select("batch_id", "n_rows").collect()) == [2, 5]
+
+
+def test_new_links_against_the_ledger_across_restarts(spark, topic, tmp_path):
+    ledger = spark.createDataFrame([("https://h/beta/2",)], "link string")
+    out, ckpt = str(tmp_path / "links"), str(tmp_path / "ckpt")
+    _run(S.new_links_vs_ledger(_stream(spark, topic), ledger, out, ckpt))
+    _add_second_file(spark, topic)
+    _run(S.new_links_vs_ledger(_stream(spark, topic), ledger, out, ckpt))
+    assert sorted(r.link for r in spark.read.parquet(out).collect()) == ["https://h/Gamma/3", "https://h/acme/1"]
