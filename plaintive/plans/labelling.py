@@ -114,3 +114,39 @@ BUILD_LABELED_COMPLAINTS_SQL = (
     "SELECT c.brand, d.servqual_dimension, h.severity, h.link, h.clean_text FROM "
     f"({SEVERITY_LABELS_HYBRID_SQL}) h LEFT JOIN (SELECT link, brand FROM ({cleaned_raw()}) WHERE clean_text IS NOT NULL) c "
     f"ON h.link = c.link LEFT JOIN ({_DIM_BY_LINK}) d ON h.link = d.link")
+
+
+def stage_row_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Rows surviving each stage, from raw records to labels, to spot where complaints drop out.
+
+    Stages: raw rows, unique links, complaints with text, severity decided by
+    rules, by the model and by the fallback, and rows of the stored labelled
+    table. All counts come from one plan; the shared deduplication is
+    computed once and its shuffle reused.
+    """
+    raw = read_table(spark, base, "raw_complaints")
+    cleaned = C.clean(raw)
+    per_link = cleaned.agg(F.count(F.lit(1)).alias("unique_links"),
+                           F.count("clean_text").alias("with_text"))
+    hybrid = severity_labels_hybrid(spark, base).groupBy("severity_source").agg(F.count(F.lit(1)).alias("n"))
+    by_source = hybrid.agg(*[F.coalesce(F.sum(F.when(F.col("severity_source") == s, F.col("n"))), F.lit(0)).alias(f"by_{s}")
+                             for s in ("rule", "model", "fallback")])
+    totals = (raw.agg(F.count(F.lit(1)).alias("raw_rows")).withColumn("_k", F.lit(0))
+              .join(per_link.withColumn("_k", F.lit(0)), "_k")
+              .join(by_source.withColumn("_k", F.lit(0)), "_k")
+              .join(read_table(spark, base, "labeled_complaints").agg(F.count(F.lit(1)).alias("labeled_rows"))
+                    .withColumn("_k", F.lit(0)), "_k"))
+    stages = ["raw_rows", "unique_links", "with_text", "by_rule", "by_model", "by_fallback", "labeled_rows"]
+    rows = F.array(*[F.struct(F.lit(s).alias("stage"), F.lit(i + 1).alias("position"), F.col(s).cast("long").alias("n_rows"))
+                     for i, s in enumerate(stages)])
+    return totals.select(F.inline(rows)).select("stage", F.col("position").cast("int"), "n_rows")
+
+
+STAGE_ROW_COUNTS_SQL = (
+    "SELECT stage, CAST(position AS INTEGER) AS position, n_rows FROM (VALUES ('raw_rows', 1), ('unique_links', 2), ('with_text', 3), ('by_rule', 4), ('by_model', 5), "
+    "('by_fallback', 6), ('labeled_rows', 7)) s(stage, position) JOIN (SELECT 'raw_rows' AS stage, count(*) AS n_rows "
+    f"FROM raw_complaints UNION ALL SELECT 'unique_links', count(*) FROM ({cleaned_raw()}) UNION ALL "
+    f"SELECT 'with_text', count(clean_text) FROM ({cleaned_raw()}) UNION ALL "
+    f"SELECT 'by_' || s, (SELECT count(*) FROM ({SEVERITY_LABELS_HYBRID_SQL}) h WHERE h.severity_source = s) "
+    "FROM (VALUES ('rule'), ('model'), ('fallback')) v(s) UNION ALL "
+    "SELECT 'labeled_rows', count(*) FROM labeled_complaints) c USING (stage)")

@@ -8,7 +8,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from plaintive.functions.keywords import load_rule_set
-from plaintive.plans.pipeline import label_with_model
+from plaintive.plans.labelling import label_with_model
 
 from .test_rules_and_labels import RULES
 
