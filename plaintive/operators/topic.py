@@ -24,15 +24,19 @@ def with_quality_flags(messages: DataFrame) -> DataFrame:
 
 
 def first_copies(messages: DataFrame) -> DataFrame:
-    """Per distinct non-empty payload: copies, first position and first/last broker time.
+    """Per distinct non-empty payload: copies, first position, first/last broker time and its link.
 
-    One aggregation over the payload bytes, with map-side partial
-    aggregation, so a payload republished very many times costs no skew.
+    Payloads are grouped by their SHA-256 digest, so the shuffle carries 32
+    bytes per message instead of the whole payload, and the link is decoded
+    before the shuffle. One aggregation with map-side partial aggregation:
+    a payload republished very many times costs no skew.
     """
     nonempty = messages.filter(F.col("value").isNotNull() & (F.length("value") > 0))
-    return nonempty.groupBy("value").agg(
+    keyed = nonempty.select(F.sha2(F.col("value"), 256).alias("_digest"), "broker_ts", "topic_partition",
+                            "msg_offset", decode_value("value")["link"].alias("link"))
+    return keyed.groupBy("_digest").agg(
         F.count(F.lit(1)).alias("n_copies"),
-        F.min(F.struct("broker_ts", "topic_partition", "msg_offset")).alias("_first"),
+        F.min(F.struct("broker_ts", "topic_partition", "msg_offset", "link")).alias("_first"),
         F.min("broker_ts").alias("first_ts"), F.max("broker_ts").alias("last_ts"))
 
 
@@ -81,4 +85,4 @@ def republished(messages: DataFrame) -> DataFrame:
     groups = first_copies(messages).filter(F.col("n_copies") > 1)
     return groups.select(
         F.col("_first.topic_partition").alias("first_partition"), F.col("_first.msg_offset").alias("first_offset"),
-        decode_value("value")["link"].alias("link"), F.col("n_copies").cast("long"), "first_ts", "last_ts")
+        F.col("_first.link").alias("link"), F.col("n_copies").cast("long"), "first_ts", "last_ts")
