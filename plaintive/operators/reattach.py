@@ -8,35 +8,52 @@ where that happens and which labels find no complaint at all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .complaints import first_per_key
 
 
-def reattach(labels: DataFrame, lookup: DataFrame, left_key: str = "clean_text",
-             right_key: str = "clean_text") -> DataFrame:
-    """Inner equi-join on the exact text; the lookup is unique by text.
+
+def text_key(text) -> Column:
+    """A 32-byte SHA-256 digest of a text, used as its join key.
+
+    Joining on the digest lets the lookup side ship 32 bytes instead of a
+    whole complaint text; two different texts sharing a digest is not a
+    practical concern.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    return F.unhex(F.sha2(text, 256))
+
+
+def keyed_lookup(cleaned: DataFrame) -> DataFrame:
+    """``(_tkey, link, brand)``: one row per distinct non-NULL text, the smallest link winning (NULL last)."""
+    rows = cleaned.filter(F.col("clean_text").isNotNull()).select(text_key("clean_text").alias("_tkey"), "link", "brand")
+    return first_per_key(rows, ["_tkey"], [F.col("link").asc_nulls_last(), F.col("brand").asc_nulls_last()])
+
+
+def reattach(labels: DataFrame, lookup: DataFrame, text_col: str = "clean_text") -> DataFrame:
+    """Inner equi-join of labels with a :func:`keyed_lookup` on the exact text.
 
     Existing ``link`` and ``brand`` columns of ``labels`` are dropped first,
-    so re-running the join never yields duplicate columns. The join shuffles
-    both sides on the text (or broadcasts the lookup when adaptive execution
-    measures it small); hot texts on the label side are split by adaptive
-    skew-join handling.
+    so re-running the join never yields duplicate columns. The lookup is
+    unique by text, so the join cannot fan out; hot texts on the label side
+    are split by adaptive skew-join handling.
     """
     base = labels.drop(*[c for c in ("link", "brand") if c in labels.columns])
-    lk = lookup.select(F.col(right_key).alias("_lt"), "link", "brand")
-    joined = base.join(lk, base[left_key] == lk["_lt"], "inner")
-    return joined.select("brand", "servqual_dimension", "severity", "link", F.col(left_key).alias("clean_text"))
+    keyed = base.withColumn("_tkey", text_key(text_col))
+    joined = keyed.join(lookup.select("_tkey", "link", "brand"), "_tkey", "inner")
+    return joined.select("brand", "servqual_dimension", "severity", "link", F.col(text_col).alias("clean_text"))
 
 
 def reconcile(labels: DataFrame, lookup: DataFrame) -> DataFrame:
     """One row: rows before, rows after the re-attachment, rows lost, and whether none were lost.
 
-    A left join with a match marker and one aggregate count both numbers in a
-    single pass.
+    A left join of the label texts' digests with the lookup's, and one
+    aggregate counting both numbers in a single pass.
     """
-    lk = lookup.select(F.col("clean_text").alias("_lt")).withColumn("_hit", F.lit(1))
-    marked = labels.select("clean_text").join(lk, F.col("clean_text") == F.col("_lt"), "left")
+    hits = lookup.select("_tkey").withColumn("_hit", F.lit(1))
+    marked = labels.select(text_key("clean_text").alias("_tkey")).join(hits, "_tkey", "left")
     counts = marked.agg(F.count(F.lit(1)).alias("rows_before"), F.count("_hit").alias("rows_after"))
     return counts.select(
         F.col("rows_before").cast("long"), F.col("rows_after").cast("long"),
@@ -46,8 +63,8 @@ def reconcile(labels: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def unmatched_labels(labels: DataFrame, cleaned_texts: DataFrame) -> DataFrame:
     """Label texts with no equal cleaned complaint text, with their row counts."""
-    texts = cleaned_texts.select("clean_text").distinct()
-    missing = labels.select("clean_text").join(texts, "clean_text", "left_anti")
+    known = cleaned_texts.select(text_key("clean_text").alias("_tkey")).distinct()
+    missing = labels.select("clean_text", text_key("clean_text").alias("_tkey")).join(known, "_tkey", "left_anti")
     return missing.groupBy("clean_text").agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
 
 

@@ -123,7 +123,8 @@ def reattach_labels_to_complaints(spark: SparkSession, base: str) -> DataFrame:
 
 def reconcile_reattach(spark: SparkSession, base: str) -> DataFrame:
     """Whether re-attaching labels by text lost rows."""
-    return RA.reconcile(read_table(spark, base, "text_labels"), _lookup(spark, base))
+    lookup = RA.keyed_lookup(C.clean(read_table(spark, base, "raw_complaints")))
+    return RA.reconcile(read_table(spark, base, "text_labels"), lookup)
 
 
 def identical_text_groups(spark: SparkSession, base: str) -> DataFrame:

@@ -150,7 +150,8 @@ def test_reattach_and_reconcile(spark):
                                    "clean_text string, severity string, servqual_dimension string")
     lookup_rows = spark.createDataFrame([("t1", "l2", "b2"), ("t1", "l1", "b1"), ("t2", "l3", "b3"), ("t2", None, "b9")],
                                         "clean_text string, link string, brand string")
-    lookup = C.dedup_by_text(lookup_rows)
+    assert sorted(map(tuple, C.dedup_by_text(lookup_rows).collect())) == [("t1", "l1", "b1"), ("t2", "l3", "b3")]
+    lookup = RA.keyed_lookup(lookup_rows)
     out = RA.reattach(labels, lookup).collect()
     assert sorted((r.clean_text, r.link, r.brand) for r in out) == [("t1", "l1", "b1"), ("t1", "l1", "b1"), ("t2", "l3", "b3")]
     stats = RA.reconcile(labels, lookup).first()
