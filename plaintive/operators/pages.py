@@ -19,7 +19,7 @@ from ..functions import html as H
 from ..functions.links import absolute_link
 from ..functions.times import utc_text
 from ..schemas import CONNECTION_ERROR_BODY, SITE_ROOT
-from ..session import ship_package
+from ..session import shared_root, ship_package
 from .complaints import first_per_key
 
 CARD_TYPE = ArrayType(StructType([StructField("card_pos", IntegerType()), StructField("title", StringType()),
@@ -50,6 +50,16 @@ def with_links(cards: DataFrame, site_root: str = SITE_ROOT) -> DataFrame:
     return cards.withColumn("link", absolute_link(site_root, "href"))
 
 
+def materialized_cards(listing: DataFrame, site_root: str = SITE_ROOT) -> DataFrame:
+    """Cards with absolute links, parsed once and checkpointed to the shared folder.
+
+    Jobs that use the cards in more than one branch read the checkpoint
+    instead of parsing every page again in Python.
+    """
+    shared_root(listing.sparkSession)
+    return with_links(extract_cards(listing), site_root).checkpoint()
+
+
 def extract_bodies(details: DataFrame) -> DataFrame:
     """Every detail fetch with its extracted body and the selector that found it."""
     ship_package(details.sparkSession)

@@ -20,6 +20,10 @@ def _cards(spark: SparkSession, base: str) -> DataFrame:
     return P.with_links(P.extract_cards(read_table(spark, base, "listing_pages")))
 
 
+def _cards_once(spark: SparkSession, base: str) -> DataFrame:
+    return P.materialized_cards(read_table(spark, base, "listing_pages"))
+
+
 def extract_listing_cards(spark: SparkSession, base: str) -> DataFrame:
     """One row per complaint card of the stored listing pages."""
     return P.extract_cards(read_table(spark, base, "listing_pages")).select(
@@ -44,13 +48,13 @@ def attach_detail_bodies(spark: SparkSession, base: str) -> DataFrame:
 
 def assemble_complaint_records(spark: SparkSession, base: str) -> DataFrame:
     """Full complaint records for every card (repeats across pages kept)."""
-    cards = _cards(spark, base)
+    cards = _cards_once(spark, base)
     bodies = P.bodies_for(cards, read_table(spark, base, "detail_pages"))
     return P.assemble(cards, bodies).select("fetch_id", "card_pos", "title", "body", "link", "collected_at")
 
 
 def _new_flags(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    cards = _cards(spark, base)
+    cards = _cards_once(spark, base)
     winners = P.first_unseen(cards, read_table(spark, base, "seen_links")).select(
         "fetch_id", "card_pos", F.lit(1).alias("_new"))
     return cards, winners
@@ -87,7 +91,7 @@ def extend_seen_links(spark: SparkSession, base: str) -> DataFrame:
 def page_crawl_yield(spark: SparkSession, base: str) -> DataFrame:
     """Per crawl cycle: fetches, empty pages, cards, distinct links and repeated cards."""
     listing = read_table(spark, base, "listing_pages")
-    cards = P.with_links(P.extract_cards(listing.select("fetch_id", "page_no", "fetched_at", "html")))
+    cards = P.materialized_cards(listing.select("fetch_id", "page_no", "fetched_at", "html"))
     per_fetch = cards.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("_cards"))
     fetches = listing.select("fetch_id", "crawl_cycle").join(per_fetch, "fetch_id", "left")
     f = fetches.groupBy("crawl_cycle").agg(
@@ -121,7 +125,7 @@ def crawl(spark: SparkSession, listing: DataFrame, details: DataFrame, ledger_pa
     records.
     """
     ledger = spark.read.parquet(ledger_path)
-    cards = P.with_links(P.extract_cards(listing))
+    cards = P.materialized_cards(listing)
     winners = P.first_unseen(cards, ledger)
     bodies = P.bodies_for(winners, details)
     records = P.assemble(winners, bodies).select(*RECORD_COLUMNS, "fetch_id", "card_pos")
