@@ -113,3 +113,13 @@ SHADOWED_SECTOR_KEYWORDS_SQL = (
     "arg_min(e.keyword, (e.priority, e.keyword)) AS shadowed_by_keyword "
     "FROM keyword_rules k JOIN keyword_rules e ON k.rule_set = 'sector' AND e.rule_set = 'sector' "
     "AND e.priority < k.priority AND strpos(k.keyword, e.keyword) > 0 GROUP BY k.keyword, k.priority, k.label")
+DUPLICATE_COMPLAINT_CLUSTERS_SQL = (
+    "WITH RECURSIVE r AS (SELECT DISTINCT link, clean_text FROM labeled_complaints "
+    "WHERE link IS NOT NULL AND clean_text <> ''), "
+    "h AS (SELECT clean_text, min(link) AS hub FROM r GROUP BY 1), "
+    "e AS (SELECT r.link AS a, h.hub AS b FROM r JOIN h USING (clean_text) WHERE r.link <> h.hub "
+    "UNION SELECT h.hub, r.link FROM r JOIN h USING (clean_text) WHERE r.link <> h.hub), "
+    "reach(node, other) AS (SELECT DISTINCT link, link FROM r UNION "
+    "SELECT reach.node, e.b FROM reach JOIN e ON e.a = reach.other), "
+    "c AS (SELECT node AS link, min(other) AS cluster_id FROM reach GROUP BY 1) "
+    "SELECT link, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM c")

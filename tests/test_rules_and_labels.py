@@ -171,3 +171,19 @@ def test_optional_whole_tokens_and_turkish_case(spark, rules):
     plain = [r.rule_decision for r in SV.rule_decision(t, "clean_text", high, low).collect()]
     turkish = [r.rule_decision for r in SV.rule_decision(t, "clean_text", high, low, turkish_case=True).collect()]
     assert plain == ["llm", "llm"] and turkish == ["yuksek", "dusuk"]
+
+
+def test_batch_prompts_cover_every_undecided_complaint_once(spark, data_root):
+    import os
+    from plaintive.plans import labels as LP
+    from .helpers import duckdb_over
+    folder = os.path.join(data_root, "sf0.01")
+    undecided = duckdb_over(folder).execute(
+        f"SELECT link, clean_text FROM ({LP.SEVERITY_RULE_TRIAGE_SQL}) WHERE rule_decision = 'llm'").fetchall()
+    batches = LP.severity_batch_prompts(spark, folder).collect()
+    pairs = [(link, text) for b in batches for link, text in zip(b.links, b.texts)]
+    assert sorted(pairs, key=str) == sorted(undecided, key=str)
+    assert len({b.batch_id for b in batches}) == len(batches)
+    for b in batches:
+        assert 1 <= b.n_rows <= 50 and b.n_rows == len(b.links) == len(b.texts)
+        assert b.prompt.endswith("".join(f"\n{i}: {t}" for i, t in enumerate(b.texts)))
