@@ -13,14 +13,18 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def read_parquet_tree(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every Parquet file under a folder, whichever writer made it.
+    """Read every Parquet file under a folder (or one file), whichever writer made it.
 
     A folder written by a streaming file sink would otherwise be read through
-    that sink's log only; listing recursively sees the files of every writer
-    (a batch job appending per micro-batch included). Deduplicate afterwards.
+    that sink's commit log only, hiding files that other writers (a
+    per-batch job, say) put there. Reading the folder's children by glob,
+    recursively and keeping only ``*.parquet`` files, sees them all; the
+    log's own files are not Parquet and stay out. Deduplicate afterwards.
     """
-    return (spark.read.option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.parquet").parquet(folder))
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    p, fs = _fs(spark, folder)
+    target = f"{folder.rstrip('/')}/*" if fs.exists(p) and fs.getFileStatus(p).isDirectory() else folder
+    return reader.parquet(target)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -134,3 +134,14 @@ def test_new_links_against_the_ledger_across_restarts(spark, topic, tmp_path):
     _add_second_file(spark, topic)
     _run(S.new_links_vs_ledger(_stream(spark, topic), ledger, out, ckpt))
     assert sorted(r.link for r in spark.read.parquet(out).collect()) == ["https://h/Gamma/3", "https://h/acme/1"]
+
+
+def test_raw_folder_written_by_both_sinks_is_read_whole(spark, topic, tmp_path):
+    from plaintive.sources.tables import read_parquet_tree
+    raw = str(tmp_path / "raw")
+    _run(S.ingest_append(_stream(spark, topic), raw, str(tmp_path / "ckpt-a")))
+    q = S.ingest_batched(_stream(spark, topic), raw, str(tmp_path / "ckpt-b"), every="5 seconds")
+    q.processAllAvailable()
+    q.stop()
+    assert spark.read.parquet(raw).count() == 5
+    assert read_parquet_tree(spark, raw).count() == 10
