@@ -5,7 +5,8 @@ The alternating large-star and small-star rounds of Kiveris et al.,
 O(log^2 n) rounds whatever the graph's diameter. Each round is an
 aggregation plus a join; no node's neighbourhood is ever gathered in one
 place, so a hub with millions of edges only skews a join that adaptive
-execution splits. Lineage is cut every round with a reliable checkpoint.
+execution splits. Each round's edges are stored in the shared folder, which
+cuts the lineage.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shared_root
+from ..session import materialize
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -57,12 +58,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     ``edges`` has columns ``a`` and ``b`` (any orderable type), read as
     undirected.
     """
-    shared_root(edges.sparkSession)
-    current = _canonical(edges).checkpoint()
+    current = materialize(_canonical(edges), "components")
     for _ in range(max_rounds):
         if _is_star_forest(current):
             break
-        current = _small_star(_large_star(current)).checkpoint()
+        current = materialize(_small_star(_large_star(current)), "components")
     else:
         raise RuntimeError("connected components did not converge")
     leaves = current.select(F.col("b").alias("node"), F.col("a").alias("component"))

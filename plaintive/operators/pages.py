@@ -19,7 +19,7 @@ from ..functions import html as H
 from ..functions.links import absolute_link
 from ..functions.times import utc_text
 from ..schemas import CONNECTION_ERROR_BODY, SITE_ROOT
-from ..session import shared_root, ship_package
+from ..session import materialize, ship_package
 from .complaints import first_per_key
 
 CARD_TYPE = ArrayType(StructType([StructField("card_pos", IntegerType()), StructField("title", StringType()),
@@ -51,13 +51,12 @@ def with_links(cards: DataFrame, site_root: str = SITE_ROOT) -> DataFrame:
 
 
 def materialized_cards(listing: DataFrame, site_root: str = SITE_ROOT) -> DataFrame:
-    """Cards with absolute links, parsed once and checkpointed to the shared folder.
+    """Cards with absolute links, parsed once and stored in the shared folder.
 
-    Jobs that use the cards in more than one branch read the checkpoint
+    Jobs that use the cards in more than one branch read the stored cards
     instead of parsing every page again in Python.
     """
-    shared_root(listing.sparkSession)
-    return with_links(extract_cards(listing), site_root).checkpoint()
+    return materialize(with_links(extract_cards(listing), site_root), "cards")
 
 
 def extract_bodies(details: DataFrame) -> DataFrame:

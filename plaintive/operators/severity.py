@@ -14,6 +14,7 @@ from ..functions.keywords import RuleSet, flag_any, keyword_bits
 from ..functions.text import fold_case
 from ..functions.wire import is_json_object
 from ..schemas import RULE_UNDECIDED, SEVERITY_FALLBACK, SEVERITY_LABELS
+from ..session import materialize
 
 # Our instruction to the severity model. It names the three labels (high,
 # medium, low) and asks for one JSON object from position to label.
@@ -53,25 +54,32 @@ def rule_decision(df: DataFrame, text_col: str, high: RuleSet, low: RuleSet,
 def batch_prompts(undecided: DataFrame, size: int = 50, n_buckets: int | None = None,
                   key_col: str = "link", text_col: str = "clean_text",
                   header: str = PROMPT_HEADER) -> DataFrame:
-    """Pack rows into batches of at most ``size`` rows, one model request each.
-
-    Rows are spread over ``n_buckets`` hash buckets of the key and numbered
-    within a bucket in key order, so batch membership is deterministic (a
-    retried task rebuilds the same batches) and no step needs one global
-    ordering. At most one batch per bucket is partly filled. Each batch
-    carries its links and texts (position i of both lists is row i) and the
-    prompt: the header, then for each position a line break, the position,
-    ``': '`` and the whole text.
+    """Pack rows into batches of ``size`` rows (the last one smaller), one model request each.
+
+    Rows are numbered without any global sort: they are hashed into
+    ``n_buckets`` buckets and numbered within each bucket in key order; the
+    bucket sizes (one row per bucket) give each bucket its starting offset,
+    broadcast back to the rows. The resulting numbering is dense and
+    deterministic (a retried task rebuilds the same batches), so every batch
+    but the last is full. Each batch carries its links and texts (position i
+    of both lists is row i) and the prompt: the header, then for each
+    position a line break, the position, ``': '`` and the whole text.
     """
     if n_buckets is None:
         n_buckets = int(undecided.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64(F.col(key_col)), F.lit(n_buckets))
     w = Window.partitionBy("_bucket").orderBy(F.col(key_col).asc_nulls_last(), F.col(text_col))
-    numbered = (undecided.select(key_col, text_col).withColumn("_bucket", bucket)
-                .withColumn("_rn", F.row_number().over(w) - 1))
-    numbered = numbered.withColumn("batch_id", F.col("_bucket") * F.lit(1 << 32) + F.floor(F.col("_rn") / size)) \
-                       .withColumn("_pos", (F.col("_rn") % size).cast("int"))
-    batches = numbered.groupBy("batch_id").agg(
+    # The numbered rows feed both the bucket sizes and the placement, so they
+    # are computed once and stored in the shared folder.
+    numbered = materialize(undecided.select(key_col, text_col).withColumn("_bucket", bucket)
+                           .withColumn("_rn", F.row_number().over(w) - 1), "batch-rows")
+    sizes = numbered.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    placed = numbered.join(F.broadcast(offsets), "_bucket").withColumn("_g", F.col("_offset") + F.col("_rn"))
+    placed = placed.withColumn("batch_id", F.floor(F.col("_g") / size).cast("long")) \
+                   .withColumn("_pos", (F.col("_g") % size).cast("int"))
+    batches = placed.groupBy("batch_id").agg(
         F.sort_array(F.collect_list(F.struct(F.col("_pos").alias("pos"), F.col(key_col).alias("key"),
                                              F.col(text_col).alias("text")))).alias("_rows"))
     lines = F.transform("_rows", lambda r: F.concat(F.lit("\n"), r["pos"].cast("string"), F.lit(": "), r["text"]))

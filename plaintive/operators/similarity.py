@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import fold_case
-from ..session import shared_root
+from ..session import materialize
 
 
 def with_shingles(df: DataFrame, text_col: str, out_col: str = "sh", k: int = 3) -> DataFrame:
@@ -54,10 +54,9 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold:
                          k: int = 3, bands: int = 16, rows: int = 5) -> DataFrame:
     """Pairs ``(id_a < id_b)`` of documents with shingle Jaccard similarity at least ``threshold``."""
     d = with_shingles(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("_text")), "_text", "sh", k).drop("_text")
-    # The shingle table feeds four later steps; a reliable checkpoint in the
-    # shared folder computes it once and cuts the lineage.
-    shared_root(docs.sparkSession)
-    d = d.withColumn("set_id", F.xxhash64("sh")).checkpoint()
+    # The shingle table feeds four later steps; it is computed once and
+    # stored in the shared folder, which also cuts the lineage.
+    d = materialize(d.withColumn("set_id", F.xxhash64("sh")), "shingles")
     sets = d.select("set_id", "sh").dropDuplicates(["set_id"])
     sig = minhash_signatures(sets, bands * rows)
     keys = sig.select("set_id", F.posexplode(F.transform(

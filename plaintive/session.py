@@ -93,3 +93,17 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
+def materialize(df, name: str):
+    """Compute ``df`` once, store it as Parquet in a fresh folder of the shared root, and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but the plan runs only
+    once (an unpersisted checkpoint runs it twice) and later reads are
+    columnar, so a consumer needing two columns reads only those. The folder
+    survives executor loss because it lives in the shared folder.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -66,9 +66,10 @@ def test_severity_rule(spark, rules, max_inline):
 
 
 @pytest.mark.parametrize("n", [0, 1, 50, 51, 120])
-def test_batches_hold_every_row_once(spark, n):
+@pytest.mark.parametrize("n_buckets", [1, 8])
+def test_batches_hold_every_row_once(spark, n, n_buckets):
     df = spark.createDataFrame([(f"l{i:04d}", f"metin {i}\nikinci satır") for i in range(n)], "link string, clean_text string")
-    batches = SV.batch_prompts(df, size=50, n_buckets=1).collect()
+    batches = SV.batch_prompts(df, size=50, n_buckets=n_buckets).collect()
     assert len(batches) == -(-n // 50)
     links = [x for b in batches for x in b.links]
     assert sorted(links) == sorted(f"l{i:04d}" for i in range(n))
@@ -83,6 +84,7 @@ def test_batches_are_deterministic_across_buckets(spark):
     a = sorted((r.batch_id, tuple(r.links)) for r in SV.batch_prompts(df, n_buckets=7).collect())
     b = sorted((r.batch_id, tuple(r.links)) for r in SV.batch_prompts(df.repartition(13), n_buckets=7).collect())
     assert a == b and sum(len(x[1]) for x in a) == 500
+    assert [len(x[1]) for x in a] == [50] * 10 and [x[0] for x in a] == list(range(10))
 
 
 REPLIES = [
