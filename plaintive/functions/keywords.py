@@ -112,18 +112,24 @@ def first_label(text: Column, rs: RuleSet, whole_tokens: bool = False) -> Column
 def substring_matches(keys: DataFrame, key_col: str, rs: RuleSet) -> DataFrame:
     """All ``(key, priority, label, keyword)`` with keyword a substring of key, by equi-join.
 
-    ``keys`` should hold distinct keys. Every substring of each key up to the
-    longest keyword length is generated and joined on equality with the
-    keywords; the empty keyword matches every key.
+    ``keys`` should hold distinct keys. For every start position of each key,
+    the substrings whose lengths occur among the keywords are generated and
+    joined on equality with the keywords; the empty keyword matches every
+    key. The set of keyword lengths is fetched with a bound; past it, every
+    length up to the longest keyword is generated.
     """
     kw = rs.table.withColumn("_klen", F.length("keyword"))
-    max_len = kw.agg(F.max("_klen")).first()[0] or 0
+    lengths = [r[0] for r in kw.select("_klen").distinct().limit(1001).collect()]
+    if len(lengths) > 1000:
+        max_len = kw.agg(F.max("_klen")).first()[0] or 0
+        lengths = list(range(max_len + 1))
     k = F.col(key_col)
-    starts = keys.filter(k.isNotNull()).select(k.alias("_key"), F.explode(F.sequence(F.lit(1), F.greatest(F.length(k), F.lit(1)))).alias("_pos"))
-    subs = starts.select(
-        "_key", "_pos",
-        F.explode(F.sequence(F.lit(0), F.least(F.lit(max_len), F.length("_key") - F.col("_pos") + 1))).alias("_len"))
-    subs = subs.filter((F.col("_len") > 0) | (F.col("_pos") == 1)).select(
+    starts = keys.filter(k.isNotNull()).select(
+        k.alias("_key"), F.explode(F.sequence(F.lit(1), F.greatest(F.length(k), F.lit(1)))).alias("_pos"))
+    remaining = F.length("_key") - F.col("_pos") + 1
+    usable = F.filter(F.array(*[F.lit(n) for n in sorted(lengths)] or [F.lit(-1)]),
+                      lambda n: ((n > 0) & (n <= remaining)) | ((n == 0) & (F.col("_pos") == 1)))
+    subs = starts.select("_key", "_pos", F.explode(usable).alias("_len")).select(
         "_key", F.substring("_key", F.col("_pos"), F.col("_len")).alias("_sub")).distinct()
     matched = subs.join(kw, subs["_sub"] == kw["keyword"], "inner")
     return matched.select(F.col("_key").alias(key_col), "priority", "label", "keyword")

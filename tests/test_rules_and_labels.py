@@ -189,3 +189,36 @@ def test_batch_prompts_cover_every_undecided_complaint_once(spark, data_root):
     for b in batches:
         assert 1 <= b.n_rows <= 50 and b.n_rows == len(b.links) == len(b.texts)
         assert b.prompt.endswith("".join(f"\n{i}: {t}" for i, t in enumerate(b.texts)))
+
+
+def test_keyword_hits_join_path_equals_inline_path(spark, rules):
+    from plaintive.plans import labels as LP
+    # Made-up complaint texts, with repeats, both kinds of keyword, none, and empty text.
+    raw = ["mahkeme ve zarar var", "zararsız", "bilgi almak istiyorum", "mahkeme için bilgi almak",
+           "hiçbiri", "", "zarar zarar", "mahkeme ve zarar var", "HACİZ", "haciz bilgi almak"]
+    texts = spark.createDataFrame([(t.lower(),) for t in raw], "_t string")
+    inline = [load_rule_set(rules, "severity_high"), load_rule_set(rules, "severity_low")]
+    joined = [load_rule_set(rules, "severity_high", 0), load_rule_set(rules, "severity_low", 0)]
+    a = {r.keyword: (r.n_complaints, r.n_exclusive) for r in LP._keyword_hits_inline(texts, inline).collect()}
+    b = {r.keyword: (r.n_complaints, r.n_exclusive) for r in LP._keyword_hits_join(texts, joined).collect()}
+    assert {k: v for k, v in a.items() if v[0] > 0} == b
+    lowered = [t.lower() for t in raw]
+    keywords = sorted(a)
+    for k in keywords:
+        hits = [t for t in lowered if k in t]
+        alone = [t for t in hits if sum(1 for other in keywords if other in t) == 1]
+        assert a[k] == (len(hits), len(alone))
+
+
+def test_substring_join_handles_the_empty_keyword(spark):
+    from plaintive.functions.keywords import substring_matches
+    rules = spark.createDataFrame([(1, "s", 2, "Any", ""), (2, "s", 1, "Ab", "ab")],
+                                  "rule_id int, rule_set string, priority int, label string, keyword string")
+    rs = load_rule_set(rules, "s", max_inline=0)
+    keys = spark.createDataFrame([("xaby",), ("",), ("q",)], "k string")
+    got = sorted((r.k, r.label) for r in substring_matches(keys, "k", rs).collect())
+    assert got == [("", "Any"), ("q", "Any"), ("xaby", "Ab"), ("xaby", "Any")]
+    inline = load_rule_set(rules, "s")
+    by_label = {r.k: r.lab for r in classify(keys, "k", inline, "lab").collect()}
+    by_join = {r.k: r.lab for r in classify(keys, "k", rs, "lab").collect()}
+    assert by_label == by_join == {"xaby": "Ab", "": "Any", "q": "Any"}
