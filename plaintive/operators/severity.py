@@ -38,6 +38,7 @@ def rule_decision(df: DataFrame, text_col: str, high: RuleSet, low: RuleSet,
     """
     if high.inline and low.inline:
         mask = keyword_bits(fold_case(text_col, turkish_case), [(high.keywords(), 1), (low.keywords(), 2)])
+        # mask 0: no keyword, 1: high only, 2: low only, 3: both.
         by_mask = F.array(F.lit(RULE_UNDECIDED), F.lit(SEVERITY_LABELS[0]), F.lit(SEVERITY_LABELS[2]),
                           F.lit(RULE_UNDECIDED))
         return df.withColumn(out_col, F.element_at(by_mask, mask + 1))
