@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,13 @@ from ..functions.keywords import classify, load_rule_set
 from ..functions.text import normalize_brand
 from ..operators import reports as R
 from ..operators import sectors as S
+from ..session import run_folder
 from ..sources.tables import read_table
 from ._sql import sector_of
-from .jobs import sectored_table
+from .jobs import write_sectored
+
+
+log = logging.getLogger(__name__)
 
 
 def _labeled(spark: SparkSession, base: str) -> DataFrame:
@@ -145,8 +151,12 @@ def text_length_by_sector(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sector_enrichment_report(spark: SparkSession, base: str) -> DataFrame:
-    """Every labelled complaint with its normalised brand and sector (the sectored table)."""
-    return sectored_table(_labeled(spark, base), _sector_rules(spark, base))
+    """Write the sectored table (every labelled row with brand_norm and sector), report per sector, return the table."""
+    path = run_folder(spark, "sectored")
+    report = write_sectored(_labeled(spark, base), _sector_rules(spark, base), path)
+    for row in report.collect():
+        log.info("sector %s: %d complaints, %d brands", row.sector, row.n_complaints, row.n_brands)
+    return spark.read.parquet(path)
 
 
 # Reference SQL (DuckDB) for the reports above.
