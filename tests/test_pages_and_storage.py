@@ -148,20 +148,24 @@ def test_listing_cards_match_an_independent_extraction(spark, data_root):
 
 def _regex_body(html):
     """Independent body extraction for pages without nested elements of the same tag (plain regexes)."""
+    return _regex_body_and_source(html)[0]
+
+
+def _regex_body_and_source(html):
     import html as htmllib
     import re
     if html is None:
-        return "Metin bulunamadı"
+        return "Metin bulunamadı", "null_html"
     body = re.sub(r"<script\b.*?</script>|<style\b.*?</style>|<!--.*?-->", "", html, flags=re.S | re.I)
-    tests = (("div", lambda a: "complaint-detail-description" in (re.search(r'class\s*=\s*"([^"]*)"', a) or [None, ""])[1].split()),
-             ("div", lambda a: (re.search(r'itemprop\s*=\s*"([^"]*)"', a) or [None, ""])[1] == "description"),
-             ("section", lambda a: "complaint-detail-description" in (re.search(r'class\s*=\s*"([^"]*)"', a) or [None, ""])[1].split()))
-    for tag, ok in tests:
+    tests = (("div_class", "div", lambda a: "complaint-detail-description" in (re.search(r'class\s*=\s*"([^"]*)"', a) or [None, ""])[1].split()),
+             ("div_itemprop", "div", lambda a: (re.search(r'itemprop\s*=\s*"([^"]*)"', a) or [None, ""])[1] == "description"),
+             ("section_class", "section", lambda a: "complaint-detail-description" in (re.search(r'class\s*=\s*"([^"]*)"', a) or [None, ""])[1].split()))
+    for source, tag, ok in tests:
         for attrs, inner in re.findall(rf"<{tag}\b([^>]*)>(.*?)</{tag}>", body, flags=re.S | re.I):
             if ok(attrs):
                 texts = [htmllib.unescape(t).strip() for t in re.split(r"<[^>]+>", inner)]
-                return " ".join(t for t in texts if t)
-    return "Metin bulunamadı"
+                return " ".join(t for t in texts if t), source
+    return "Metin bulunamadı", "none"
 
 
 def test_detail_bodies_match_an_independent_extraction(spark, data_root):

@@ -10,7 +10,7 @@ from plaintive.plans import streams as ST
 from plaintive.plans import topic as TP
 
 from .helpers import duckdb_over
-from .test_pages_and_storage import _regex_body, _regex_cards
+from .test_pages_and_storage import _regex_body, _regex_body_and_source, _regex_cards
 
 ROOT = "https://www.sikayetler.example"
 
@@ -70,8 +70,10 @@ def test_crawl_yield_and_detail_outcomes(spark, folder, tables):
                            len(cyc_cards), n_links, len(cyc_cards) - n_links)
     assert got == expected
     outcomes = {(r.http_status, r.source): (r.n_fetches, r.n_urls) for r in PP.detail_fetch_outcomes(spark, folder).collect()}
-    assert sum(v[0] for v in outcomes.values()) == len(details)
-    assert sum(v[0] for k, v in outcomes.items() if k[1] == "null_html") == sum(1 for d in details if d.html is None)
+    groups = {}
+    for d in details:
+        groups.setdefault((d.http_status, _regex_body_and_source(d.html)[1]), []).append(d.url)
+    assert outcomes == {k: (len(v), len(set(v))) for k, v in groups.items()}
 
 
 def test_bodies_records_and_crawl(spark, folder, tables):
