@@ -52,7 +52,10 @@ def minhash_signatures(sets: DataFrame, n_hashes: int) -> DataFrame:
 
 def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.8,
                          k: int = 3, bands: int = 16, rows: int = 5) -> DataFrame:
-    """Pairs ``(id_a < id_b)`` of documents with shingle Jaccard similarity at least ``threshold``."""
+    """Pairs ``(id_a < id_b)`` of documents with shingle Jaccard similarity at least ``threshold``.
+
+    Document ids must be unique; each qualifying pair is returned once.
+    """
     d = with_shingles(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("_text")), "_text", "sh", k).drop("_text")
     # The shingle table feeds four later steps; it is computed once and
     # stored in the shared folder, which also cuts the lineage.
@@ -77,6 +80,8 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold:
     within = (x.join(y, (F.col("x.set_id") == F.col("y.set_id")) & (F.col("x.sh") == F.col("y.sh"))
                      & (F.col("x.id") < F.col("y.id")))
               .select(F.col("x.id").alias("ia"), F.col("y.id").alias("ib"), F.lit(1.0).alias("similarity")))
-    pairs = across.unionByName(within).filter(F.col("ia") != F.col("ib"))
+    # Every document belongs to exactly one shingle set, so each pair arises
+    # once: from one verified pair of sets, or from within one set.
+    pairs = across.unionByName(within)
     return pairs.select(F.least("ia", "ib").alias(f"{id_col}_a"), F.greatest("ia", "ib").alias(f"{id_col}_b"),
-                        "similarity").dropDuplicates([f"{id_col}_a", f"{id_col}_b"])
+                        "similarity")

@@ -143,7 +143,9 @@ def test_near_duplicates_against_brute_force(spark):
         docs.append((f"d{i:03d}c", " ".join(words).upper()))
     docs += [("e1", ""), ("e2", ""), ("s1", "iki kelime"), ("s2", "İki kelime")]
     df = spark.createDataFrame(docs, "link string, clean_text string")
-    got = {(r.link_a, r.link_b): r.similarity for r in near_duplicate_pairs(df, "link", "clean_text").collect()}
+    rows = near_duplicate_pairs(df, "link", "clean_text").collect()
+    got = {(r.link_a, r.link_b): r.similarity for r in rows}
+    assert len(got) == len(rows)
     sets = {k: _shingles(t) for k, t in docs}
     truth = {}
     keys = sorted(sets)

@@ -53,7 +53,9 @@ def test_near_duplicates_on_stored_complaints(spark, data_root):
                     for y in by_set[b]:
                         if x < y or (a is not b and y < x):
                             truth.add((min(x, y), max(x, y)))
-    got = {(r.link_a, r.link_b): r.similarity for r in analytics.near_duplicate_complaints(spark, folder).collect()}
+    rows = analytics.near_duplicate_complaints(spark, folder).collect()
+    got = {(r.link_a, r.link_b): r.similarity for r in rows}
+    assert len(got) == len(rows)
     for (a, b), sim in got.items():
         sa, sb = sets[a], sets[b]
         assert a < b and abs(sim - len(sa & sb) / len(sa | sb)) < 1e-12 and sim >= 0.8
