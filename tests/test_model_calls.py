@@ -32,6 +32,7 @@ def stub_model(prompt):
 
 def test_label_with_model(spark, tmp_path):
     rules = spark.createDataFrame(RULES, "rule_id int, rule_set string, priority int, label string, keyword string")
+    # Made-up complaint texts.
     texts = ["mahkeme kapısı", "bilgi almak istiyorum", "personel kaba", "paket geç", "busy hat", "flaky servis", "  "]
     texts += [f"sıradan şikayet {i}" for i in range(60)]
     cleaned = spark.createDataFrame([(f"https://h/b{i % 3}/c-{i}", f"b{i % 3}", t) for i, t in enumerate(texts)],

@@ -32,6 +32,7 @@ def test_listing_cards():
 
 
 def test_detail_bodies():
+    # Made-up detail page markup.
     assert H.detail_body('<div class="complaint-detail-description"><p>A</p><p>B &amp; C</p></div>') == ("A B & C", "div_class")
     assert H.detail_body('<section class="complaint-detail-description">S</section>'
                          '<div itemprop="description">D</div>') == ("D", "div_itemprop")
@@ -43,6 +44,7 @@ def test_detail_bodies():
 
 @pytest.fixture()
 def crawl_tables(spark):
+    # Made-up listing and detail pages and ledger for the tests.
     t0 = dt.datetime(2025, 1, 1, 10, 0, 0)
     listing = spark.createDataFrame(
         [(1, 1, 1, t0, LISTING), (2, 1, 2, t0 + dt.timedelta(hours=1),
@@ -105,6 +107,7 @@ def test_replace_table_keeps_old_rows_when_the_write_fails(spark, tmp_path):
 
 
 def test_text_nodes_follow_the_document():
+    # Made-up markup with entities, a comment and empty elements.
     html = ('<article class="card-v2"><h3 class="complaint-title"><a href="/a/1">x &lt; y <!-- not text -->'
             'z<i></i> w</a></h3></article>')
     assert H.listing_cards(html) == [{"card_pos": 0, "title": "x < yzw", "href": "/a/1"}]

@@ -58,6 +58,7 @@ def test_sector_totals_count_raw_brands_case_sensitively(spark, rules):
 @pytest.mark.parametrize("max_inline", [20_000, 0])
 def test_severity_rule(spark, rules, max_inline):
     high, low = load_rule_set(rules, "severity_high", max_inline), load_rule_set(rules, "severity_low", max_inline)
+    # Made-up complaint texts.
     texts = ["Mahkemeye gideceğim", "zararsız bir hata", "bilgi almak istiyorum",
              "avukat için mahkeme bilgi almak istiyorum", "paket geç geldi", "", "HACİZ", "haciz"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, clean_text string")
@@ -135,6 +136,7 @@ def test_dimension_labels(spark, rules):
 
 
 def test_dedup_by_link_keeps_fixed_survivor(spark):
+    # Made-up raw rows with repeated, trailing-slash and NULL links.
     rows = [("b", "x", "a", "2025-01-02 00:00:00"), ("a", "y", "a", "2025-01-01 00:00:00"),
             ("c", "z", "a", "bad"), ("d", None, "a/", None), (None, None, None, None), ("e", "w", None, "2025-01-01 00:00:00")]
     df = spark.createDataFrame(rows, "title string, body string, link string, collected_at string")
@@ -147,6 +149,7 @@ def test_dedup_by_link_keeps_fixed_survivor(spark):
 
 
 def test_reattach_and_reconcile(spark):
+    # Made-up labels and lookup rows.
     labels = spark.createDataFrame([("t1", "yuksek", "Empathy"), ("t1", "orta", "Empathy"), ("t2", "dusuk", None),
                                     ("t3", None, None), ("t1 ", "orta", None)],
                                    "clean_text string, severity string, servqual_dimension string")

@@ -33,6 +33,7 @@ def _write(spark, folder, name, rows):
 
 @pytest.fixture()
 def topic(spark, tmp_path):
+    # Made-up topic files, with a repeated message, a non-JSON value and an empty one.
     folder = str(tmp_path / "topic")
     _write(spark, folder, "f1", [(0, 0, 0, _msg("https://h/acme/1")), (0, 1, 5, _msg("https://h/acme/1")),
                                  (1, 0, 61, _msg("https://h/beta/2", "Metin bulunamadı")), (1, 1, 62, b"oops"),

@@ -11,6 +11,7 @@ from plaintive.functions.wire import decode_value, encode_record, is_json_object
 
 
 def test_decode_values(spark):
+    # Made-up messages, several of them deliberately malformed.
     cases = [
         ('{"baslik": "Paket gelmedi", "metin": "İki haftadır bekliyorum", "link": "https://h/acme/x", "timestamp": "2024-01-05 09:30:00"}',
          ("Paket gelmedi", "İki haftadır bekliyorum", "https://h/acme/x", "2024-01-05 09:30:00")),
@@ -64,6 +65,7 @@ def test_brand_from_link(spark):
 
 
 def test_clean_text(spark):
+    # Made-up bodies, including the sentinels and odd white space.
     bodies = ["Metin bulunamadı", "Bağlantı Hatası", None, "  a \t\r\n b  ", "  ", "x  y", " Metin bulunamadı",
               "é 😀"]
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
