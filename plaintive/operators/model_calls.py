@@ -57,7 +57,7 @@ def ask_severity_batches(batches: DataFrame, model: Model, concurrency: int | No
                 except Exception:
                     replies.append(None)
             yield pd.DataFrame({"batch_id": pdf["batch_id"], "links": pdf["links"], "texts": pdf["texts"],
-                                "reply": replies, "replied_at": pd.Timestamp.now(tz="UTC").tz_localize(None)})
+                                "reply": replies, "replied_at": pd.Timestamp.now(tz="UTC")})
 
     src = batches.select("batch_id", "links", "texts", "prompt")
     if concurrency:
@@ -87,10 +87,10 @@ def ask_dimension_per_row(requests: DataFrame, model: Model, concurrency: int |
             for link, text, stripped, req in zip(pdf["link"], pdf["text_sent"], pdf["_stripped"], pdf["request_id"]):
                 req = int(req)
                 if stripped == "":
-                    out.append((req * 4 + 1, req, link, text, 1, None, None, None, pd.Timestamp.now()))
+                    out.append((req * 4 + 1, req, link, text, 1, None, None, None, pd.Timestamp.now(tz="UTC")))
                     continue
                 for attempt in range(1, attempts + 1):
-                    called = pd.Timestamp.now()
+                    called = pd.Timestamp.now(tz="UTC")
                     try:
                         status, reply = model(prompt.format(text=text))
                         out.append((req * 4 + attempt, req, link, text, attempt, int(status), reply, None, called))

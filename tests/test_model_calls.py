@@ -1,5 +1,6 @@
 """Labelling by calling a model, with a deterministic stub model standing in for the real endpoint."""
 
+import datetime as dt
 import json
 import re
 import sys
@@ -54,3 +55,6 @@ def test_label_with_model(spark, tmp_path):
     batches = spark.read.parquet(str(tmp_path / "sev"))
     asked = sum(len(r.links) for r in batches.collect())
     assert asked == len(texts) - 2
+    now = dt.datetime.now(dt.timezone.utc).timestamp()
+    stamps = [r.replied_at for r in batches.collect()] + [r.called_at for r in calls.collect()]
+    assert all(abs(t.timestamp() - now) < 900 for t in stamps)
