@@ -108,3 +108,12 @@ def test_strip_white_matches_unicode_white_space(spark):
     df = spark.createDataFrame([(s,) for s in samples], "t string")
     got = [r[0] for r in df.select(strip_white("t")).collect()]
     assert got == [s.strip() for s in samples]
+
+
+def test_command_line_finds_queries():
+    import pytest
+    from plaintive.__main__ import find_query
+    from plaintive.plans import complaints
+    assert find_query("raw_sector_report") is complaints.raw_sector_report
+    with pytest.raises(SystemExit):
+        find_query("no_such_query")
