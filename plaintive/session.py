@@ -61,9 +61,11 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators that run Python inside tasks (pandas UDFs) need the package on
     every executor. When it is not installed there, the package sources are
-    zipped on the driver and distributed with ``SparkContext.addPyFile``,
-    the same mechanism as ``--py-files``.
+    zipped in memory on the driver, written to the shared folder and
+    distributed with ``SparkContext.addPyFile``, the same mechanism as
+    ``--py-files``.
     """
+    import io
     import os
     import zipfile
 
@@ -72,15 +74,22 @@ def ship_package(spark: SparkSession) -> None:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(pkg_dir)
-    fd, archive = tempfile.mkstemp(prefix="plaintive-", suffix=".zip")
-    os.close(fd)
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as z:
         for root, _, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     z.write(full, os.path.relpath(full, parent))
-    sc.addPyFile(archive)
+    target = f"{run_folder(spark, 'code')}/plaintive.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    stream = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path)
+    try:
+        stream.write(bytearray(buffer.getvalue()))
+    finally:
+        stream.close()
+    sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
 
 
