@@ -37,7 +37,7 @@ def ingest_topic_append(spark: SparkSession, base: str) -> DataFrame:
     """Append every topic message, decoded, to a Parquet raw table; return the table."""
     root = run_folder(spark, "ingest-append")
     _run(S.ingest_append(_stream(spark, base), f"{root}/raw", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/raw")
+    return S.read_sink(spark, f"{root}/raw", S.RAW_DDL)
 
 
 def ingest_topic_batched(spark: SparkSession, base: str, every: str = "60 seconds") -> DataFrame:
@@ -50,7 +50,7 @@ def ingest_topic_batched(spark: SparkSession, base: str, every: str = "60 second
         query.stop()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(f"{root}/raw").drop("batch_id")
+    return S.read_sink(spark, f"{root}/raw", S.RAW_DDL + ", batch_id int").drop("batch_id")
 
 
 def stream_dedup_links(spark: SparkSession, base: str) -> DataFrame:
@@ -58,7 +58,7 @@ def stream_dedup_links(spark: SparkSession, base: str) -> DataFrame:
     use_rocksdb_state(spark)
     root = run_folder(spark, "dedup-links")
     _run(S.dedup_links(_stream(spark, base), f"{root}/links", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/links")
+    return S.read_sink(spark, f"{root}/links", "link string, title string, body string, collected_at string")
 
 
 def stream_new_links_vs_ledger(spark: SparkSession, base: str) -> DataFrame:
@@ -67,7 +67,7 @@ def stream_new_links_vs_ledger(spark: SparkSession, base: str) -> DataFrame:
     root = run_folder(spark, "new-links")
     ledger = read_table(spark, base, "seen_links")
     _run(S.new_links_vs_ledger(_stream(spark, base), ledger, f"{root}/links", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/links")
+    return S.read_sink(spark, f"{root}/links", "link string, title string, body string")
 
 
 def stream_severity_triage(spark: SparkSession, base: str) -> DataFrame:
@@ -76,7 +76,8 @@ def stream_severity_triage(spark: SparkSession, base: str) -> DataFrame:
     rules = read_table(spark, base, "keyword_rules")
     _run(S.severity_triage(_stream(spark, base), load_rule_set(rules, "severity_high"),
                            load_rule_set(rules, "severity_low"), f"{root}/triage", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/triage")
+    return S.read_sink(spark, f"{root}/triage", "topic_partition int, msg_offset bigint, link string, "
+                                                 "clean_text string, rule_decision string")
 
 
 def stream_brand_hourly_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -84,7 +85,7 @@ def stream_brand_hourly_counts(spark: SparkSession, base: str) -> DataFrame:
     use_rocksdb_state(spark)
     root = run_folder(spark, "brand-hourly")
     _run(S.brand_hourly_counts(_stream(spark, base), f"{root}/updates", f"{root}/checkpoint"))
-    out = S.latest_totals(spark, f"{root}/updates", ["window_start", "brand"], ["n_messages"])
+    out = S.latest_totals(spark, f"{root}/updates", ["window_start", "brand"], ["n_messages"], S.HOURLY_UPDATES_DDL)
     return out.select("window_start", "brand", F.col("n_messages").cast("long"))
 
 
@@ -110,20 +111,9 @@ def stream_quarantine_bad_records(spark: SparkSession, base: str) -> DataFrame:
     root = run_folder(spark, "quarantine")
     _run(S.route_records(_stream(spark, base), f"{root}/raw", f"{root}/quarantine", f"{root}/checkpoint"))
     cols = ["topic_partition", "msg_offset", "status", "title", "body", "link", "collected_at"]
-    parts = []
-    for sub, status in (("raw", F.lit("ok")), ("quarantine", None)):
-        try:
-            df = spark.read.parquet(f"{root}/{sub}")
-        except Exception:
-            continue
-        if status is not None:
-            df = df.withColumn("status", status)
-        parts.append(df.select(*cols))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
+    ok = S.read_sink(spark, f"{root}/raw", S.RAW_DDL + ", batch_id int").withColumn("status", F.lit("ok"))
+    bad = S.read_sink(spark, f"{root}/quarantine", S.RAW_DDL + ", status string, batch_id int")
+    return ok.select(*cols).unionByName(bad.select(*cols))
 
 # Reference SQL (DuckDB) for the streams whose final result is fully determined.
 _D = f"({_topic._DECODED})"

@@ -37,6 +37,22 @@ log = logging.getLogger(__name__)
 POSITION = ("topic_partition", "msg_offset")
 
 
+RAW_DDL = ("topic_partition int, msg_offset bigint, title string, body string, link string, "
+           "collected_at string")
+
+
+def read_sink(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """A sink's rows read with a known schema; empty when nothing was written yet.
+
+    A stream that saw no messages leaves a file sink without data files, and
+    ``foreachBatch`` jobs create no folder at all; both read as empty.
+    """
+    from ..sources.tables import path_exists
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], ddl)
+    return spark.read.schema(ddl).parquet(path)
+
+
 def decoded(stream: DataFrame) -> DataFrame:
     """Messages with position, broker time and the four decoded fields."""
     return stream.select(*POSITION, "broker_ts", decode_value("value").alias("_r")).select(
@@ -98,7 +114,7 @@ def observed_counts(query: StreamingQuery, metric: str = "rows") -> list[tuple[i
 
 def batch_counts(spark: SparkSession, path: str) -> DataFrame:
     """Rows written per batch id by :func:`ingest_batched`."""
-    return spark.read.parquet(path).groupBy("batch_id").agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
+    return read_sink(spark, path, RAW_DDL + ", batch_id int").groupBy("batch_id").agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
 
 
 def dedup_links(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
@@ -130,9 +146,12 @@ def _update_to_folders(agg: DataFrame, path: str, checkpoint: str) -> StreamingQ
             .trigger(availableNow=True).foreachBatch(replace_batch_folder(path)).start())
 
 
-def latest_totals(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Current totals from update-mode batch folders: per key, the values of its latest batch."""
-    rows = spark.read.parquet(path)
+def latest_totals(spark: SparkSession, path: str, keys: list[str], values: list[str], ddl: str) -> DataFrame:
+    """Current totals from update-mode batch folders: per key, the values of its latest batch.
+
+    ``ddl`` is the schema of the folders' rows, ``batch_id`` included.
+    """
+    rows = read_sink(spark, path, ddl)
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
@@ -161,8 +180,13 @@ def sector_link_counts(stream: DataFrame, sector_rules: RuleSet, path: str, chec
     return _update_to_folders(agg, path, checkpoint)
 
 
+HOURLY_UPDATES_DDL = "window_start timestamp, brand string, n_messages bigint, batch_id int"
+SECTOR_UPDATES_DDL = "sector string, link string, n_messages bigint, batch_id int"
+SENTINEL_UPDATES_DDL = "window_start timestamp, n_messages bigint, n_sentinel bigint, batch_id int"
+
+
 def sector_running_totals(spark: SparkSession, path: str) -> DataFrame:
-    per_link = latest_totals(spark, path, ["sector", "link"], ["n_messages"])
+    per_link = latest_totals(spark, path, ["sector", "link"], ["n_messages"], SECTOR_UPDATES_DDL)
     return per_link.groupBy("sector").agg(F.sum("n_messages").cast("long").alias("n_messages"),
                                           F.count(F.lit(1)).cast("long").alias("n_links"))
 
@@ -178,7 +202,7 @@ def sentinel_hours(stream: DataFrame, path: str, checkpoint: str) -> StreamingQu
 
 
 def sentinel_alerts(spark: SparkSession, path: str, min_messages: int = 5, min_share: float = 0.2) -> DataFrame:
-    hours = latest_totals(spark, path, ["window_start"], ["n_messages", "n_sentinel"])
+    hours = latest_totals(spark, path, ["window_start"], ["n_messages", "n_sentinel"], SENTINEL_UPDATES_DDL)
     hours = hours.withColumn("share", F.col("n_sentinel") / F.col("n_messages"))
     return hours.filter((F.col("n_messages") >= min_messages) & (F.col("share") > min_share)).select(
         "window_start", F.col("n_messages").cast("long"), F.col("n_sentinel").cast("long"), "share")

@@ -80,7 +80,7 @@ def test_hourly_counts_accumulate_across_restarts(spark, topic, tmp_path):
     _add_second_file(spark, topic)
     _run(S.brand_hourly_counts(_stream(spark, topic), out, ckpt))
     got = {(r.window_start, r.brand): r.n_messages
-           for r in S.latest_totals(spark, out, ["window_start", "brand"], ["n_messages"]).collect()}
+           for r in S.latest_totals(spark, out, ["window_start", "brand"], ["n_messages"], S.HOURLY_UPDATES_DDL).collect()}
     assert got == {(dt.datetime(2025, 1, 1, 10), "acme"): 2, (dt.datetime(2025, 1, 1, 11), "beta"): 1,
                    (dt.datetime(2025, 1, 1, 12), "beta"): 1, (dt.datetime(2025, 1, 1, 12), "Gamma"): 1}
 
