@@ -146,3 +146,15 @@ def test_raw_folder_written_by_both_sinks_is_read_whole(spark, topic, tmp_path):
     q.stop()
     assert spark.read.parquet(raw).count() == 5
     assert read_parquet_tree(spark, raw).count() == 10
+
+
+def test_an_empty_topic_gives_empty_results(spark, tmp_path):
+    empty = str(tmp_path / "no-messages")
+    os.makedirs(empty)
+    raw, ckpt = str(tmp_path / "raw"), str(tmp_path / "ckpt")
+    _run(S.ingest_append(_stream(spark, empty), raw, ckpt))
+    assert S.read_sink(spark, raw, S.RAW_DDL).count() == 0
+    _run(S.brand_hourly_counts(_stream(spark, empty), str(tmp_path / "updates"), str(tmp_path / "ckpt2")))
+    totals = S.latest_totals(spark, str(tmp_path / "updates"), ["window_start", "brand"], ["n_messages"],
+                             S.HOURLY_UPDATES_DDL)
+    assert totals.count() == 0 and totals.columns == ["window_start", "brand", "n_messages"]
