@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -66,10 +66,14 @@ def heavy_hitters(df: DataFrame, col: str, support: float = 0.01, max_error: flo
     # bounds what reaches the final threshold step.
     k_pass = math.ceil(1 / (support - max_error)) + 1
     top = merged.filter(~F.col("is_total")).orderBy(F.desc("n"), F.asc("item")).limit(k_pass)
-    total = merged.filter(F.col("is_total")).agg(F.sum("n").alias("_N")).withColumn("_k", F.lit(0))
-    scored = top.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k")
+    total = merged.filter(F.col("is_total")).agg(F.sum("n").alias("n")).select(
+        F.lit(None).cast("string").alias("item"), F.lit(True).alias("is_total"), "n")
+    # A window over at most k_pass + 1 rows attaches N to every candidate.
+    both = top.unionByName(total).withColumn(
+        "_N", F.sum(F.when(F.col("is_total"), F.col("n"))).over(Window.partitionBy()))
     threshold = (support - max_error) * F.col("_N")
-    return scored.filter(F.col("n") >= threshold).select(F.col("item").alias(col), F.col("n").cast("long").alias("est_count"))
+    return both.filter(~F.col("is_total") & (F.col("n") >= threshold)).select(
+        F.col("item").alias(col), F.col("n").cast("long").alias("est_count"))
 
 
 def quantiles(values: str, qs: tuple[float, ...], accuracy: int = 10_000):

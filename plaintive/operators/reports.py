@@ -24,19 +24,15 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
     return df.groupBy(col).agg(F.count(F.lit(1)).cast("long").alias("n_complaints"))
 
 
-def with_total(df: DataFrame, value_col: str, total_col: str) -> DataFrame:
-    """Add the sum of ``value_col`` over all rows to every row.
+def label_audit(df: DataFrame) -> DataFrame:
+    """Every stored dimension value with its rows and the table's total.
 
-    The one-row total is joined on a constant key, which plans as a broadcast
-    of that single row, instead of a window over one global partition.
+    The total is the table's row count, fetched once as a single number
+    (for a Parquet table Spark answers it from file footers) and attached as
+    a literal, so no join or global window is needed.
     """
-    total = df.agg(F.sum(value_col).cast("long").alias(total_col)).withColumn("_k", F.lit(0))
-    return df.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k").drop("_k")
-
-
-def label_audit(df: DataFrame) -> DataFrame:
-    """Every stored dimension value with its rows and the table's total."""
-    return with_total(value_counts(df, "servqual_dimension"), "n_complaints", "n_total")
+    total = df.count()
+    return value_counts(df, "servqual_dimension").withColumn("n_total", F.lit(total).cast("long"))
 
 
 def top_values(df: DataFrame, col: str, k: int) -> DataFrame:
@@ -90,9 +86,9 @@ def model_failure_audit(df: DataFrame) -> DataFrame:
     fam = df.select(outcome_family(F.col("servqual_dimension")).alias("family"), "servqual_dimension")
     g = fam.groupBy("family").agg(F.count(F.lit(1)).alias("n_complaints"),
                                   F.countDistinct("servqual_dimension").alias("n_values"))
-    g = with_total(g, "n_complaints", "_total")
+    total = df.count()
     return g.select("family", F.col("n_complaints").cast("long"), F.col("n_values").cast("long"),
-                    (F.col("n_complaints") / F.col("_total")).alias("share"))
+                    (F.col("n_complaints") / F.lit(total)).alias("share"))
 
 
 def severity_dimension_matrix(df: DataFrame) -> DataFrame:

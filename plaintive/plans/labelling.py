@@ -126,20 +126,30 @@ def stage_row_counts(spark: SparkSession, base: str) -> DataFrame:
     """
     raw = read_table(spark, base, "raw_complaints")
     cleaned = C.clean(raw)
-    per_link = cleaned.agg(F.count(F.lit(1)).alias("unique_links"),
-                           F.count("clean_text").alias("with_text"))
-    hybrid = severity_labels_hybrid(spark, base).groupBy("severity_source").agg(F.count(F.lit(1)).alias("n"))
-    by_source = hybrid.agg(*[F.coalesce(F.sum(F.when(F.col("severity_source") == s, F.col("n"))), F.lit(0)).alias(f"by_{s}")
-                             for s in ("rule", "model", "fallback")])
-    totals = (raw.agg(F.count(F.lit(1)).alias("raw_rows")).withColumn("_k", F.lit(0))
-              .join(per_link.withColumn("_k", F.lit(0)), "_k")
-              .join(by_source.withColumn("_k", F.lit(0)), "_k")
-              .join(read_table(spark, base, "labeled_complaints").agg(F.count(F.lit(1)).alias("labeled_rows"))
-                    .withColumn("_k", F.lit(0)), "_k"))
-    stages = ["raw_rows", "unique_links", "with_text", "by_rule", "by_model", "by_fallback", "labeled_rows"]
-    rows = F.array(*[F.struct(F.lit(s).alias("stage"), F.lit(i + 1).alias("position"), F.col(s).cast("long").alias("n_rows"))
-                     for i, s in enumerate(stages)])
-    return totals.select(F.inline(rows)).select("stage", F.col("position").cast("int"), "n_rows")
+    hybrid = severity_labels_hybrid(spark, base)
+    labeled = read_table(spark, base, "labeled_complaints")
+
+    def rows(df: DataFrame, stages: list[tuple[str, int]], aggs: list) -> DataFrame:
+        counted = df.agg(*[a.alias(name) for a, (name, _) in zip(aggs, stages)])
+        entries = [F.struct(F.lit(name).alias("stage"), F.lit(pos).alias("position"),
+                            F.col(name).cast("long").alias("n_rows")) for name, pos in stages]
+        return counted.select(F.inline(F.array(*entries)))
+
+    def source_count(source: str):
+        return F.sum(F.when(F.col("severity_source") == source, 1).otherwise(0))
+
+    parts = [
+        rows(raw, [("raw_rows", 1)], [F.count(F.lit(1))]),
+        rows(cleaned, [("unique_links", 2), ("with_text", 3)], [F.count(F.lit(1)), F.count("clean_text")]),
+        rows(hybrid, [("by_rule", 4), ("by_model", 5), ("by_fallback", 6)],
+             [source_count("rule"), source_count("model"), source_count("fallback")]),
+        rows(labeled, [("labeled_rows", 7)], [F.count(F.lit(1))]),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select("stage", F.col("position").cast("int"),
+                      F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"))
 
 
 STAGE_ROW_COUNTS_SQL = (
