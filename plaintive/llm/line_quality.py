@@ -43,8 +43,9 @@ def line_signs(line: str, words: int, repeated: bool) -> int:
 
 def seed(signs: int) -> int:
     """The labels that a line may take in training: 1 content, 2 boilerplate, 3 either."""
-    bad = signs & 0b11000110
-    return 2 if bad & (bad - 1) or bad & 0b01000110 else 1 if signs & 0b100000 and not signs & 0b10011000 and not bad else 3
+    if signs & 0b11000110:  # marked, capitals, monotonous or divided
+        return 2
+    return 1 if signs & 0b100000 and not signs & 0b11000 else 3  # a sentence, neither short nor repeated
 
 
 def repeat_words(words: list[str]) -> int:
@@ -110,7 +111,7 @@ def _expectations(state: np.ndarray, change: np.ndarray, signs: np.ndarray, allo
     return np.einsum("ntl,nts->ls", share, signs), (np.exp(np.minimum(steps, 0)) * there[:, 1:, None, None]).sum(axis=(0, 1))
 
 
-def train(texts: list[list[int]], rounds: int = 100, rate: float = 0.1, decay: float = 0.02) -> LineModel:
+def train(texts: list[list[int]], rounds: int = 60, rate: float = 0.2, decay: float = 0.02) -> LineModel:
     """Raise the likelihood of the seeds' labels by gradient ascent, other lines summed over both labels."""
     state, change = np.zeros((2, len(SIGNS))), np.zeros((2, 2))
     texts = [x for x in texts if x]
@@ -161,7 +162,7 @@ def judge(text: str | None, model: LineModel, least_content: float = 0.5) -> dic
             "kept": not failed and share >= least_content}
 
 
-def fit_line_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", texts: int = 800, lines: int = 50) -> LineModel:
+def fit_line_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", texts: int = 600, lines: int = 40) -> LineModel:
     """Train on the first ``lines`` lines with words of about ``texts`` documents, chosen by the hash of their ids."""
     own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signs = per_value(docs.sparkSession, lambda text: lines_of(text or "")[0][:lines], "array<int>", F.col("text"))

@@ -16,16 +16,19 @@ import os
 import zlib
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ..session import materialize
 from .columns import per_value
 from .numbering import number_in_groups
 
 PIECES = "struct<tokens:bigint,pieces:array<struct<start:bigint,length:bigint,ids_crc32:bigint>>>"
-#: Distinct words whose ids a task keeps.
-REMEMBERED = 300_000
+#: Distinct words whose ids a Python worker keeps.
+REMEMBERED = 800_000
+BETWEEN = "\x02"
 
 
 def word_tokenizer(file: str) -> Callable[[str], bytes]:
@@ -33,25 +36,36 @@ def word_tokenizer(file: str) -> Callable[[str], bytes]:
 
     It is exact only for tokenizers that drop white space and never join
     characters across it. Texts are then split at spaces and line ends, and each word's
-    ids are remembered.
+    ids are remembered. New words are encoded together, a control character of one token between them.
     """
-    import numpy as np
-    from tokenizers import Tokenizer
-
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(file)
     known: dict[str, bytes] = {"": b""}
 
+    def ids_of(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    mark = ids_of(BETWEEN)
+    if len(mark) != 1:
+        raise ValueError("the tokenizer has no single token for the mark between words")
+
+    def learn(words: list[str]) -> dict[str, bytes]:
+        if any(BETWEEN in w for w in words):
+            return {w: ids_of(w).tobytes() for w in words}
+        ids = ids_of(f" {BETWEEN} ".join(words))
+        ends = [*(4 * np.flatnonzero(ids == mark[0])).tolist(), 4 * len(ids)]
+        data = ids.tobytes()
+        return {w: data[start:end] for w, start, end in zip(words, [0, *(e + 4 for e in ends)], ends)}
+
     def encode(text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in known]
-        if not new:
-            return b"".join(map(known.__getitem__, words))
-        made = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False))}
-        if len(known) < REMEMBERED:
+        new = set(words).difference(known)
+        if new:
+            made = learn(list(new))
+            if len(known) >= REMEMBERED:
+                return b"".join([known[w] if w in known else made[w] for w in words])
             known.update(made)
-            return b"".join(map(known.__getitem__, words))
-        return b"".join([known[w] if w in known else made[w] for w in words])
+        return b"".join(map(known.__getitem__, words))
 
     return encode
 
