@@ -15,11 +15,13 @@ import heapq
 import os
 import zlib
 from collections.abc import Callable
+from unicodedata import normalize
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit, Sequence
 
 from ..session import materialize
 from .columns import per_value
@@ -34,34 +36,56 @@ BETWEEN = "\x02"
 def word_tokenizer(file: str) -> Callable[[str], bytes]:
     """A function that gives a text's token ids as little-endian 32-bit integers.
 
-    It is exact only for tokenizers that drop white space and never join
-    characters across it. Texts are then split at spaces and line ends, and each word's
-    ids are remembered. New words are encoded together, a control character of one token between them.
+    It is exact only for tokenizers that drop white space, never join characters
+    across it, ignore case and separate letters from points and commas. Texts are
+    then split at spaces and line ends, and each word's ids are remembered. New
+    words are encoded together, with a control character of one token between
+    them; those of letters alone skip the steps that would find nothing to change.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(file)
+    full = Tokenizer.from_file(file)
+    letters_only = Tokenizer(full.model)
+    letters_only.pre_tokenizer = Sequence([CharDelimiterSplit(" "), ByteLevel(add_prefix_space=False, use_regex=False)])
     known: dict[str, bytes] = {"": b""}
 
-    def ids_of(text: str) -> np.ndarray:
+    def ids_of(text: str, tokenizer: Tokenizer = full) -> np.ndarray:
         return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     mark = ids_of(BETWEEN)
     if len(mark) != 1:
         raise ValueError("the tokenizer has no single token for the mark between words")
-
-    def learn(words: list[str]) -> dict[str, bytes]:
-        if any(BETWEEN in w for w in words):
-            return {w: ids_of(w).tobytes() for w in words}
-        ids = ids_of(f" {BETWEEN} ".join(words))
-        ends = [*(4 * np.flatnonzero(ids == mark[0])).tolist(), 4 * len(ids)]
-        data = ids.tobytes()
-        return {w: data[start:end] for w, start, end in zip(words, [0, *(e + 4 for e in ends)], ends)}
+    after = {end: ids_of(end).tobytes() for end in (".", ",")}
+
+    def each(words: list[str], tokenizer: Tokenizer) -> zip:
+        ids = ids_of(f" {BETWEEN} ".join(words), tokenizer) if words else mark[:0]
+        data, ends = ids.tobytes(), [*(4 * np.flatnonzero(ids == mark[0])).tolist(), 4 * len(ids)]
+        return zip(words, [data[start:end] for start, end in zip([0, *(e + 4 for e in ends)], ends)])
+
+    def learn(words: set[str]) -> dict[str, bytes]:
+        """The ids of new words; words that differ in case or in a last point or comma share those of their letters."""
+        made, plain, rest = {}, {}, []
+        for word in words:
+            end = word[-1] if word[-1] in after else ""
+            letters = word[:-1] if end else word
+            if not letters.isascii():
+                letters = normalize("NFC", letters)
+            small = letters.lower()
+            if small.isalpha() and "\u03a3" not in letters:  # capital sigma has two small forms
+                plain[word] = small, end
+            elif BETWEEN in word:
+                made[word] = ids_of(word).tobytes()
+            else:
+                rest.append(word)
+        made.update(each(rest, full))
+        made.update(each(list({small for small, _ in plain.values()}.difference(known)), letters_only))
+        made.update([(word, (made.get(small) or known[small]) + after.get(end, b"")) for word, (small, end) in plain.items()])
+        return made
 
     def encode(text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
         new = set(words).difference(known)
         if new:
-            made = learn(list(new))
+            made = learn(new)
             if len(known) >= REMEMBERED:
                 return b"".join([known[w] if w in known else made[w] for w in words])
             known.update(made)
