@@ -38,13 +38,14 @@ SKETCH = "struct<digest:binary,words:binary,tuples:array<bigint>>"
 CELLS = 1 << 21
 
 _random = np.random.default_rng(20)
-FACTORS = _random.integers(0, 1 << 63, SKETCHES, np.uint64) * np.uint64(2) + np.uint64(1)
-SHIFTS = _random.integers(0, 1 << 63, SKETCHES, np.uint64)
+FACTORS = _random.integers(0, 1 << 31, SKETCHES, np.uint32) * np.uint32(2) + np.uint32(1)
+LAST = np.uint32(0xFFFFFFFF)
+SHIFTS = _random.integers(0, 1 << 32, SKETCHES, np.uint32)
 
 
-def word_codes(text: str) -> np.ndarray:
-    """A 32-bit code for each word, the same in every process."""
-    return np.fromiter((zlib.crc32(w.encode("utf-8", "surrogatepass")) for w in WORD.findall(text.lower())), np.uint32)
+def word_codes(words: bytes) -> np.ndarray:
+    """A 32-bit code for each of the words, which single spaces separate; the same in every process."""
+    return np.fromiter(map(zlib.crc32, words.split(b" ")), np.uint32)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -69,15 +70,19 @@ def labelled_runs(codes: np.ndarray) -> np.ndarray:
 def tuples_of(codes: np.ndarray, block: int = 1 << 16) -> np.ndarray:
     """For each hash function, a hash of the document's least k-mers in text order."""
     runs = labelled_runs(codes)
+    short = (runs >> np.uint64(32)).astype(np.uint32)
     keep = min(TUPLE, len(runs))
-    least = np.zeros((SKETCHES, 0), np.int64)
+    least, every = np.zeros((SKETCHES, 0), np.int64), np.arange(SKETCHES)
     for start in range(0, len(runs), block):  # so that memory doesn't grow with a text
-        at = np.concatenate([least, np.tile(np.arange(start, min(start + block, len(runs))), (SKETCHES, 1))], axis=1)
-        hashes = (runs[at] ^ SHIFTS[:, None]) * FACTORS[:, None]
-        hashes ^= hashes >> np.uint64(32)
-        if at.shape[1] > keep:
-            at = np.take_along_axis(at, np.argpartition(hashes, keep - 1, axis=1)[:, :keep], axis=1)
-        least = at
+        part = short[start:start + block]
+        hashes = (part ^ SHIFTS[:, None]) * FACTORS[:, None]
+        for _ in range(min(keep, len(part))):
+            at = hashes.argmin(axis=1)
+            least = np.concatenate([least, at[:, None] + start], axis=1)
+            hashes[every, at] = LAST
+        if least.shape[1] > keep:
+            known = (short[least] ^ SHIFTS[:, None]) * FACTORS[:, None]
+            least = np.take_along_axis(least, known.argsort(axis=1, kind="stable")[:, :keep], axis=1)
     least.sort(axis=1)
     out = np.arange(SKETCHES, dtype=np.uint64)
     for i in range(keep):
@@ -86,12 +91,16 @@ def tuples_of(codes: np.ndarray, block: int = 1 << 16) -> np.ndarray:
 
 
 def sketch(text: str | None) -> dict:
-    """Digest, word codes and tuples. Texts without words are alike only if they are equal; null is like empty."""
-    codes = word_codes(text or "")
-    if not len(codes):
+    """Digest, word codes and tuples. Texts without words are alike only if they are equal; null is like empty.
+
+    Stored codes have 16 bits: in an alignment, different words look equal once in 65,536 times, which moves no verdict.
+    """
+    words = WORD.findall((text or "").lower())
+    if not words:
         return {"digest": hashlib.md5((text or "").encode("utf-8", "surrogatepass")).digest(), "words": b"", "tuples": []}
-    words = " ".join(WORD.findall(text.lower())).encode("utf-8", "surrogatepass")
-    return {"digest": hashlib.md5(b"words " + words).digest(), "words": codes.tobytes(), "tuples": tuples_of(codes).tolist()}
+    spaced = " ".join(words).encode("utf-8", "surrogatepass")
+    codes, digest = word_codes(spaced), hashlib.md5(b"words " + spaced).digest()
+    return {"digest": digest, "words": codes.astype(np.uint16).tobytes(), "tuples": tuples_of(codes).tolist()}
 
 
 def edit_distances(left: list[np.ndarray], right: list[np.ndarray], band: int) -> np.ndarray:
@@ -136,18 +145,48 @@ def _trimmed(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return x, y
 
 
+def anchored_distance(x: np.ndarray, y: np.ndarray, band: int) -> int:
+    """An upper bound of the edit distance: runs that both texts have near the diagonal are matched in order.
+
+    From one matched run to the next, words are compared one by one, and what is longer in one text is added or dropped.
+    """
+    if min(len(x), len(y)) < RUN:
+        return max(len(x), len(y))
+    _, p, q = np.intersect1d(labelled_runs(x), labelled_runs(y), assume_unique=True, return_indices=True)
+    order = np.argsort(p)
+    p, q = p[order], q[order]
+    near = np.abs(p - q) <= band
+    p, q = p[near], q[near]
+    if not len(p):
+        return max(len(x), len(y))
+    later = np.minimum.accumulate(q[::-1])[::-1]
+    forward = (q == later) & (q == np.maximum.accumulate(q))  # runs that cross no other one
+    p, q = (np.concatenate([[0], side[forward & (p > 0) & (q > 0)]]) for side in (p, q))
+    long_x, long_y = np.diff(p, append=len(x)), np.diff(q, append=len(y))
+    part = np.repeat(np.arange(len(p)), long_x)
+    step = np.arange(len(x)) - p[part]
+    equal = (step < long_y[part]) & (x == y[np.minimum(q[part] + step, len(y) - 1)])
+    return int(np.maximum(long_x, long_y).sum() - equal.sum())
+
+
+def common_words(x: np.ndarray, y: np.ndarray) -> int:
+    """How many words the texts share in any order, each as often as in both."""
+    size = 1 + int(max(x.max(initial=0), y.max(initial=0)))
+    return int(np.minimum(np.bincount(x, minlength=size), np.bincount(y, minlength=size)).sum())
+
+
 def similar(left: list[np.ndarray], right: list[np.ndarray], least: float) -> np.ndarray:
-    """Whether the edit distance of each pair is at most ``1 - least`` of the longer text."""
-    allowed = np.array([int((1 - least) * max(len(x), len(y)) + 1e-9) for x, y in zip(left, right)])
+    """Whether the edit distance of each pair is at most ``1 - least`` of the longer text.
+
+    Bounds from above and below decide most pairs; only the others are aligned in full.
+    """
+    allowed = np.array([int((1 - least) * max(len(x), len(y)) + 1e-9) for x, y in zip(left, right)], np.int64)
     result = np.zeros(len(left), bool)
     open_pairs = []
     for i, (x, y) in enumerate(zip(left, right)):
-        # Words that one text has and the other lacks bound the distance from below.
-        values = np.concatenate([x, y])
-        _, place = np.unique(values, return_inverse=True)
-        common = np.minimum(np.bincount(place[:len(x)], minlength=place.max(initial=0) + 1),
-                            np.bincount(place[len(x):], minlength=place.max(initial=0) + 1)).sum()
-        if max(len(x), len(y)) - common <= allowed[i]:
+        if anchored_distance(x, y, allowed[i]) <= allowed[i]:
+            result[i] = True
+        elif max(len(x), len(y)) - common_words(x, y) <= allowed[i]:
             open_pairs.append((i, *_trimmed(x, y)))
     band = 16
     while open_pairs:
@@ -174,7 +213,7 @@ def _verified(pairs: DataFrame, least: float) -> DataFrame:
     def aligned(left: pa.Array, right: pa.Array) -> pa.Array:
         found = []
         for i in range(0, len(left), 512):
-            codes = [[np.frombuffer(x.as_py(), np.uint32) for x in side[i:i + 512]] for side in (left, right)]
+            codes = [[np.frombuffer(x.as_py(), np.uint16) for x in side[i:i + 512]] for side in (left, right)]
             found.append(similar(*codes, least))
         return pa.array(np.concatenate(found) if found else [], pa.bool_())
 
@@ -201,7 +240,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     links = rows.join(ends, "key").select(F.explode(F.array("low", "high")).alias("a"), F.col("id").alias("b")).filter("a != b")
     pairs = materialize(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidates")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    words = materialize(sketched.select("id", "words").join(involved, "id", "left_semi").dropDuplicates(["id"]), "candidate-words")
+    # Ids in pairs are as many as the data make them, so they are never broadcast.
+    words = materialize(sketched.select("id", "words").join(involved.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "candidate-words")
     sides = (pairs.join(words.select(F.col("id").alias("a"), F.col("words").alias("words_a")), "a")
              .join(words.select(F.col("id").alias("b"), F.col("words").alias("words_b")), "b"))
     classes = connected_components(_verified(sides, least))
