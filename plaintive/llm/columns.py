@@ -33,3 +33,22 @@ def per_value(spark: SparkSession, function: Callable, returns: str, *columns: C
             return pa.array([function(x.as_py(), y.as_py()) for x, y in zip(left, right)], arrow)
 
     return F.arrow_udf(run, kind).asNondeterministic()(*columns)
+
+
+def per_few(spark: SparkSession, function: Callable[[list], list], returns: str, column: Column, length: int = 1 << 20) -> Column:
+    """Like ``per_value`` for a function of several texts at once: as many rows as have ``length`` characters together."""
+    ship_package(spark)
+    kind = _parse_datatype_string(returns)
+    arrow = to_arrow_type(kind)
+
+    def run(values: pa.Array) -> pa.Array:
+        found, few, size = [], [], 0
+        for x in values:
+            few.append(x.as_py())
+            size += len(few[-1] or "")
+            if size >= length:
+                found += function(few)
+                few, size = [], 0
+        return pa.array(found + function(few), arrow)
+
+    return F.arrow_udf(run, kind).asNondeterministic()(column)

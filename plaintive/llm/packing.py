@@ -15,6 +15,7 @@ import heapq
 import os
 import zlib
 from collections.abc import Callable
+from string import punctuation
 from unicodedata import normalize
 
 import numpy as np
@@ -24,7 +25,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit, Sequence
 
 from ..session import materialize
-from .columns import per_value
+from .columns import per_few
 from .numbering import number_in_groups
 
 PIECES = "struct<tokens:bigint,pieces:array<struct<start:bigint,length:bigint,ids_crc32:bigint>>>"
@@ -33,11 +34,11 @@ REMEMBERED = 800_000
 BETWEEN = "\x02"
 
 
-def word_tokenizer(file: str) -> Callable[[str], bytes]:
-    """A function that gives a text's token ids as little-endian 32-bit integers.
+def word_tokenizer(file: str) -> Callable[[list[str]], list[bytes]]:
+    """A function that gives each text's token ids as little-endian 32-bit integers.
 
     It is exact only for tokenizers that drop white space, never join characters
-    across it, ignore case and separate letters from points and commas. Texts are
+    across it, ignore case and separate letters from punctuation. Texts are
     then split at spaces and line ends, and each word's ids are remembered. New
     words are encoded together, with a control character of one token between
     them; those of letters alone skip the steps that would find nothing to change.
@@ -54,7 +55,6 @@ def word_tokenizer(file: str) -> Callable[[str], bytes]:
     mark = ids_of(BETWEEN)
     if len(mark) != 1:
         raise ValueError("the tokenizer has no single token for the mark between words")
-    after = {end: ids_of(end).tobytes() for end in (".", ",")}
 
     def each(words: list[str], tokenizer: Tokenizer) -> zip:
         ids = ids_of(f" {BETWEEN} ".join(words), tokenizer) if words else mark[:0]
@@ -62,55 +62,60 @@ def word_tokenizer(file: str) -> Callable[[str], bytes]:
         return zip(words, [data[start:end] for start, end in zip([0, *(e + 4 for e in ends)], ends)])
 
     def learn(words: set[str]) -> dict[str, bytes]:
-        """The ids of new words; words that differ in case or in a last point or comma share those of their letters."""
-        made, plain, rest = {}, {}, []
+        """The ids of new words; words that differ in case or in the marks at their end share those of their letters."""
+        made, plain, rest, ends = {}, [], [], {"": b""}
         for word in words:
-            end = word[-1] if word[-1] in after else ""
-            letters = word[:-1] if end else word
-            if not letters.isascii():
-                letters = normalize("NFC", letters)
+            letters = word.rstrip(punctuation)
             small = letters.lower()
-            if small.isalpha() and "\u03a3" not in letters:  # capital sigma has two small forms
-                plain[word] = small, end
+            if not letters.isascii():
+                small = normalize("NFC", letters).lower()
+                if "\u03a3" in letters:  # capital sigma has two small forms
+                    small = ""
+            if small.isalpha():
+                plain.append((word, small, word[len(letters):]))
             elif BETWEEN in word:
                 made[word] = ids_of(word).tobytes()
             else:
                 rest.append(word)
         made.update(each(rest, full))
-        made.update(each(list({small for small, _ in plain.values()}.difference(known)), letters_only))
-        made.update([(word, (made.get(small) or known[small]) + after.get(end, b"")) for word, (small, end) in plain.items()])
+        made.update(each(list({small for _, small, _ in plain}.difference(known)), letters_only))
+        for word, small, end in plain:
+            if end not in ends:
+                ends[end] = ids_of(end).tobytes()
+            made[word] = (made[small] if small in made else known[small]) + ends[end]
         return made
 
-    def encode(text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = set(words).difference(known)
-        if new:
+    def encode(texts: list[str]) -> list[bytes]:
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        if new := set().union(*split).difference(known):
             made = learn(new)
             if len(known) >= REMEMBERED:
-                return b"".join([known[w] if w in known else made[w] for w in words])
+                return [b"".join([known[w] if w in known else made[w] for w in words]) for words in split]
             known.update(made)
-        return b"".join(map(known.__getitem__, words))
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
     return encode
 
 
-_tokenizers: dict[str, Callable[[str], bytes]] = {}
+_tokenizers: dict[str, Callable[[list[str]], list[bytes]]] = {}
 
 
 def pieces_of(text: Column, spark: SparkSession, tokenizer_file: str, length: int, end_id: int) -> Column:
     """Each text's number of tokens, its end mark included, and its pieces of at most ``length`` tokens."""
     end = end_id.to_bytes(4, "little")
 
-    def cut(value: str | None) -> dict:
-        if tokenizer_file not in _tokenizers:
-            _tokenizers[tokenizer_file] = word_tokenizer(tokenizer_file)
-        ids = memoryview(_tokenizers[tokenizer_file](value or "") + end)
-        total = len(ids) // 4
+    def cut(ids: bytes) -> dict:
+        view, total = memoryview(ids + end), len(ids) // 4 + 1
         return {"tokens": total, "pieces": [
-            {"start": at, "length": min(length, total - at), "ids_crc32": zlib.crc32(ids[4 * at:4 * (at + length)])}
+            {"start": at, "length": min(length, total - at), "ids_crc32": zlib.crc32(view[4 * at:4 * (at + length)])}
             for at in range(0, total, length)]}
 
-    return per_value(spark, cut, PIECES, text)
+    def cut_all(texts: list[str | None]) -> list[dict]:
+        if tokenizer_file not in _tokenizers:
+            _tokenizers[tokenizer_file] = word_tokenizer(tokenizer_file)
+        return [cut(ids) for ids in _tokenizers[tokenizer_file]([text or "" for text in texts])]
+
+    return per_few(spark, cut_all, PIECES, text)
 
 
 def pack_histogram(histogram: dict[int, int], length: int) -> list[tuple[int, list[tuple[int, int]]]]:
