@@ -94,7 +94,7 @@ def train(samples: list[tuple[str, np.ndarray, np.ndarray]], rows: int, width: i
         return model
     model.weights += random.normal(0, 0.1, model.weights.shape).astype(np.float32)
     truth = np.array([languages.index(x[0]) for x in samples])
-    apart = np.arange(len(samples)) % 5 == 4
+    apart = random.permutation(len(samples)) % 5 == 4
 
     def dense(chosen: np.ndarray) -> np.ndarray:
         out = np.zeros((len(chosen), rows), np.float32)

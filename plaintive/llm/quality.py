@@ -109,7 +109,8 @@ def train(good: np.ndarray, unlabelled: np.ndarray, epochs: int = 60, rate: floa
     both = np.concatenate([good, unlabelled])
     mean, scale = both.mean(axis=0), both.std(axis=0) + 1e-2
     standard = lambda x: np.clip((x - mean) / scale, -5, 5)
-    good, unlabelled = standard(good), standard(unlabelled)
+    order = np.random.default_rng(seed)
+    good, unlabelled = (standard(x)[order.permutation(len(x))] for x in (good, unlabelled))
 
     def descend(p: np.ndarray, u: np.ndarray, prior: float | None) -> tuple[np.ndarray, float]:
         """With no prior, plainly separate the two groups."""
