@@ -12,7 +12,7 @@ def number_in_groups(rows: DataFrame, groups: list[str], order: list[str], out:
     A hash of ``order`` splits each group into ``parts`` parts. Rows are
     numbered within a part, and a part starts where the parts before it
     end, so a group that holds a third of all rows is still numbered by many
-    tasks. ``rows`` is read twice; pass a stored table. ``order`` should
+    tasks. Groups must be few enough that ``parts`` counts for each fit in a broadcast. ``rows`` is read twice; pass a stored table. ``order`` should
     identify a row; rows equal in it get numbers in any order.
     """
     rows = rows.drop(out)
@@ -24,6 +24,6 @@ def number_in_groups(rows: DataFrame, groups: list[str], order: list[str], out:
               .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_first"))
     within = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     same = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
-    return (keyed.withColumn("_at", within).join(starts, same)
+    return (keyed.withColumn("_at", within).join(F.broadcast(starts), same)
             .withColumn(out, (F.col("_first") + F.col("_at") - 1).cast("bigint"))
             .select(*rows.columns, out))
