@@ -4,91 +4,76 @@ Rules live in a table ``(rule_id, rule_set, priority, label, keyword)``.
 Lower priority wins; a keyword matches when it occurs anywhere in the text
 (no regex, no word boundaries), so rule order beats position in the text.
 
-A rule set whose size is proven small (it is fetched with a bound of
-``max_inline`` rows) becomes one ``CASE`` expression of ``instr`` tests,
-evaluated inside whole-stage code generation with no join or shuffle. A
-larger lexicon is matched by an equi-join of every substring of the distinct
-texts against the keywords, which scales with the data and never broadcasts
-an unbounded side.
+The table is a reference table of fixed size. A rule set enters a query as one
+constant array, whatever its length, so the same expression serves stored
+tables and streams, without a join or a shuffle.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_INLINE_KEYWORDS = 20_000
-
 
 @dataclass(frozen=True)
 class RuleSet:
-    """One rule set, inline when small enough, otherwise only as a table."""
+    """One rule set; ``entries`` holds (priority, label, keyword) in order of priority."""
 
     name: str
-    table: DataFrame
-    entries: tuple[tuple[int, str, str], ...] | None  # (priority, label, keyword)
-
-    @property
-    def inline(self) -> bool:
-        return self.entries is not None
+    entries: tuple[tuple[int, str, str], ...]
 
     def keywords(self) -> list[str]:
         return [k for _, _, k in self.entries]
 
 
-def load_rule_set(rules: DataFrame, rule_set: str, max_inline: int = MAX_INLINE_KEYWORDS) -> RuleSet:
-    """Select one rule set; keep its rows in memory only if there are at most ``max_inline``."""
-    table = (rules.filter(F.col("rule_set") == F.lit(rule_set))
-             .select("priority", "label", "keyword")
-             .filter(F.col("keyword").isNotNull()))
-    rows = table.limit(max_inline + 1).collect()
-    if len(rows) > max_inline:
-        return RuleSet(rule_set, table, None)
-    entries = tuple(sorted((int(r.priority), r.label, r.keyword) for r in rows))
-    return RuleSet(rule_set, table, entries)
+def load_rule_set(rules: DataFrame, rule_set: str) -> RuleSet:
+    """Read one rule set of the rule table; rules without a keyword are left out."""
+    rows = (rules.filter((F.col("rule_set") == rule_set) & F.col("keyword").isNotNull())
+            .select("priority", "label", "keyword").collect())
+    return RuleSet(rule_set, tuple(sorted((int(r.priority), r.label, r.keyword) for r in rows)))
+
 
+def _constant(rows: list, ddl: str) -> Column:
+    """An array as one constant, which Spark evaluates once for the whole query."""
+    return F.from_json(F.lit(json.dumps(rows)), ddl)
 
-def _contains(text: Column, keyword: str) -> Column:
-    return F.instr(text, F.lit(keyword)) > 0
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _quote(keyword: str) -> str:
     return "\\Q" + keyword.replace("\\E", "\\E\\\\E\\Q") + "\\E"
 
 
-def _contains_token(text: Column, keyword: str) -> Column:
-    """The keyword occurs with no letter or digit right before or after it."""
-    return text.rlike("(?<![\\p{L}\\p{N}])" + _quote(keyword) + "(?![\\p{L}\\p{N}])")
-
+def matching_rules(text: Column, rs: RuleSet, whole_tokens: bool = False) -> Column:
+    """The rules ``(priority, label, keyword)`` with a keyword in ``text``, in order of priority.
 
-def any_keyword(text: Column, keywords: list[str]) -> Column:
-    """True when any keyword is a substring of the text (false for none; NULL text gives NULL)."""
-    if not keywords:
-        return F.when(text.isNotNull(), F.lit(False))
-    return reduce(lambda a, b: a | b, [_contains(text, k) for k in keywords])
+    With ``whole_tokens`` a keyword must stand alone: no letter or digit right before or after it.
+    """
+    rows = [{"priority": p, "label": label, "keyword": k} for p, label, k in rs.entries]
+    if whole_tokens:
+        for row in rows:
+            row["pattern"] = "(?<![\\p{L}\\p{N}])" + _quote(row["keyword"]) + "(?![\\p{L}\\p{N}])"
+        rules = _constant(rows, "array<struct<priority:int,label:string,keyword:string,pattern:string>>")
+        return _once(text, lambda t: F.filter(rules, lambda r: F.rlike(t, r["pattern"])))
+    rules = _constant(rows, "array<struct<priority:int,label:string,keyword:string>>")
+    return _once(text, lambda t: F.filter(rules, lambda r: F.call_function("instr", t, r["keyword"]) > 0))
 
 
 def keyword_bits(text: Column, groups: list[tuple[list[str], int]]) -> Column:
-    """Bitwise OR of ``bit`` over every ``(keywords, bit)`` group with a keyword in ``text``.
-
-    The text expression is evaluated once, as the initial state of one fold
-    over the keywords. A filter on the result that Catalyst pushes below a
-    projection therefore still computes the text once per row, instead of
-    once per keyword test (filters get no common-subexpression elimination).
-    """
-    entries = [F.struct(F.lit(k).alias("k"), F.lit(bit).alias("b")) for kws, bit in groups for k in kws]
-    if not entries:
-        return F.lit(0)
-    init = F.struct(text.alias("t"), F.lit(0).alias("m"))
+    """Bitwise OR of ``bit`` over every ``(keywords, bit)`` group with a keyword in ``text``; 0 for a NULL text."""
+    entries = _constant([{"k": k, "b": bit} for kws, bit in groups for k in kws], "array<struct<k:string,b:int>>")
 
-    def merge(acc, e):
-        hit = F.when(F.instr(acc["t"], e["k"]) > 0, e["b"]).otherwise(F.lit(0))
-        return F.struct(acc["t"].alias("t"), acc["m"].bitwiseOR(hit).alias("m"))
+    def with_bit(t: Column, bits: Column, e: Column) -> Column:
+        return bits.bitwiseOR(F.when(F.call_function("instr", t, e["k"]) > 0, e["b"]).otherwise(F.lit(0)))
 
-    return F.aggregate(F.array(*entries), init, merge, lambda acc: acc["m"])
+    return _once(text, lambda t: F.aggregate(entries, F.lit(0), lambda bits, e: with_bit(t, bits, e)))
 
 
 def first_label(text: Column, rs: RuleSet, whole_tokens: bool = False) -> Column:
@@ -97,63 +82,14 @@ def first_label(text: Column, rs: RuleSet, whole_tokens: bool = False) -> Column
     With ``whole_tokens`` a keyword must stand alone (not inside a longer
     word), so short keywords stop capturing unrelated brands.
     """
-    by_priority: dict[int, tuple[str, list[str]]] = {}
-    for priority, label, keyword in rs.entries:
-        by_priority.setdefault(priority, (label, []))[1].append(keyword)
-    expr = None
-    for priority in sorted(by_priority):
-        label, kws = by_priority[priority]
-        cond = (reduce(lambda a, b: a | b, [_contains_token(text, k) for k in kws]) if whole_tokens
-                else any_keyword(text, kws))
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr if expr is not None else F.lit(None).cast("string")
+    return F.get(matching_rules(text, rs, whole_tokens), F.lit(0))["label"]
 
 
 def substring_matches(keys: DataFrame, key_col: str, rs: RuleSet) -> DataFrame:
-    """All ``(key, priority, label, keyword)`` with keyword a substring of key, by equi-join.
-
-    ``keys`` should hold distinct keys. For every start position of each key,
-    the substrings whose lengths occur among the keywords are generated and
-    joined on equality with the keywords; the empty keyword matches every
-    key. The set of keyword lengths is fetched with a bound; past it, every
-    length up to the longest keyword is generated.
-    """
-    kw = rs.table.withColumn("_klen", F.length("keyword"))
-    lengths = [r[0] for r in kw.select("_klen").distinct().limit(1001).collect()]
-    if len(lengths) > 1000:
-        max_len = kw.agg(F.max("_klen")).first()[0] or 0
-        lengths = list(range(max_len + 1))
-    k = F.col(key_col)
-    starts = keys.filter(k.isNotNull()).select(
-        k.alias("_key"), F.explode(F.sequence(F.lit(1), F.greatest(F.length(k), F.lit(1)))).alias("_pos"))
-    remaining = F.length("_key") - F.col("_pos") + 1
-    usable = F.filter(F.array(*[F.lit(n) for n in sorted(lengths)] or [F.lit(-1)]),
-                      lambda n: ((n > 0) & (n <= remaining)) | ((n == 0) & (F.col("_pos") == 1)))
-    subs = starts.select("_key", "_pos", F.explode(usable).alias("_len")).select(
-        "_key", F.substring("_key", F.col("_pos"), F.col("_len")).alias("_sub")).distinct()
-    matched = subs.join(kw, subs["_sub"] == kw["keyword"], "inner")
-    return matched.select(F.col("_key").alias(key_col), "priority", "label", "keyword")
+    """All ``(key, priority, label, keyword)`` with the keyword a substring of the key; repeated rules once."""
+    return keys.select(key_col, F.inline(F.array_distinct(matching_rules(F.col(key_col), rs))))
 
 
 def classify(df: DataFrame, text_col: str, rs: RuleSet, out_col: str, whole_tokens: bool = False) -> DataFrame:
     """Add ``out_col``: label of the first matching rule for ``text_col``, NULL if none."""
-    if rs.inline:
-        return df.withColumn(out_col, first_label(F.col(text_col), rs, whole_tokens))
-    if whole_tokens:
-        raise ValueError("whole-token matching needs a rule set small enough to inline")
-    keys = df.select(text_col).distinct()
-    best = (substring_matches(keys, text_col, rs)
-            .groupBy(text_col).agg(F.min(F.struct("priority", "label")).alias("_best"))
-            .select(F.col(text_col).alias("_mkey"), F.col("_best.label").alias(out_col)))
-    return df.join(best, df[text_col] == best["_mkey"], "left").drop("_mkey")
-
-
-def flag_any(df: DataFrame, text_col: str, rs: RuleSet, out_col: str) -> DataFrame:
-    """Add boolean ``out_col``: some keyword of the rule set occurs in ``text_col``."""
-    if rs.inline:
-        return df.withColumn(out_col, any_keyword(F.col(text_col), rs.keywords()))
-    keys = df.select(text_col).distinct()
-    hit = (substring_matches(keys, text_col, rs).select(F.col(text_col).alias("_mkey")).distinct()
-           .withColumn("_hit", F.lit(True)))
-    out = df.join(hit, df[text_col] == hit["_mkey"], "left")
-    return out.withColumn(out_col, F.when(F.col(text_col).isNotNull(), F.coalesce("_hit", F.lit(False)))).drop("_mkey", "_hit")
+    return df.withColumn(out_col, first_label(F.col(text_col), rs, whole_tokens))

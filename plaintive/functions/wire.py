@@ -18,25 +18,36 @@ def _col(c: Column | str) -> Column:
 _JSON_STRING = '"(?:[^"\\\\\\x00-\\x1f]++|\\\\.)*+"'
 
 
+# A number outside strings, after everything since the last one.
+_NUMBER = '\\G((?:[^"0-9-]++|"(?:[^"\\\\]++|\\\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def message_text(value: Column | str) -> Column:
+    """The text of a message; NULL if its bytes aren't valid UTF-8."""
+    text = _col(value).cast("string")
+    return F.when(F.is_valid_utf8(text), text)
+
+
 def is_json_object(text: Column | str) -> Column:
     """True when the text is exactly one valid JSON object (strict JSON, nothing trailing).
 
     Spark's JSON readers stop after the first value and accept single
     quotes, so ``{...} garbage`` or ``{'a': 1}`` would pass them. Three
-    checks make the test strict: wrapping the text as ``[text,0]`` must give
-    an array of exactly two elements (rejects trailing content, truncation,
-    ``NaN`` and bare words); once every well-formed double-quoted string is
+    checks make the test strict: ``[text]`` must be an array of one element
+    and ``[text,0]`` one of two (rejects trailing content, truncation,
+    ``NaN`` and bare words: where a reader stops early, both have equal length); once every well-formed double-quoted string is
     removed, no quote character may remain (rejects single-quoted strings and
     raw control characters inside strings); and the text must start with a
     brace. Duplicate keys are accepted, the last value winning. NULL text
     gives false.
     """
     text = _col(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
+    alone, followed = F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit("["), text, F.lit(",0]"))
     starts_as_object = text.rlike("^[ \\t\\n\\r]*\\{")
     skeleton = F.regexp_replace(text, _JSON_STRING, "")
     no_stray_quotes = ~skeleton.rlike("[\"']")
-    return F.coalesce(starts_as_object & no_stray_quotes & (F.json_array_length(wrapped) == 2), F.lit(False))
+    return F.coalesce(starts_as_object & no_stray_quotes & (F.json_array_length(alone) == 1)
+                      & (F.json_array_length(followed) == 2), F.lit(False))
 
 
 def decode_value(value: Column | str) -> Column:
@@ -47,10 +58,17 @@ def decode_value(value: Column | str) -> Column:
     compact JSON text, escapes are decoded and strings are otherwise kept
     exactly). NULL, empty, malformed or non-object values give four NULLs.
     """
-    text = _col(value).cast("string")
-    parsed = F.from_json(text, WIRE_SCHEMA, {"mode": "PERMISSIVE"})
+    text = message_text(value)
     ok = is_json_object(text)
-    return F.struct(*[F.when(ok, parsed[k]).alias(c) for k, c in zip(WIRE_KEYS, RECORD_COLUMNS)])
+    parsed = F.from_json(text, WIRE_SCHEMA, {"mode": "PERMISSIVE"})
+    # A reader rewrites numbers (1.10 becomes 1.1); put between quotes, they keep their digits.
+    quoted = F.when(text.rlike(":[ \\t\\n\\r]*-?[0-9]"), F.from_json(F.regexp_replace(text, _NUMBER, '$1"$2"'), WIRE_SCHEMA, {"mode": "PERMISSIVE"}))
+
+    def field(key: str) -> Column:
+        nested = parsed[key].rlike("^[\\[{]")
+        return F.when(ok, F.when(nested | quoted.isNull(), parsed[key]).otherwise(quoted[key]))
+
+    return F.struct(*[field(k).alias(c) for k, c in zip(WIRE_KEYS, RECORD_COLUMNS)])
 
 
 def encode_record(title: Column | str = "title", body: Column | str = "body",

@@ -4,12 +4,8 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
-
-from ..session import ship_package
 
 
 def distinct_estimate(col: str, lg_nominal_entries: int = 14):
@@ -26,54 +22,18 @@ def distinct_estimate(col: str, lg_nominal_entries: int = 14):
     return F.theta_sketch_estimate(F.theta_sketch_agg(value, lg_nominal_entries))
 
 
-_SUMMARY = StructType([StructField("item", StringType()), StructField("n", LongType()),
-                       StructField("is_total", BooleanType())])
-
-
-def _misra_gries(k: int):
-    def summarize(batches):
-        counters: dict[str, int] = {}
-        total = 0
-        for pdf in batches:
-            items = pdf["item"]
-            total += len(items)
-            for item, n in items.dropna().value_counts().items():
-                counters[item] = counters.get(item, 0) + int(n)
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {i: c - cut for i, c in counters.items() if c > cut}
-        rows = [(i, c, False) for i, c in counters.items()] + [(None, total, True)]
-        yield pd.DataFrame(rows, columns=["item", "n", "is_total"])
-    return summarize
-
-
 def heavy_hitters(df: DataFrame, col: str, support: float = 0.01, max_error: float = 0.0005) -> DataFrame:
     """Values with at least ``support`` of all rows, with estimated counts, in one pass.
 
-    Each partition keeps a Misra-Gries summary of ``k = ceil(1/max_error)``
-    counters (memory bounded by ``k`` plus one Arrow batch), which
-    under-counts any value by at most ``n_p / (k + 1)``. Summing the
-    summaries of all partitions therefore under-counts by at most
-    ``N * max_error``. Every value whose true share is at least ``support``
-    is reported; nothing below ``support - max_error`` can be. NULL values
-    count towards N but are never reported.
+    Spark's frequent-items sketch keeps a few times ``1 / max_error`` counters whatever the
+    number of values. NULL values count towards all rows but are never reported.
     """
-    k = math.ceil(1 / max_error)
-    ship_package(df.sparkSession)
-    summaries = df.select(F.col(col).cast("string").alias("item")).mapInPandas(_misra_gries(k), _SUMMARY)
-    merged = summaries.groupBy("item", "is_total").agg(F.sum("n").alias("n"))
-    # At most 1/(support - max_error) values can pass, so a distributed top-k
-    # bounds what reaches the final threshold step.
-    k_pass = math.ceil(1 / (support - max_error)) + 1
-    top = merged.filter(~F.col("is_total")).orderBy(F.desc("n"), F.asc("item")).limit(k_pass)
-    total = merged.filter(F.col("is_total")).agg(F.sum("n").alias("n")).select(
-        F.lit(None).cast("string").alias("item"), F.lit(True).alias("is_total"), "n")
-    # A window over at most k_pass + 1 rows attaches N to every candidate.
-    both = top.unionByName(total).withColumn(
-        "_N", F.sum(F.when(F.col("is_total"), F.col("n"))).over(Window.partitionBy()))
-    threshold = (support - max_error) * F.col("_N")
-    return both.filter(~F.col("is_total") & (F.col("n") >= threshold)).select(
-        F.col("item").alias(col), F.col("n").cast("long").alias("est_count"))
+    most = math.ceil(1 / (support - max_error)) + 1
+    value = F.col(col)
+    top = F.call_function("approx_top_k", value, F.lit(most), F.lit(math.ceil(4 / max_error)))
+    found = df.agg(top.alias("_top"), F.count(F.lit(1)).alias("_rows")).select("_rows", F.explode("_top").alias("_t"))
+    return (found.filter(F.col("_t.item").isNotNull() & (F.col("_t.count") >= (support - max_error) * F.col("_rows")))
+            .select(F.col("_t.item").alias(col), F.col("_t.count").cast("long").alias("est_count")))
 
 
 def quantiles(values: str, qs: tuple[float, ...], accuracy: int = 10_000):
@@ -84,7 +44,9 @@ def quantiles(values: str, qs: tuple[float, ...], accuracy: int = 10_000):
 def stratified_sample(df: DataFrame, col: str, strata: tuple[str, ...], fraction: float, seed: int) -> DataFrame:
     """Bernoulli sample with the same probability for every row of the listed strata.
 
-    Rows outside the strata are never taken. The same input files and seed
-    give the same sample on every run and under task retries.
+    ``df`` must be read from files: a row is taken by the hash of its file's name, its place in
+    the file and the seed, so the sample doesn't depend on how Spark splits the files.
     """
-    return df.filter(F.col(col).isin(*strata)).sampleBy(col, {s: fraction for s in strata}, seed)
+    name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
+    chance = F.pmod(F.xxhash64(name, F.col("_metadata.row_index"), F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    return df.filter(F.col(col).isin(*strata) & (chance < fraction))

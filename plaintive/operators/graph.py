@@ -52,19 +52,15 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return leaves.join(centers, "b", "left_semi").limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node with an edge; the component is its smallest node.
 
     ``edges`` has columns ``a`` and ``b`` (any orderable type), read as
     undirected.
     """
     current = materialize(_canonical(edges), "components")
-    for _ in range(max_rounds):
-        if _is_star_forest(current):
-            break
+    while not _is_star_forest(current):
         current = materialize(_small_star(_large_star(current)), "components")
-    else:
-        raise RuntimeError("connected components did not converge")
     leaves = current.select(F.col("b").alias("node"), F.col("a").alias("component"))
     centers = current.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
     return leaves.unionByName(centers)

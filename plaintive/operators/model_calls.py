@@ -36,10 +36,16 @@ DIMENSION_CALL_SCHEMA = StructType([
     StructField("http_status", IntegerType()), StructField("reply", StringType()), StructField("error", StringType()),
     StructField("called_at", TimestampType())])
 
-# Our instruction to the dimension model: the five SERVQUAL dimensions, one word back.
+# The complaint comes first, then what each answer means, so that a model can weigh the
+# whole text against five descriptions.
 DIMENSION_PROMPT = (
-    "Read the customer complaint and answer with exactly one word, the SERVQUAL dimension it concerns: "
-    "Reliability, Responsiveness, Assurance, Empathy or Tangibles.\n\nComplaint: {text}\nDimension:"
+    "<complaint>\n{text}\n</complaint>\n"
+    "Which side of the service failed this customer most? Choose by these descriptions and reply with the name alone.\n"
+    "- Tangibles: premises, equipment, packaging, goods or printed material were poor.\n"
+    "- Reliability: what was promised was not done, or was done wrongly.\n"
+    "- Responsiveness: help came late or not at all.\n"
+    "- Assurance: staff lacked knowledge, courtesy or trustworthiness.\n"
+    "- Empathy: nobody cared about this customer's own situation."
 )
 
 
@@ -66,20 +72,21 @@ def ask_severity_batches(batches: DataFrame, model: Model, concurrency: int | No
 
 
 def ask_dimension_per_row(requests: DataFrame, model: Model, concurrency: int | None = None,
-                          max_chars: int = 500, attempts: int = 3, pause_seconds: float = 3.0,
+                          max_chars: int | None = None, attempts: int = 3, pause_seconds: float = 3.0,
                           prompt: str = DIMENSION_PROMPT) -> DataFrame:
     """One request per row of ``(link, clean_text)``, recorded as one row per call.
 
-    Texts are cut to ``max_chars`` characters. A blank text makes no call and
+    Whole texts are sent unless ``max_chars`` sets a limit. A blank text makes no call and
     records one call row with no status, reply or error. A call that raises
     is retried up to ``attempts`` times, ``pause_seconds`` apart; an HTTP
     error status is recorded as it is, without retry. Request ids come from
     a hash of link and text, so a re-run gives the same ids.
     """
     ship_package(requests.sparkSession)
-    rows = requests.select("link", F.substring(F.coalesce("clean_text", F.lit("")), 1, max_chars).alias("text_sent"),
+    text = F.coalesce("clean_text", F.lit(""))
+    rows = requests.select("link", (F.substring(text, 1, max_chars) if max_chars else text).alias("text_sent"),
                            strip_white(F.coalesce("clean_text", F.lit(""))).alias("_stripped"))
-    rows = rows.withColumn("request_id", F.abs(F.xxhash64("link", "text_sent")) % F.lit(1 << 52))
+    rows = rows.withColumn("request_id", F.pmod(F.xxhash64("link", "text_sent"), F.lit(1 << 60)))
 
     def call(frames):
         for pdf in frames:

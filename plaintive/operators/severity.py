@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.keywords import RuleSet, flag_any, keyword_bits
+from ..functions.keywords import RuleSet, keyword_bits
 from ..functions.text import fold_case
 from ..functions.wire import is_json_object
 from ..schemas import RULE_UNDECIDED, SEVERITY_FALLBACK, SEVERITY_LABELS
@@ -36,20 +36,10 @@ def rule_decision(df: DataFrame, text_col: str, high: RuleSet, low: RuleSet,
     Matching is plain substring search, so a keyword inside a longer word
     counts. ``turkish_case`` folds İ and I the Turkish way first.
     """
-    if high.inline and low.inline:
-        mask = keyword_bits(fold_case(text_col, turkish_case), [(high.keywords(), 1), (low.keywords(), 2)])
-        # mask 0: no keyword, 1: high only, 2: low only, 3: both.
-        by_mask = F.array(F.lit(RULE_UNDECIDED), F.lit(SEVERITY_LABELS[0]), F.lit(SEVERITY_LABELS[2]),
-                          F.lit(RULE_UNDECIDED))
-        return df.withColumn(out_col, F.element_at(by_mask, mask + 1))
-    out = df.withColumn("_t", fold_case(text_col, turkish_case))
-    out = flag_any(out, "_t", high, "_high")
-    out = flag_any(out, "_t", low, "_low")
-    h, lo = F.col("_high"), F.col("_low")
-    decision = (F.when(h & ~lo, F.lit(SEVERITY_LABELS[0]))
-                .when(lo & ~h, F.lit(SEVERITY_LABELS[2]))
-                .otherwise(F.lit(RULE_UNDECIDED)))
-    return out.withColumn(out_col, decision).drop("_t", "_high", "_low")
+    mask = keyword_bits(fold_case(text_col, turkish_case), [(high.keywords(), 1), (low.keywords(), 2)])
+    # mask 0: no keyword, 1: high only, 2: low only, 3: both.
+    by_mask = F.array(F.lit(RULE_UNDECIDED), F.lit(SEVERITY_LABELS[0]), F.lit(SEVERITY_LABELS[2]), F.lit(RULE_UNDECIDED))
+    return df.withColumn(out_col, F.element_at(by_mask, mask + 1))
 
 
 def batch_prompts(undecided: DataFrame, size: int = 50, n_buckets: int | None = None,

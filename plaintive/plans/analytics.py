@@ -30,7 +30,7 @@ def approx_distinct_brands_per_sector(spark: SparkSession, base: str) -> DataFra
 
 
 def approx_top_brands(spark: SparkSession, base: str) -> DataFrame:
-    """Brands with at least 1% of labelled complaints, from mergeable Misra-Gries summaries."""
+    """Brands with at least 1% of labelled complaints, from one frequent-items sketch."""
     return E.heavy_hitters(_labeled(spark, base), "brand", support=0.01, max_error=0.0005)
 
 
@@ -96,8 +96,9 @@ def train_dimension_classifier(spark: SparkSession, base: str) -> DataFrame:
 
 def shadowed_sector_keywords(spark: SparkSession, base: str) -> DataFrame:
     """Sector keywords that can never select their own sector: an earlier rule's keyword is inside them."""
-    rs = load_rule_set(read_table(spark, base, "keyword_rules"), "sector")
-    own = rs.table.select(F.col("keyword").alias("k"), F.col("priority").alias("p"), "label")
+    rules = read_table(spark, base, "keyword_rules")
+    rs = load_rule_set(rules, "sector")
+    own = rules.filter((F.col("rule_set") == "sector") & F.col("keyword").isNotNull()).select(F.col("keyword").alias("k"), F.col("priority").alias("p"), "label")
     matches = substring_matches(own.select("k").distinct(), "k", rs)
     earlier = own.join(matches.select("k", F.col("priority").alias("q"), F.col("label").alias("lq"),
                                       F.col("keyword").alias("k2")), "k").filter(F.col("q") < F.col("p"))

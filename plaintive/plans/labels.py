@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.keywords import RuleSet, load_rule_set, substring_matches
+from ..functions.keywords import RuleSet, load_rule_set, matching_rules
 from ..functions.text import fold_case
 from ..operators import complaints as C
 from ..operators import dimension as D
@@ -54,42 +54,14 @@ def resolve_dimension_requests(spark: SparkSession, base: str) -> DataFrame:
     return D.resolve_requests(read_table(spark, base, "dimension_replies"), _rules(spark, base, "dimension"))
 
 
-def _keyword_hits_inline(texts: DataFrame, sets: list[RuleSet]) -> DataFrame:
-    keywords = sorted({k for rs in sets for k in rs.keywords()})
-    hits = {k: F.instr(F.col("_t"), F.lit(k)) > 0 for k in keywords}
-    n_hit = sum((h.cast("int") for h in hits.values()), F.lit(0))
-    scored = texts.select(*[h.alias(f"_h{i}") for i, h in enumerate(hits.values())], n_hit.alias("_nh"))
-    aggs = []
-    for i, _ in enumerate(keywords):
-        h = F.col(f"_h{i}")
-        aggs += [F.sum(h.cast("long")).alias(f"_n{i}"), F.sum((h & (F.col("_nh") == 1)).cast("long")).alias(f"_x{i}")]
-    if not keywords:
-        return texts.sparkSession.createDataFrame([], "keyword string, n_complaints bigint, n_exclusive bigint")
-    totals = scored.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(k).alias("keyword"), F.col(f"_n{i}").alias("n_complaints"),
-                              F.col(f"_x{i}").alias("n_exclusive")) for i, k in enumerate(keywords)])
-    return totals.select(F.inline(rows))
-
-
-def _keyword_hits_join(texts: DataFrame, sets: list[RuleSet]) -> DataFrame:
-    per_text = texts.groupBy("_t").agg(F.count(F.lit(1)).alias("_w"))
-    matches = None
-    for rs in sets:
-        m = substring_matches(per_text.select("_t"), "_t", rs).select("_t", "keyword")
-        matches = m if matches is None else matches.unionByName(m)
-    matches = matches.distinct()
-    n_matched = matches.groupBy("_t").agg(F.count(F.lit(1)).alias("_nk"))
-    scored = matches.join(n_matched, "_t").join(per_text, "_t")
-    return scored.groupBy("keyword").agg(
-        F.sum("_w").alias("n_complaints"), F.sum(F.when(F.col("_nk") == 1, F.col("_w")).otherwise(0)).alias("n_exclusive"))
-
-
 def severity_keyword_hits(spark: SparkSession, base: str) -> DataFrame:
     """Labelled complaints each severity keyword matches, and how many it alone decides."""
     rules = read_table(spark, base, "keyword_rules")
-    sets = [load_rule_set(rules, "severity_high"), load_rule_set(rules, "severity_low")]
+    entries = [e for name in ("severity_high", "severity_low") for e in load_rule_set(rules, name).entries]
     texts = read_table(spark, base, "labeled_complaints").select(fold_case("clean_text").alias("_t"))
-    counts = _keyword_hits_inline(texts, sets) if all(rs.inline for rs in sets) else _keyword_hits_join(texts, sets)
+    found = F.array_distinct(F.transform(matching_rules(F.col("_t"), RuleSet("severity", tuple(entries))), lambda r: r["keyword"]))
+    hits = texts.select(found.alias("_k")).select(F.explode("_k").alias("keyword"), (F.size("_k") == 1).alias("_alone"))
+    counts = hits.groupBy("keyword").agg(F.count(F.lit(1)).alias("n_complaints"), F.count_if("_alone").alias("n_exclusive"))
     wanted = rules.filter(F.col("rule_set").isin("severity_high", "severity_low")).select("rule_set", "keyword")
     out = wanted.join(counts, "keyword", "left")
     return out.select("rule_set", "keyword", F.coalesce("n_complaints", F.lit(0)).cast("long").alias("n_complaints"),

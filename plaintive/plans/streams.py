@@ -14,17 +14,15 @@ from pyspark.sql import functions as F
 from ..functions.keywords import load_rule_set
 from ..session import run_folder, use_rocksdb_state
 from ..sources.tables import read_table
-from ..sources.topic import read_topic_folder
+from ..sources.topic import read_topic_table
 from ..streaming import ingest as S
 from . import labels as _labels
 from . import topic as _topic
 from ._sql import brand_of, clean_of, sector_of
 
-MESSAGES_FILE = "complaint_messages.parquet"
-
 
 def _stream(spark: SparkSession, base: str) -> DataFrame:
-    return read_topic_folder(spark, base, MESSAGES_FILE)
+    return read_topic_table(spark, base, "complaint_messages")
 
 
 def _run(query) -> None:

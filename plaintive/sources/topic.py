@@ -30,3 +30,12 @@ def read_topic_folder(spark: SparkSession, folder: str, file_glob: str = "*.parq
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def read_topic_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a stored topic table, whether it is one Parquet file or a folder of part files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}.parquet")
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.getFileStatus(path).isDirectory():
+        return read_topic_folder(spark, path.toString(), max_files_per_trigger=max_files_per_trigger)
+    return read_topic_folder(spark, base, f"{name}.parquet", max_files_per_trigger)

@@ -28,12 +28,16 @@ from ..functions.keywords import RuleSet, first_label
 from ..functions.links import brand_from_link
 from ..functions.text import clean_text, normalize_brand
 from ..functions.times import parse_collected_utc
-from ..functions.wire import decode_value, is_json_object
+from ..functions.wire import decode_value, is_json_object, message_text
 from ..operators.severity import rule_decision
 from ..schemas import FALLBACK_SECTOR, RECORD_COLUMNS, SENTINEL_BODIES
 
 log = logging.getLogger(__name__)
 
+#: Jobs stop once they have worked off what is there; pass another trigger, such as
+#: ``{"processingTime": "60 seconds"}``, to keep them running.
+BACKLOG = {"availableNow": True}
+
 POSITION = ("topic_partition", "msg_offset")
 
 
@@ -61,7 +65,7 @@ def decoded(stream: DataFrame) -> DataFrame:
 
 def _writer(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     w = writer.option("checkpointLocation", checkpoint)
-    return w.trigger(**(trigger or {"availableNow": True})).start()
+    return w.trigger(**(trigger or BACKLOG)).start()
 
 
 def replace_batch_folder(path: str):
@@ -117,33 +121,36 @@ def batch_counts(spark: SparkSession, path: str) -> DataFrame:
     return read_sink(spark, path, RAW_DDL + ", batch_id int").groupBy("batch_id").agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
 
 
-def dedup_links(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+def dedup_links(stream: DataFrame, path: str, checkpoint: str,
+        trigger: dict | None = None) -> StreamingQuery:
     """Emit each non-NULL link once, across micro-batches and restarts (state in the checkpoint)."""
     rows = decoded(stream).filter(F.col("link").isNotNull()).select("link", "title", "body", "collected_at")
     out = rows.dropDuplicates(["link"])
     return out.writeStream.format("parquet").outputMode("append").option("path", path) \
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        .option("checkpointLocation", checkpoint).trigger(**(trigger or BACKLOG)).start()
 
 
-def new_links_vs_ledger(stream: DataFrame, ledger: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+def new_links_vs_ledger(stream: DataFrame, ledger: DataFrame, path: str, checkpoint: str,
+        trigger: dict | None = None) -> StreamingQuery:
     """Emit each link once if it is not in the static seen-link ledger."""
     rows = decoded(stream).filter(F.col("link").isNotNull()).select("link", "title", "body")
     unseen = rows.join(ledger.select("link").distinct(), "link", "left_anti")
     return unseen.dropDuplicates(["link"]).writeStream.format("parquet").outputMode("append") \
-        .option("path", path).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        .option("path", path).option("checkpointLocation", checkpoint).trigger(**(trigger or BACKLOG)).start()
 
 
-def severity_triage(stream: DataFrame, high: RuleSet, low: RuleSet, path: str, checkpoint: str) -> StreamingQuery:
+def severity_triage(stream: DataFrame, high: RuleSet, low: RuleSet, path: str, checkpoint: str,
+        trigger: dict | None = None) -> StreamingQuery:
     """Clean and rule-label arriving complaints; undecided ones carry ``llm`` for the model."""
     rows = decoded(stream).withColumn("clean_text", clean_text("body")).filter(F.col("clean_text").isNotNull())
     labeled = rule_decision(rows.select(*POSITION, "link", "clean_text"), "clean_text", high, low)
     return labeled.writeStream.format("parquet").outputMode("append").option("path", path) \
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        .option("checkpointLocation", checkpoint).trigger(**(trigger or BACKLOG)).start()
 
 
-def _update_to_folders(agg: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+def _update_to_folders(agg: DataFrame, path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).foreachBatch(replace_batch_folder(path)).start())
+            .trigger(**(trigger or BACKLOG)).foreachBatch(replace_batch_folder(path)).start())
 
 
 def latest_totals(spark: SparkSession, path: str, keys: list[str], values: list[str], ddl: str) -> DataFrame:
@@ -156,28 +163,28 @@ def latest_totals(spark: SparkSession, path: str, keys: list[str], values: list[
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def brand_hourly_counts(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+def brand_hourly_counts(stream: DataFrame, path: str, checkpoint: str,
+        trigger: dict | None = None) -> StreamingQuery:
     """Messages per (hour of broker time, brand), updated every micro-batch."""
     rows = decoded(stream).withColumn("brand", brand_from_link("link")).filter(F.col("brand").isNotNull())
     agg = rows.groupBy(F.window("broker_ts", "1 hour").start.alias("window_start"), "brand") \
         .agg(F.count(F.lit(1)).alias("n_messages"))
-    return _update_to_folders(agg, path, checkpoint)
+    return _update_to_folders(agg, path, checkpoint, trigger)
 
 
-def sector_link_counts(stream: DataFrame, sector_rules: RuleSet, path: str, checkpoint: str) -> StreamingQuery:
+def sector_link_counts(stream: DataFrame, sector_rules: RuleSet, path: str, checkpoint: str,
+        trigger: dict | None = None) -> StreamingQuery:
     """Messages per (sector, link), updated every micro-batch; rolled up by :func:`sector_running_totals`.
 
     The sector comes from the static sector rules, applied to each message's
-    normalised brand as one inline expression.
+    normalised brand.
     """
-    if not sector_rules.inline:
-        raise ValueError("streaming sector classification needs a rule set small enough to inline")
     rows = decoded(stream).filter(F.col("link").isNotNull())
     norm = normalize_brand(brand_from_link("link"))
     label = first_label(norm, sector_rules)
     sector = F.when(norm.isNull() | (norm == ""), F.lit(FALLBACK_SECTOR)).otherwise(F.coalesce(label, F.lit(FALLBACK_SECTOR)))
     agg = rows.groupBy(sector.alias("sector"), "link").agg(F.count(F.lit(1)).alias("n_messages"))
-    return _update_to_folders(agg, path, checkpoint)
+    return _update_to_folders(agg, path, checkpoint, trigger)
 
 
 HOURLY_UPDATES_DDL = "window_start timestamp, brand string, n_messages bigint, batch_id int"
@@ -191,14 +198,15 @@ def sector_running_totals(spark: SparkSession, path: str) -> DataFrame:
                                           F.count(F.lit(1)).cast("long").alias("n_links"))
 
 
-def sentinel_hours(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+def sentinel_hours(stream: DataFrame, path: str, checkpoint: str,
+        trigger: dict | None = None) -> StreamingQuery:
     """Per hour of broker time: decodable messages and those with a sentinel body, updated every batch."""
-    rows = stream.filter(is_json_object(F.col("value").cast("string"))).select(
+    rows = stream.filter(is_json_object(message_text("value"))).select(
         "broker_ts", decode_value("value")["body"].alias("body"))
     agg = rows.groupBy(F.window("broker_ts", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.sum(F.coalesce(F.col("body").isin(*SENTINEL_BODIES), F.lit(False)).cast("long")).alias("n_sentinel"))
-    return _update_to_folders(agg, path, checkpoint)
+    return _update_to_folders(agg, path, checkpoint, trigger)
 
 
 def sentinel_alerts(spark: SparkSession, path: str, min_messages: int = 5, min_share: float = 0.2) -> DataFrame:
@@ -210,14 +218,15 @@ def sentinel_alerts(spark: SparkSession, path: str, min_messages: int = 5, min_s
 
 def quarantine_status(late_after_seconds: int = 86_400):
     """Status of a message: undecodable, no_link, bad_timestamp, late or ok (first that applies)."""
-    obj = is_json_object(F.col("value").cast("string"))
+    obj = is_json_object(message_text("value"))
     collected = parse_collected_utc("collected_at")
     late = (F.unix_micros("broker_ts") - F.unix_micros(collected)) > F.lit(late_after_seconds * 1_000_000)
     return (F.when(~obj, F.lit("undecodable")).when(F.col("link").isNull(), F.lit("no_link"))
             .when(collected.isNull(), F.lit("bad_timestamp")).when(late, F.lit("late")).otherwise(F.lit("ok")))
 
 
-def route_records(stream: DataFrame, raw_path: str, quarantine_path: str, checkpoint: str) -> StreamingQuery:
+def route_records(stream: DataFrame, raw_path: str, quarantine_path: str, checkpoint: str,
+        trigger: dict | None = None) -> StreamingQuery:
     """Write ``ok`` messages to the raw table and the rest, with a reason, to a quarantine table."""
     rows = stream.select(*POSITION, "broker_ts", "value", decode_value("value").alias("_r")) \
         .select(*POSITION, "broker_ts", "value", *[f"_r.{c}" for c in RECORD_COLUMNS])
@@ -235,5 +244,5 @@ def route_records(stream: DataFrame, raw_path: str, quarantine_path: str, checkp
         finally:
             batch.unpersist()
 
-    return (routed.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    return (routed.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or BACKLOG))
             .foreachBatch(write).start())

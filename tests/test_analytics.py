@@ -169,3 +169,15 @@ def test_classifiers_beat_the_floor_on_held_out_rows(spark, folder, labeled, que
     assert all(p in labels for p in pred.values())
     accuracy = sum(pred[t] == y for t, y in zip(held["clean_text"], held[label])) / len(held)
     assert accuracy >= floor
+
+
+def test_sample_does_not_depend_on_partitioning(spark, folder):
+    key, samples = "spark.sql.files.maxPartitionBytes", []
+    before = spark.conf.get(key)
+    try:
+        for size in ("64k", "1m", "128m"):
+            spark.conf.set(key, size)
+            samples.append(sorted(map(str, A.sample_for_review(spark, folder).collect())))
+    finally:
+        spark.conf.set(key, before)
+    assert samples[0] and samples[0] == samples[1] == samples[2]

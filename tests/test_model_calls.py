@@ -20,8 +20,8 @@ LABELS = ("yuksek", "orta", "dusuk")
 
 def stub_model(prompt):
     """Made-up model: severity by text length, dimension by keywords, failures on request."""
-    if "Complaint:" in prompt:
-        text = prompt.split("Complaint: ", 1)[1]
+    if "<complaint>" in prompt:
+        text = prompt.split("<complaint>\n", 1)[1].split("\n</complaint>")[0]
         if "busy" in text:
             return 503, '{"error":"busy"}'
         if "flaky" in text:

@@ -33,5 +33,13 @@ def test_no_cross_joins(spark, data_root, fn):
 
 
 def test_dedup_limits_rows_before_the_shuffle(spark, data_root):
-    plan = _plan(complaints.raw_sector_report(spark, os.path.join(data_root, "sf0.01")))
+    plan = _plan(complaints.dedup_complaints_by_link(spark, os.path.join(data_root, "sf0.01")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize("name, columns", [("raw_sector_report", {"link"}), ("brand_weekly_trend", {"link", "collected_at"})])
+def test_reports_read_only_the_columns_they_need(spark, data_root, name, columns):
+    import re
+    plan = getattr(complaints, name)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    read = [set(re.findall(r"(\w+):", x)) for x in re.findall(r"raw_complaints.*?ReadSchema: struct<(.*?)>", plan)]
+    assert read and all(x == columns for x in read)

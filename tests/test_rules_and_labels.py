@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from plaintive.functions.keywords import classify, flag_any, load_rule_set
+from plaintive.functions.keywords import classify, load_rule_set
 from plaintive.operators import complaints as C
 from plaintive.operators import dimension as D
 from plaintive.operators import reattach as RA
@@ -31,15 +31,23 @@ RULES = [
 ]
 
 
+RULES_DDL = "rule_id int, rule_set string, priority int, label string, keyword string"
+
+
 @pytest.fixture(scope="module")
 def rules(spark):
-    return spark.createDataFrame(RULES, "rule_id int, rule_set string, priority int, label string, keyword string")
+    return spark.createDataFrame(RULES, RULES_DDL)
+
+
+def padded(spark, n):
+    """The same rules among ``n`` more of each set, made up so that they match nothing."""
+    more = [(1000 + i, s, 9, "none", f"unused{i}") for i in range(n) for s in ("sector", "severity_high", "severity_low")]
+    return spark.createDataFrame(RULES + more, RULES_DDL)
 
 
-@pytest.mark.parametrize("max_inline", [20_000, 0])
-def test_sector_first_rule_wins_on_both_paths(spark, rules, max_inline):
-    rs = load_rule_set(rules, "sector", max_inline=max_inline)
-    assert rs.inline == (max_inline > 0)
+@pytest.mark.parametrize("more", [0, 774, 5000])
+def test_sector_first_rule_wins_in_a_lexicon_of_any_size(spark, more):
+    rs = load_rule_set(padded(spark, more), "sector")
     brands = ["acme-kargo", "ACME-KARGO", "kargo-market", "netizle-x", "petrol", "zzz?x=1", "", None, "  Kargo "]
     df = spark.createDataFrame([(b,) for b in brands], "brand string")
     got = {r.brand: r.sector for r in S.add_sector(df, rs).collect()}
@@ -55,9 +63,9 @@ def test_sector_totals_count_raw_brands_case_sensitively(spark, rules):
     assert got == {"Kargo": (2, 2), "Diğer / Sektör Belirlenemedi": (1, 3)}
 
 
-@pytest.mark.parametrize("max_inline", [20_000, 0])
-def test_severity_rule(spark, rules, max_inline):
-    high, low = load_rule_set(rules, "severity_high", max_inline), load_rule_set(rules, "severity_low", max_inline)
+@pytest.mark.parametrize("more", [0, 774, 5000])
+def test_severity_rule(spark, more):
+    high, low = load_rule_set(padded(spark, more), "severity_high"), load_rule_set(padded(spark, more), "severity_low")
     # Made-up complaint texts.
     texts = ["Mahkemeye gideceğim", "zararsız bir hata", "bilgi almak istiyorum",
              "avukat için mahkeme bilgi almak istiyorum", "paket geç geldi", "", "HACİZ", "haciz"]
@@ -194,34 +202,27 @@ def test_batch_prompts_cover_every_undecided_complaint_once(spark, data_root):
         assert b.prompt.endswith("".join(f"\n{i}: {t}" for i, t in enumerate(b.texts)))
 
 
-def test_keyword_hits_join_path_equals_inline_path(spark, rules):
+def test_keyword_hits_match_a_plain_count(spark, rules, tmp_path):
     from plaintive.plans import labels as LP
     # Made-up complaint texts, with repeats, both kinds of keyword, none, and empty text.
     raw = ["mahkeme ve zarar var", "zararsız", "bilgi almak istiyorum", "mahkeme için bilgi almak",
            "hiçbiri", "", "zarar zarar", "mahkeme ve zarar var", "HACİZ", "haciz bilgi almak"]
-    texts = spark.createDataFrame([(t.lower(),) for t in raw], "_t string")
-    inline = [load_rule_set(rules, "severity_high"), load_rule_set(rules, "severity_low")]
-    joined = [load_rule_set(rules, "severity_high", 0), load_rule_set(rules, "severity_low", 0)]
-    a = {r.keyword: (r.n_complaints, r.n_exclusive) for r in LP._keyword_hits_inline(texts, inline).collect()}
-    b = {r.keyword: (r.n_complaints, r.n_exclusive) for r in LP._keyword_hits_join(texts, joined).collect()}
-    assert {k: v for k, v in a.items() if v[0] > 0} == b
-    lowered = [t.lower() for t in raw]
-    keywords = sorted(a)
+    padded(spark, 600).write.parquet(f"{tmp_path}/keyword_rules.parquet")
+    spark.createDataFrame([(t,) for t in raw], "clean_text string").write.parquet(f"{tmp_path}/labeled_complaints.parquet")
+    got = {r.keyword: (r.n_complaints, r.n_exclusive) for r in LP.severity_keyword_hits(spark, str(tmp_path)).collect()}
+    lowered, keywords = [t.lower() for t in raw], [r[4] for r in RULES if r[1].startswith("severity")]
     for k in keywords:
         hits = [t for t in lowered if k in t]
-        alone = [t for t in hits if sum(1 for other in keywords if other in t) == 1]
-        assert a[k] == (len(hits), len(alone))
+        assert got[k] == (len(hits), len([t for t in hits if sum(other in t for other in keywords) == 1]))
+    assert got["unused3"] == (0, 0) and len(got) == len(keywords) + 600
 
 
-def test_substring_join_handles_the_empty_keyword(spark):
+def test_matches_include_the_empty_keyword(spark):
     from plaintive.functions.keywords import substring_matches
     rules = spark.createDataFrame([(1, "s", 2, "Any", ""), (2, "s", 1, "Ab", "ab")],
                                   "rule_id int, rule_set string, priority int, label string, keyword string")
-    rs = load_rule_set(rules, "s", max_inline=0)
+    rs = load_rule_set(rules, "s")
     keys = spark.createDataFrame([("xaby",), ("",), ("q",)], "k string")
     got = sorted((r.k, r.label) for r in substring_matches(keys, "k", rs).collect())
     assert got == [("", "Any"), ("q", "Any"), ("xaby", "Ab"), ("xaby", "Any")]
-    inline = load_rule_set(rules, "s")
-    by_label = {r.k: r.lab for r in classify(keys, "k", inline, "lab").collect()}
-    by_join = {r.k: r.lab for r in classify(keys, "k", rs, "lab").collect()}
-    assert by_label == by_join == {"xaby": "Ab", "": "Any", "q": "Any"}
+    assert {r.k: r.lab for r in classify(keys, "k", rs, "lab").collect()} == {"xaby": "Ab", "": "Any", "q": "Any"}

@@ -158,3 +158,20 @@ def test_an_empty_topic_gives_empty_results(spark, tmp_path):
     totals = S.latest_totals(spark, str(tmp_path / "updates"), ["window_start", "brand"], ["n_messages"],
                              S.HOURLY_UPDATES_DDL)
     assert totals.count() == 0 and totals.columns == ["window_start", "brand", "n_messages"]
+
+
+STREAMS = ["ingest_topic_append", "stream_dedup_links", "stream_new_links_vs_ledger", "stream_severity_triage", "stream_brand_hourly_counts",
+           "stream_sector_running_totals", "stream_sentinel_alerts", "stream_quarantine_bad_records", "ingest_topic_batched"]
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_folder_of_part_files_gives_the_rows_of_one_file(spark, data_root, tmp_path, name):
+    from plaintive.plans import streams
+    source = f"{data_root}/sf0.001"
+    for table in ("keyword_rules", "seen_links"):
+        shutil.copy(f"{source}/{table}.parquet", f"{tmp_path}/{table}.parquet")
+    spark.read.parquet(f"{source}/complaint_messages.parquet").repartition(3).write.parquet(f"{tmp_path}/complaint_messages.parquet")
+    keys = ["link"] if name in ("stream_dedup_links", "stream_new_links_vs_ledger") else None  # which copy of a link comes first may differ
+    rows = [sorted((tuple(r) for r in (df.select(*keys) if keys else df).collect()), key=str)
+            for df in (getattr(streams, name)(spark, folder) for folder in (source, str(tmp_path)))]
+    assert rows[0] == rows[1] and (rows[0] or name == "stream_sentinel_alerts")

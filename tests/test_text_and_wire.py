@@ -117,3 +117,13 @@ def test_command_line_finds_queries():
     assert find_query("raw_sector_report") is complaints.raw_sector_report
     with pytest.raises(SystemExit):
         find_query("no_such_query")
+
+
+def test_decoding_is_strict_and_keeps_digits(spark):
+    # Made-up messages: broken bytes, text after the object, and numbers in several forms.
+    bad = [b'{"link":"\xff\xfe"}', b'{"link":"x"},0] junk', b'{"link":"x"}] junk', b'{"link":"x"} {}', b'{"link":"x"},1']
+    good = {b'{"link":1.10}': "1.10", b'{"link": 1E5, "metin":"a: 5"}': "1E5", b'{"link":"a: 1.10","n":2}': "a: 1.10",
+            b'{"link":-0.50}': "-0.50", b'{"link":[1,"b"]}': '[1,"b"]', b'{"link":"[1.0]","n":1.0}': "[1.0]", b'{"link":7}': "7"}
+    df = spark.createDataFrame([(i, bytearray(v)) for i, v in enumerate([*bad, *good])], "i int, value binary")
+    got = [r[0] for r in df.orderBy("i").select(decode_value("value")["link"]).collect()]
+    assert got == [None] * len(bad) + list(good.values())
