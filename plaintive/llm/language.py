@@ -130,7 +130,7 @@ def _calibrate(model: LanguageModel, averages: np.ndarray, truth: np.ndarray, pr
         odds = np.exp((logits - logits.max(axis=1, keepdims=True)) / temperature)
         return odds / odds.sum(axis=1, keepdims=True)
 
-    loss = lambda t: -np.log(chances(t)[np.arange(len(truth)), truth] + 1e-9).mean()
+    loss = lambda t: -np.log(chances(t)[np.arange(len(truth)), truth] + 1e-9).mean()
     model.temperature = float(min(np.geomspace(0.1, 10, 41), key=loss))
     scores = chances(model.temperature)
     best, right = scores.max(axis=1), scores.argmax(axis=1) == truth

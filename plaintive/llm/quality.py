@@ -93,7 +93,7 @@ def estimate_prior(good: np.ndarray, unlabelled: np.ndarray, delta: float = 0.1)
     lowest bound counts, with an allowance for small samples (best-bin estimation).
     """
     cuts = np.unique(good)
-    above = lambda x: 1 - np.searchsorted(np.sort(x), cuts) / len(x)
+    above = lambda x: 1 - np.searchsorted(np.sort(x), cuts) / len(x)
     p, u = above(good), above(unlabelled)
     slack = np.sqrt(np.log(4 / delta) / 2) * (1 / np.sqrt(len(good)) + 1 / np.sqrt(len(unlabelled)))
     best = np.argmin((u + slack) / np.maximum(p, 1e-9))
@@ -108,7 +108,7 @@ def train(good: np.ndarray, unlabelled: np.ndarray, epochs: int = 60, rate: floa
         return QualityModel(np.zeros(width, np.float32), np.ones(width, np.float32), np.zeros(width, np.float32), 0.0, 0.5)
     both = np.concatenate([good, unlabelled])
     mean, scale = both.mean(axis=0), both.std(axis=0) + 1e-2
-    standard = lambda x: np.clip((x - mean) / scale, -5, 5)
+    standard = lambda x: np.clip((x - mean) / scale, -5, 5)
     order = np.random.default_rng(seed)
     good, unlabelled = (standard(x)[order.permutation(len(x))] for x in (good, unlabelled))
 
@@ -137,7 +137,7 @@ def train(good: np.ndarray, unlabelled: np.ndarray, epochs: int = 60, rate: floa
         return w[:-1], float(w[-1])
 
     w, b = descend(good[::2], unlabelled[::2], None)
-    apart = lambda x: x[1::2] @ w + b
+    apart = lambda x: x[1::2] @ w + b
     prior = estimate_prior(apart(good), apart(unlabelled)) if min(len(good), len(unlabelled)) > 1 else 0.5
     w, b = descend(good, unlabelled, prior)
     return QualityModel(mean, scale, w.astype(np.float32), b, prior)
@@ -158,9 +158,9 @@ def fit_quality_model(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "do
     web = sample_of(own, unlabelled, "id", salt=2).withColumn("good", F.lit(False)) if trusted else own
     known = own.join(good_ids, "id")
     vectors = known.unionByName(web).select("id", "good", per_value(
-        docs.sparkSession, lambda text: features(text).tolist(), "array<float>", F.col("text")).alias("x")).collect()
+        docs.sparkSession, lambda text: features(text).tobytes(), "binary", F.col("text")).alias("x")).collect()
     vectors.sort(key=lambda r: (r["id"] is None, r["id"]))
-    part = lambda good: np.array([r["x"] for r in vectors if r["good"] == good], np.float32)
+    part = lambda good: np.frombuffer(b"".join(r["x"] for r in vectors if r["good"] == good), np.float32).reshape(-1, WIDTH * WIDTH + 8)
     return train(part(True), part(False))
 
 

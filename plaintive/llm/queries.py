@@ -35,7 +35,7 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     """Credentials in every document: counts and a digest of the plain patterns, and all spans, linked parts included."""
     found = secrets.find_secrets(read_table(spark, base, "documents").select("doc_id", "text"), out="s").select("doc_id", "s")
-    count = lambda kind: F.size(F.filter("s", lambda x: x["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    count = lambda kind: F.size(F.filter("s", lambda x: x["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     plain = secrets.listed(F.col("s"), ("assign", "access", "hex"))
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(plain, 256).alias("base_sha256"),
                         secrets.listed(F.col("s")).alias("spans"))
@@ -44,7 +44,7 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
 def page_archives(spark: SparkSession, base: str) -> DataFrame:
     """Write every stored page to WARC archives, read them back, and list what the records say."""
     manifest = warc.write_archives(read_table(spark, base, "pages"), "page_id", "url", "html")
-    page = lambda name: F.regexp_extract(name, r"^urn:page:(-?\d+)$", 1).try_cast("bigint")
+    page = lambda name: F.regexp_extract(name, r"^urn:page:(-?\d+)$", 1).try_cast("bigint")
     return warc.read_archives(spark, manifest).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"), "problem")
 

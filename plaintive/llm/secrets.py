@@ -111,7 +111,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", out: str = "secrets")
     column already called ``out`` is replaced.
     """
     kind = "array<struct<kind:string,start:bigint,end:bigint>>"
-    as_rows = lambda text: [{"kind": k, "start": s, "end": e} for k, s, e in scan(text)]
+    as_rows = lambda text: [{"kind": k, "start": s, "end": e} for k, s, e in scan(text)]
     return docs.withColumn(out, per_value(docs.sparkSession, as_rows, kind, F.col(text_col)))
 
 

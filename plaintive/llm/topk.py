@@ -114,8 +114,8 @@ def nearest(rows: DataFrame, is_query: Column, id_col: str, vector_col: str, k:
     parallel = 2 * spark.sparkContext.defaultParallelism
     across = max(1, -(-n // rows_per_cell), min(parallel, n // BLOCK))
     down = max(1, -(-asked // queries_per_cell))
-    cell = lambda parts, salt: F.pmod(F.xxhash64("id", "v", F.lit(salt)), F.lit(parts)).cast("int")
-    each = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    cell = lambda parts, salt: F.pmod(F.xxhash64("id", "v", F.lit(salt)), F.lit(parts)).cast("int")
+    each = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     keys = ["size", "across", "down"]
     size = F.size("v").alias("size")
     candidates = stored.select("id", "v", size, cell(across, 1).alias("across"), each(down).alias("down"))

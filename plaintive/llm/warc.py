@@ -75,7 +75,7 @@ def write_archives(pages: DataFrame, id_col: str, uri_col: str, payload_col: str
     spark = pages.sparkSession
     ship_package(spark)
     folder = folder or run_folder(spark, "warc")
-    name = lambda value: F.concat(F.lit("urn:page:"), value.cast("string"))
+    name = lambda value: F.concat(F.lit("urn:page:"), value.cast("string"))
     rows = with_originals(pages, id_col, payload_col, least_bytes).select(
         F.coalesce(name(F.col(id_col)), F.lit("urn:page:")).alias("id"), F.col(uri_col).alias("uri"),
         F.col(payload_col).alias("payload"), name(F.col("original")).alias("original"))

@@ -31,7 +31,7 @@ def test_pages_survive_a_round_trip(spark):
 
 def test_damaged_archives_are_reported():
     good = [warc.record(f"urn:page:{i}", "http://a.example", "2025-01-01T00:00:00Z", b"payload %d" % i, None) for i in range(3)]
-    read = lambda data: [r["problem"] for r in warc.read_records(io.BytesIO(data))]
+    read = lambda data: [r["problem"] for r in warc.read_records(io.BytesIO(data))]
     members = [warc.gzip_member(x) for x in good]
     assert read(b"".join(members)) == [None] * 3
     assert read(members[0] + warc.gzip_member(good[1].replace(b"payload 1", b"payload 9")) + members[2])[1] is not None
