@@ -32,10 +32,11 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
-def utc_text(ts: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """A timestamp written as UTC wall-clock text."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
-    return F.date_format(wall, fmt)
+def utc_text(ts: Column | str) -> Column:
+    """A timestamp written as ``yyyy-MM-dd HH:mm:ss`` in UTC, also in hours that the session's clock shows twice."""
+    second = F.pmod(F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_SECOND)), F.lit(86_400))
+    clock = F.format_string("%02d:%02d:%02d", F.floor(second / 3600), F.floor(second / 60) % 60, second % 60)
+    return F.concat(utc_date(ts).cast("string"), F.lit(" "), clock)
 
 
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:

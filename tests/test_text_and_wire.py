@@ -127,3 +127,15 @@ def test_decoding_is_strict_and_keeps_digits(spark):
     df = spark.createDataFrame([(i, bytearray(v)) for i, v in enumerate([*bad, *good])], "i int, value binary")
     got = [r[0] for r in df.orderBy("i").select(decode_value("value")["link"]).collect()]
     assert got == [None] * len(bad) + list(good.values())
+
+
+def test_utc_text_when_clocks_go_back(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        moments = ["2025-11-02 05:30:00", "2025-11-02 06:30:00", "2025-07-01 00:00:59", None]
+        df = spark.createDataFrame([(i, m) for i, m in enumerate(moments)], "i int, m string")
+        got = df.select("i", utc_text(F.to_timestamp(F.concat("m", F.lit("Z")))).alias("t")).orderBy("i").collect()
+        assert [r.t for r in got] == moments
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
