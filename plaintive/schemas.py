@@ -10,7 +10,6 @@ WIRE_KEYS = ("baslik", "metin", "link", "timestamp")
 RECORD_COLUMNS = ("title", "body", "link", "collected_at")
 
 WIRE_SCHEMA = StructType([StructField(k, StringType(), True) for k in WIRE_KEYS])
-RECORD_SCHEMA = StructType([StructField(c, StringType(), True) for c in RECORD_COLUMNS])
 
 # A message as a topic source hands it over.
 MESSAGE_SCHEMA = StructType([
@@ -48,4 +47,3 @@ FALLBACK_SECTOR = "Diğer / Sektör Belirlenemedi"
 # Root of the complaint site; listing cards carry site-relative links.
 SITE_ROOT = "https://www.sikayetler.example"
 
-COLLECTED_AT_FORMAT = "yyyy-MM-dd HH:mm:ss"

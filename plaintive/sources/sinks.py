@@ -56,9 +56,3 @@ def archive_jsonl(df: DataFrame, folder: str) -> str:
 def read_archive(spark, folder: str) -> DataFrame:
     """All lines of a JSON Lines archive folder, every run included (column ``value``)."""
     return spark.read.option("recursiveFileLookup", "true").text(folder)
-
-
-def read_archive_records(spark, folder: str) -> DataFrame:
-    """The archive's records decoded with the wire schema."""
-    from ..functions.wire import decode_value
-    return read_archive(spark, folder).select(decode_value(F.col("value").cast("binary")).alias("r")).select("r.*")

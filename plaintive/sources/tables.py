@@ -27,17 +27,6 @@ def read_parquet_tree(spark: SparkSession, folder: str) -> DataFrame:
     return reader.parquet(target)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the Parquet table at ``path`` with ``df`` (optionally partitioned for pruning).
-
-    Use :func:`replace_table` instead when ``df`` reads the same path.
-    """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
