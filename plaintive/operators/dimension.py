@@ -11,11 +11,11 @@ from ..schemas import (API_ERROR_PREFIX, CONNECTION_ERROR_PREFIX, CORE_DIMENSION
                        UNCLASSIFIED, UNPARSED_PREFIX)
 
 
-def _label_from_call(df: DataFrame, dims: RuleSet, out_col: str) -> DataFrame:
+def label_from_call(df: DataFrame, dims: RuleSet, out_col: str) -> DataFrame:
     """Label one call from its ``error``, ``http_status`` and ``reply`` columns.
 
-    An exception gives ``Baglanti_Hatasi_<class>``; a status other than 200
-    gives ``API_Hata_Kodu_<status>``; otherwise the reply, stripped of white
+    An exception gives ``Baglanti_Hatasi_<class>``; a missing status or one other
+    than 200 gives ``API_Hata_Kodu_<status>``, a missing one adding nothing; otherwise the reply, stripped of white
     space and lower-cased, is mapped to the first dimension rule (by
     priority, not by position in the reply) with an alias inside it, or to
     ``Anlasilmayan_Cevap_`` plus its first 20 characters.
@@ -23,15 +23,15 @@ def _label_from_call(df: DataFrame, dims: RuleSet, out_col: str) -> DataFrame:
     out = df.withColumn("_r", fold_case(strip_white(F.coalesce(F.col("reply"), F.lit("")))))
     out = classify(out, "_r", dims, "_dim")
     label = (F.when(F.col("error").isNotNull(), F.concat(F.lit(CONNECTION_ERROR_PREFIX), F.col("error")))
-             .when(F.col("http_status") != 200, F.concat(F.lit(API_ERROR_PREFIX), F.col("http_status").cast("string")))
+             .when(~F.col("http_status").eqNullSafe(200), F.concat(F.lit(API_ERROR_PREFIX), F.coalesce(F.col("http_status").cast("string"), F.lit(""))))
              .otherwise(F.coalesce(F.col("_dim"), F.concat(F.lit(UNPARSED_PREFIX), F.substring("_r", 1, 20)))))
     return out.withColumn(out_col, label).drop("_r", "_dim")
 
 
 def normalize_replies(calls: DataFrame, dims: RuleSet) -> DataFrame:
     """One dimension value per recorded call: ``call_id, request_id, link, servqual_dimension``."""
-    labeled = _label_from_call(calls.select("call_id", "request_id", "link", "http_status", "reply", "error"),
-                               dims, "servqual_dimension")
+    labeled = label_from_call(calls.select("call_id", "request_id", "link", "http_status", "reply", "error"),
+                              dims, "servqual_dimension")
     return labeled.select("call_id", "request_id", "link", "servqual_dimension")
 
 
@@ -48,7 +48,7 @@ def resolve_requests(calls: DataFrame, dims: RuleSet) -> DataFrame:
         F.count(F.lit(1)).alias("n_attempts"),
         F.max_by(F.struct("link", "text_sent", "http_status", "reply", "error"), order).alias("_d"))
     flat = decided.select("request_id", "n_attempts", "_d.*")
-    labeled = _label_from_call(flat, dims, "_label")
+    labeled = label_from_call(flat, dims, "_label")
     blank = F.coalesce(strip_white(F.col("text_sent")) == "", F.lit(True))
     return labeled.select("request_id", "link", F.col("n_attempts").cast("long"),
                           F.when(blank, F.lit(UNCLASSIFIED)).otherwise(F.col("_label")).alias("servqual_dimension"))

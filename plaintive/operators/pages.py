@@ -10,15 +10,16 @@ Python only sees the pages that matter.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from ..functions import html as H
 from ..functions.links import absolute_link
+from ..functions.text import strip_white
 from ..functions.times import utc_text
-from ..schemas import CONNECTION_ERROR_BODY, SITE_ROOT
+from ..schemas import CONNECTION_ERROR_BODY, SENTINEL_BODIES, SITE_ROOT
 from ..session import materialize, ship_package
 from .complaints import first_per_key
 
@@ -89,6 +90,29 @@ def bodies_for(links: DataFrame, details: DataFrame) -> DataFrame:
                       has_page.alias("has_page"), "detail_fetched_at")
 
 
+def has_real_text(body: Column | str) -> Column:
+    """Whether a stored body is more than white space or a mark for a missing text; false for NULL."""
+    body = F.col(body) if isinstance(body, str) else body
+    return F.coalesce((strip_white(body) != "") & ~body.isin(*SENTINEL_BODIES), F.lit(False))
+
+
+def lost_complaints(ledger: DataFrame, raw: DataFrame, details: DataFrame) -> DataFrame:
+    """Known links without a stored text: ``link``, ``problem`` and the ``body`` of their latest usable detail page.
+
+    ``problem`` is ``no_record`` if no complaint with the link was stored, else ``no_text``.
+    ``body`` is NULL if no stored page has a text, so the link must be crawled again.
+    """
+    known = ledger.select("link", F.lit(False).alias("_stored"), F.lit(False).alias("_real")).unionByName(
+        raw.select("link", F.lit(True).alias("_stored"), has_real_text("body").alias("_real")))
+    lost = (known.filter(F.col("link") != "").groupBy("link").agg(F.bool_or("_stored").alias("_stored"), F.bool_or("_real").alias("_real"))
+            .filter(~F.col("_real")).select("link", F.when(F.col("_stored"), "no_text").otherwise("no_record").alias("problem")))
+    lost = materialize(lost, "lost-links")
+    pages = extract_bodies(details.join(lost.select(F.col("link").alias("url")), "url", "left_semi").select("url", "fetched_at", "html"))
+    texts = first_per_key(pages.filter(has_real_text("body")).select("url", "fetched_at", "body"), ["url"],
+                          [F.col("fetched_at").desc(), F.col("body").asc()])
+    return lost.join(texts.withColumnRenamed("url", "link"), "link", "left").select("link", "problem", "body")
+
+
 def first_unseen(cards: DataFrame, ledger: DataFrame) -> DataFrame:
     """Cards whose link is not in the ledger; per link the first by (fetched_at, fetch_id, card_pos)."""
     seen = ledger.select("link").distinct()

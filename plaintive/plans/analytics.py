@@ -11,6 +11,7 @@ from ..operators import estimates as E
 from ..operators import learn as L
 from ..operators import sectors as S
 from ..operators.graph import connected_components
+from ..operators.similarity import near_duplicate_clusters as clusters_of
 from ..operators.similarity import near_duplicate_pairs
 from ..operators.topic import with_lag
 from ..schemas import CORE_DIMENSIONS, SEVERITY_LABELS
@@ -73,6 +74,12 @@ def near_duplicate_complaints(spark: SparkSession, base: str) -> DataFrame:
     return near_duplicate_pairs(docs, "link", "clean_text", threshold=0.8)
 
 
+def near_duplicate_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """The group of nearly identical complaints that each complaint belongs to, so that copies can be counted once."""
+    docs = C.cleaned_texts(read_table(spark, base, "raw_complaints")).filter(F.col("link").isNotNull() & (F.col("clean_text") != ""))
+    return clusters_of(docs, "link", "clean_text")
+
+
 def _held_out():
     return (F.char_length("clean_text") % 5) == 0
 

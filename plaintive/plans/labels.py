@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.keywords import RuleSet, load_rule_set, matching_rules
-from ..functions.text import fold_case
+from ..functions.text import fold_case, strip_white
 from ..operators import complaints as C
 from ..operators import dimension as D
 from ..operators import reattach as RA
 from ..operators import severity as SV
-from ..schemas import LABELED_COLUMNS, RULE_UNDECIDED
+from ..operators.terms import marking_terms
+from ..schemas import CORE_DIMENSIONS, LABELED_COLUMNS, RULE_UNDECIDED, SEVERITY_LABELS
 from ..session import run_folder
 from ..sources.tables import read_table
 from . import jobs
@@ -76,6 +77,32 @@ def rule_model_agreement(spark: SparkSession, base: str) -> DataFrame:
     return decided.groupBy("rule_decision", "severity").agg(F.count(F.lit(1)).cast("long").alias("n_complaints"))
 
 
+def label_backlog(spark: SparkSession, base: str) -> DataFrame:
+    """Each distinct complaint text that still lacks a usable severity or dimension label.
+
+    A labelling run over these texts asks once per text and repeats failed calls only.
+    """
+    texts = (C.cleaned_texts(read_table(spark, base, "raw_complaints")).filter(strip_white("clean_text") != "")
+             .groupBy("clean_text").agg(F.count(F.lit(1)).alias("n_complaints")))
+    decided = SV.rule_decision(texts, "clean_text", _rules(spark, base, "severity_high"), _rules(spark, base, "severity_low"))
+    known = lambda column, labels: F.coalesce(F.bool_or(F.col(column).isin(*labels)), F.lit(False))
+    labelled = read_table(spark, base, "text_labels").groupBy("clean_text").agg(
+        known("severity", SEVERITY_LABELS).alias("_severity"), known("servqual_dimension", CORE_DIMENSIONS).alias("_dimension"))
+    missing = lambda column: ~F.coalesce(column, F.lit(False))
+    return decided.join(labelled, "clean_text", "left").select(
+        "clean_text", "n_complaints",
+        ((F.col("rule_decision") == RULE_UNDECIDED) & missing(F.col("_severity"))).alias("needs_severity"),
+        missing(F.col("_dimension")).alias("needs_dimension")).filter("needs_severity or needs_dimension")
+
+
+def suggest_severity_keywords(spark: SparkSession, base: str) -> DataFrame:
+    """The 50 terms that best mark high and low severity where the keyword rules decide nothing."""
+    labeled = read_table(spark, base, "labeled_complaints").filter(F.col("severity").isin(*SEVERITY_LABELS)).select("severity", "clean_text")
+    decided = SV.rule_decision(labeled, "clean_text", _rules(spark, base, "severity_high"), _rules(spark, base, "severity_low"))
+    return marking_terms(decided.filter(F.col("rule_decision") == RULE_UNDECIDED), "severity", "clean_text",
+                         (SEVERITY_LABELS[0], SEVERITY_LABELS[2]))
+
+
 def _lookup(spark: SparkSession, base: str) -> DataFrame:
     return C.dedup_by_text(C.clean(read_table(spark, base, "raw_complaints")))
 
@@ -86,8 +113,9 @@ def dedup_lookup_by_text(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reattach_labels_to_complaints(spark: SparkSession, base: str) -> DataFrame:
-    """Recover link and brand for text-keyed labels, rewrite the labelled table safely, return it."""
+    """Recover link and brand for text-keyed labels, replace a copy of the labelled table, return it."""
     path = run_folder(spark, "labeled")
+    read_table(spark, base, "labeled_complaints").select(*LABELED_COLUMNS).write.parquet(path)
     jobs.reattach_and_replace(spark, read_table(spark, base, "text_labels"),
                               read_table(spark, base, "raw_complaints"), path)
     return spark.read.parquet(path)
@@ -140,6 +168,13 @@ def _decision(t: str) -> str:
 SEVERITY_RULE_TRIAGE_SQL = (
     f"SELECT link, clean_text, {_decision('clean_text')} AS rule_decision FROM ({cleaned_raw()}) "
     "WHERE clean_text IS NOT NULL")
+LABEL_BACKLOG_SQL = (
+    "WITH t AS (SELECT clean_text, count(*) AS n_complaints, bool_or(rule_decision = 'llm') AS undecided "
+    f"FROM ({SEVERITY_RULE_TRIAGE_SQL}) WHERE trim(regexp_replace(clean_text, '[\\s\\p{{Z}}]', ' ', 'g')) <> '' GROUP BY 1), "
+    "b AS (SELECT t.clean_text, n_complaints, undecided AND NOT EXISTS (SELECT 1 FROM text_labels l WHERE l.clean_text = t.clean_text "
+    "AND l.severity IN ('yuksek', 'orta', 'dusuk')) AS needs_severity, NOT EXISTS (SELECT 1 FROM text_labels l WHERE l.clean_text = t.clean_text "
+    "AND l.servqual_dimension IN ('Reliability', 'Responsiveness', 'Assurance', 'Empathy', 'Tangibles')) AS needs_dimension FROM t) "
+    "SELECT * FROM b WHERE needs_severity OR needs_dimension")
 RULE_MODEL_AGREEMENT_SQL = (
     f"SELECT {_decision('clean_text')} AS rule_decision, severity, count(*) AS n_complaints "
     "FROM labeled_complaints GROUP BY 1, 2")
@@ -156,7 +191,7 @@ _DIM = ("coalesce((SELECT arg_min(r.label, r.priority) FROM keyword_rules r WHER
 _REPLY = ulower("regexp_replace(coalesce(reply, ''), '^\\s+|\\s+$', '', 'g')")
 _CALL_LABEL = (
     "CASE WHEN error IS NOT NULL THEN 'Baglanti_Hatasi_' || error "
-    "WHEN http_status <> 200 THEN 'API_Hata_Kodu_' || CAST(http_status AS VARCHAR) "
+    "WHEN http_status IS DISTINCT FROM 200 THEN 'API_Hata_Kodu_' || coalesce(CAST(http_status AS VARCHAR), '') "
     f"ELSE {_DIM.format(r=_REPLY)} END")
 NORMALIZE_DIMENSION_REPLIES_SQL = (
     f"SELECT call_id, request_id, link, {_CALL_LABEL} AS servqual_dimension FROM dimension_replies")

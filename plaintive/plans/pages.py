@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import pages as P
 from ..schemas import RECORD_COLUMNS
-from ..session import run_folder
-from ..sources.tables import read_table
+from ..session import materialize, run_folder
 from ..sources import sinks
-
-log = logging.getLogger(__name__)
+from ..sources.tables import read_replaceable, read_table, replace_table
 
 
 def _cards(spark: SparkSession, base: str) -> DataFrame:
@@ -112,8 +108,30 @@ def detail_fetch_outcomes(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("n_fetches"), F.countDistinct("url").cast("long").alias("n_urls"))
 
 
+def recover_lost(spark: SparkSession, ledger_path: str, raw: DataFrame, details: DataFrame, recovered_path: str) -> DataFrame:
+    """Store the texts of lost complaints found in detail pages, and free the other lost links to be crawled again.
+
+    Recovered complaints are written to ``recovered_path`` first. The ledger at ``ledger_path`` is then replaced
+    by its distinct links without those that still lack a text. Returns every lost link.
+    """
+    ledger = read_replaceable(spark, ledger_path)
+    lost = materialize(P.lost_complaints(ledger, raw, details), "lost-complaints")
+    lost.filter(F.col("body").isNotNull()).select("link", "body").write.parquet(recovered_path)
+    again = lost.filter(F.col("body").isNull()).select("link")
+    replace_table(spark, ledger.select("link").distinct().join(again, "link", "left_anti"), ledger_path)
+    return lost
+
+
+def recover_lost_complaints(spark: SparkSession, base: str) -> DataFrame:
+    """Complaints marked as collected whose text was never stored, with the text where a stored page has it."""
+    root = run_folder(spark, "recovery")
+    read_table(spark, base, "seen_links").select("link").write.parquet(f"{root}/seen_links")
+    return recover_lost(spark, f"{root}/seen_links", read_table(spark, base, "raw_complaints"),
+                        read_table(spark, base, "detail_pages"), f"{root}/recovered")
+
+
 def crawl(spark: SparkSession, listing: DataFrame, details: DataFrame, ledger_path: str,
-          archive_path: str, topic: sinks.TopicSink) -> DataFrame:
+          archive_path: str, topic: sinks.TopicSink, report_path: str) -> DataFrame:
     """Turn stored pages into new complaint records, publish, archive and extend the ledger.
 
     A card is new when its link is not in the ledger and did not occur on an
@@ -121,8 +139,8 @@ def crawl(spark: SparkSession, listing: DataFrame, details: DataFrame, ledger_pa
     The new records are written once to a run folder and every output is fed
     from that copy: one message per record on the topic, one line per record
     appended to the JSON Lines archive, and the new links appended to the
-    ledger, so a rerun over the same pages finds nothing new. Returns the new
-    records.
+    ledger, so a rerun over the same pages finds nothing new. The number of new
+    complaints on each listing page is appended to ``report_path``. Returns the new records.
     """
     ledger = spark.read.parquet(ledger_path)
     cards = P.materialized_cards(listing)
@@ -136,7 +154,7 @@ def crawl(spark: SparkSession, listing: DataFrame, details: DataFrame, ledger_pa
     sinks.archive_jsonl(new.select(*RECORD_COLUMNS), archive_path)
     new.select("link").write.mode("append").parquet(ledger_path)
     report = new_per_page(listing, cards, new.select("fetch_id", "card_pos", F.lit(1).alias("_new")))
-    log.info("new complaints per listing page: %s", report.filter(F.col("n_new") > 0).count())
+    report.write.mode("append").parquet(report_path)
     return new.select(*RECORD_COLUMNS)
 
 
@@ -147,4 +165,4 @@ def crawl_stored_pages(spark: SparkSession, base: str) -> DataFrame:
     read_table(spark, base, "seen_links").select("link").write.parquet(ledger_path)
     topic = sinks.TopicSink(folder=f"{root}/topic")
     return crawl(spark, read_table(spark, base, "listing_pages"), read_table(spark, base, "detail_pages"),
-                 ledger_path, f"{root}/archive", topic)
+                 ledger_path, f"{root}/archive", topic, f"{root}/new-per-page")

@@ -38,13 +38,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def read_replaceable(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table that :func:`replace_table` rewrites, at any moment.
+
+    Between the two renames of a replacement, or for good if the job died
+    there, nothing lies at ``path``; the old contents are then read where they were moved to.
+    """
+    p, fs = _fs(spark, path.rstrip("/"))
+    if not fs.exists(p):
+        aside = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.previous-*")) or []
+        if newest := max(aside, key=lambda x: (x.getModificationTime(), x.getPath().toString()), default=None):
+            return spark.read.parquet(newest.getPath().toString())
+    return spark.read.parquet(path)
+
+
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> str | None:
-    """Make ``df`` the new contents of the Parquet table at ``path``, never leaving it unreadable.
+    """Make ``df`` the new contents of the Parquet table at ``path``, never losing the old ones.
 
     The result is first written to a sibling staging folder; ``df`` may read
     the very table it replaces. Only after that write succeeds is the old
     folder renamed to a sibling backup and the staging folder renamed into
-    place. A failure during the write leaves the old table untouched. The
+    place. A failure during the write leaves the old table untouched; after one
+    between the two renames, :func:`read_replaceable` still finds it. The
     backup path is returned (``None`` when there was no old table) and is
     left for the caller to keep or remove. Folder renames are atomic on
     HDFS-like file systems but not on object stores.

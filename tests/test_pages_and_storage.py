@@ -9,7 +9,7 @@ from plaintive.functions import html as H
 from plaintive.operators import pages as P
 from plaintive.plans import pages as PP
 from plaintive.sources import sinks
-from plaintive.sources.tables import replace_table
+from plaintive.sources.tables import read_replaceable, replace_table
 
 # Listing page markup made up for the tests: entities, inline tags, a card without anchor,
 # a look-alike class, an ad card, a repeated link and, last, an anchor without href.
@@ -83,14 +83,17 @@ def test_crawl_twice_finds_nothing_new(spark, crawl_tables, tmp_path):
     ledger_path = str(tmp_path / "ledger")
     ledger.write.parquet(ledger_path)
     topic = sinks.TopicSink(folder=str(tmp_path / "topic"))
-    first = PP.crawl(spark, listing, details, ledger_path, str(tmp_path / "archive"), topic).collect()
+    first = PP.crawl(spark, listing, details, ledger_path, str(tmp_path / "archive"), topic, str(tmp_path / "report")).collect()
     assert [r.link for r in first] == ["https://www.sikayetler.example/acme/c-1"]
-    second = PP.crawl(spark, listing, details, ledger_path, str(tmp_path / "archive"), topic).collect()
+    second = PP.crawl(spark, listing, details, ledger_path, str(tmp_path / "archive"), topic, str(tmp_path / "report")).collect()
     assert second == []
     lines = sinks.read_archive(spark, str(tmp_path / "archive")).collect()
     assert len(lines) == 1 and lines[0].value.startswith('{"baslik":"Geçteslimat& iade","metin":"yeni"')
     assert spark.read.parquet(str(tmp_path / "topic")).count() == 1
     assert spark.read.parquet(ledger_path).count() == 3
+    report = spark.read.parquet(str(tmp_path / "report"))
+    assert sorted((r.fetch_id, r.n_cards, r.n_new) for r in report.collect()) == [
+        (1, 2, 0), (1, 2, 1), (2, 1, 0), (2, 1, 0), (3, 0, 0), (3, 0, 0)]
 
 
 def test_replace_table_keeps_old_rows_when_the_write_fails(spark, tmp_path):
@@ -106,6 +109,16 @@ def test_replace_table_keeps_old_rows_when_the_write_fails(spark, tmp_path):
     assert sorted(r.x for r in spark.read.parquet(backup).collect()) == ["a", "a", "b"]
 
 
+def test_table_stays_readable_when_a_replacement_stops_between_its_renames(spark, tmp_path):
+    path = tmp_path / "labeled"
+    spark.createDataFrame([("old",)], "x string").write.parquet(str(path))
+    path.rename(tmp_path / "labeled.previous-1")  # where a stopped job leaves it
+    left = read_replaceable(spark, str(path))
+    assert [r.x for r in left.collect()] == ["old"]
+    replace_table(spark, left.select(F.upper("x").alias("x")), str(path))
+    assert [r.x for r in read_replaceable(spark, str(path)).collect()] == ["OLD"]
+
+
 def test_text_nodes_follow_the_document():
     # Made-up markup with entities, a comment and empty elements.
     html = ('<article class="card-v2"><h3 class="complaint-title"><a href="/a/1">x &lt; y <!-- not text -->'
