@@ -35,23 +35,25 @@ def normalize_replies(calls: DataFrame, dims: RuleSet) -> DataFrame:
     return labeled.select("call_id", "request_id", "link", "servqual_dimension")
 
 
-def resolve_requests(calls: DataFrame, dims: RuleSet) -> DataFrame:
+def resolve_requests(calls: DataFrame, dims: RuleSet, **also: Column) -> DataFrame:
     """Final label per request from its attempts.
 
     The deciding call is the latest attempt (ties: largest call id); a blank
     text sent gives ``Unclassified`` as no call would have been made. Picking
     the deciding call is one aggregation with ``max_by``, so a request with
-    many attempts never has its calls gathered in one place.
+    many attempts never has its calls gathered in one place. ``also`` names
+    further aggregates over a request's calls.
     """
     order = F.struct("attempt", "call_id")
     decided = calls.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("n_attempts"),
-        F.max_by(F.struct("link", "text_sent", "http_status", "reply", "error"), order).alias("_d"))
-    flat = decided.select("request_id", "n_attempts", "_d.*")
+        F.max_by(F.struct("link", "text_sent", "http_status", "reply", "error"), order).alias("_d"),
+        *[value.alias(name) for name, value in also.items()])
+    flat = decided.select("request_id", "n_attempts", "_d.*", *also)
     labeled = label_from_call(flat, dims, "_label")
     blank = F.coalesce(strip_white(F.col("text_sent")) == "", F.lit(True))
     return labeled.select("request_id", "link", F.col("n_attempts").cast("long"),
-                          F.when(blank, F.lit(UNCLASSIFIED)).otherwise(F.col("_label")).alias("servqual_dimension"))
+                          F.when(blank, F.lit(UNCLASSIFIED)).otherwise(F.col("_label")).alias("servqual_dimension"), *also)
 
 
 def outcome_family(dimension: Column) -> Column:

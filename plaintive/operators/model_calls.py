@@ -11,7 +11,10 @@ from that table.
 
 from __future__ import annotations
 
+import json
 import time
+import urllib.error
+import urllib.request
 from collections.abc import Callable
 
 import pandas as pd
@@ -49,6 +52,24 @@ DIMENSION_PROMPT = (
 )
 
 
+def chat_client(address: str, model: str, timeout_seconds: float = 120.0, max_tokens: int = 1024) -> Model:
+    """A model that posts each prompt to a chat completions endpoint at ``address``.
+
+    A call that takes longer than ``timeout_seconds`` raises, as does one that can't connect; a reply has at most
+    ``max_tokens`` tokens. An error status comes back with the text that the endpoint sent.
+    """
+    def ask(prompt: str) -> tuple[int, str | None]:
+        body = json.dumps({"model": model, "messages": [{"role": "user", "content": prompt}], "temperature": 0, "max_tokens": max_tokens})
+        request = urllib.request.Request(address, body.encode(), {"Content-Type": "application/json"})
+        try:
+            with urllib.request.urlopen(request, timeout=timeout_seconds) as response:
+                return response.status, json.load(response)["choices"][0]["message"]["content"]
+        except urllib.error.HTTPError as error:
+            return error.code, error.read().decode("utf-8", "replace")
+
+    return ask
+
+
 def ask_severity_batches(batches: DataFrame, model: Model, concurrency: int | None = None) -> DataFrame:
     """One model request per batch prompt, no retry; a failed call or non-200 status records a NULL reply."""
     ship_package(batches.sparkSession)

@@ -87,27 +87,34 @@ def reply_json_part(reply: Column) -> Column:
     return F.regexp_extract(reply, "(?s)\\{.*\\}", 0)
 
 
-def unpack_replies(replies: DataFrame) -> DataFrame:
+def reply_object(reply: Column) -> Column:
+    """The JSON part of a reply, or NULL unless it is exactly one valid JSON object."""
+    part = reply_json_part(reply)
+    return F.when((part != "") & is_json_object(part), part)
+
+
+def label_at(answer: Column, position: Column) -> Column:
+    """The label that a :func:`reply_object` gives for a position, or NULL if it names none."""
+    # Only a JSON string can render as exactly one of the labels, so the
+    # rendered value alone decides; numbers, null and objects give none.
+    value = F.call_function("get_json_object", answer, F.concat(F.lit("$['"), position.cast("string"), F.lit("']")))
+    return F.when(value.isin(*SEVERITY_LABELS), value)
+
+
+def unpack_replies(replies: DataFrame, *keep: str) -> DataFrame:
     """One row per batch position with its label and where it came from.
 
     When the reply is NULL, holds no braces, or its JSON part is not exactly
     one valid JSON object, every row of the batch gets the fallback label
     ``orta``. Otherwise the value under the position's decimal key decides:
     exactly ``yuksek``, ``orta`` or ``dusuk`` as a JSON string is taken from
-    the model, anything else falls back.
+    the model, anything else falls back. Columns named in ``keep`` come along.
     """
-    part = reply_json_part(F.col("reply"))
-    valid = F.coalesce(F.col("reply").isNotNull() & (part != "") & is_json_object(part), F.lit(False))
-    rows = replies.select(
-        "batch_id", valid.alias("_valid"), F.when(valid, part).alias("_json"), "links",
-        F.posexplode("texts").alias("position", "clean_text"))
-    path = F.concat(F.lit("$['"), F.col("position").cast("string"), F.lit("']"))
-    # Only a JSON string can render as exactly one of the labels, so the
-    # rendered value alone decides; numbers, null and objects fall back.
-    value = F.when(F.col("_valid"), F.call_function("get_json_object", F.col("_json"), path))
-    good = F.coalesce(value.isin(*SEVERITY_LABELS), F.lit(False))
+    rows = replies.select("batch_id", *keep, reply_object(F.col("reply")).alias("_json"), "links",
+                          F.posexplode("texts").alias("position", "clean_text"))
+    rows = rows.withColumn("_label", label_at(F.col("_json"), F.col("position")))
     return rows.select(
         F.col("batch_id").cast("long"), F.col("position").cast("int"),
         F.get(F.col("links"), F.col("position")).alias("link"), "clean_text",
-        F.when(good, value).otherwise(F.lit(SEVERITY_FALLBACK)).alias("severity"),
-        F.when(good, F.lit("model")).otherwise(F.lit("fallback")).alias("severity_source"))
+        F.coalesce("_label", F.lit(SEVERITY_FALLBACK)).alias("severity"),
+        F.when(F.col("_label").isNotNull(), "model").otherwise("fallback").alias("severity_source"), *keep)

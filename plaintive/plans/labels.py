@@ -189,15 +189,15 @@ SEVERITY_KEYWORD_HITS_SQL = (
 _DIM = ("coalesce((SELECT arg_min(r.label, r.priority) FROM keyword_rules r WHERE r.rule_set = 'dimension' "
         "AND strpos({r}, r.keyword) > 0), 'Anlasilmayan_Cevap_' || substr({r}, 1, 20))")
 _REPLY = ulower("regexp_replace(coalesce(reply, ''), '^\\s+|\\s+$', '', 'g')")
-_CALL_LABEL = (
+CALL_LABEL_SQL = (
     "CASE WHEN error IS NOT NULL THEN 'Baglanti_Hatasi_' || error "
     "WHEN http_status IS DISTINCT FROM 200 THEN 'API_Hata_Kodu_' || coalesce(CAST(http_status AS VARCHAR), '') "
     f"ELSE {_DIM.format(r=_REPLY)} END")
 NORMALIZE_DIMENSION_REPLIES_SQL = (
-    f"SELECT call_id, request_id, link, {_CALL_LABEL} AS servqual_dimension FROM dimension_replies")
+    f"SELECT call_id, request_id, link, {CALL_LABEL_SQL} AS servqual_dimension FROM dimension_replies")
 RESOLVE_DIMENSION_REQUESTS_SQL = (
     "SELECT request_id, link, n_attempts, CASE WHEN trim(regexp_replace(text_sent, '\\s', ' ', 'g')) = '' "
-    f"THEN 'Unclassified' ELSE {_CALL_LABEL} END AS servqual_dimension FROM (SELECT *, count(*) OVER "
+    f"THEN 'Unclassified' ELSE {CALL_LABEL_SQL} END AS servqual_dimension FROM (SELECT *, count(*) OVER "
     "(PARTITION BY request_id) AS n_attempts, row_number() OVER (PARTITION BY request_id ORDER BY attempt DESC, "
     "call_id DESC) AS rn FROM dimension_replies) WHERE rn = 1")
 DEDUP_LOOKUP_BY_TEXT_SQL = (

@@ -16,6 +16,7 @@ from ..session import run_folder, use_rocksdb_state
 from ..sources.tables import read_table
 from ..sources.topic import read_topic_table
 from ..streaming import ingest as S
+from ..streaming.best_records import maintain_best_records, read_best_records
 from . import labels as _labels
 from . import topic as _topic
 from ._sql import brand_of, clean_of, sector_of
@@ -78,6 +79,13 @@ def stream_severity_triage(spark: SparkSession, base: str) -> DataFrame:
                                                  "clean_text string, rule_decision string")
 
 
+def maintain_complaint_table(spark: SparkSession, base: str) -> DataFrame:
+    """One best record per complaint link, maintained over the topic stream."""
+    root = run_folder(spark, "best-records")
+    _run(maintain_best_records(_stream(spark, base), f"{root}/table", f"{root}/checkpoint"))
+    return read_best_records(spark, f"{root}/table")
+
+
 def stream_brand_hourly_counts(spark: SparkSession, base: str) -> DataFrame:
     """Messages per brand and hour of broker time, as a continuously updated aggregate."""
     use_rocksdb_state(spark)
@@ -117,6 +125,11 @@ def stream_quarantine_bad_records(spark: SparkSession, base: str) -> DataFrame:
 _D = f"({_topic._DECODED})"
 INGEST_TOPIC_APPEND_SQL = _topic.DECODE_TOPIC_RECORDS_SQL
 INGEST_TOPIC_BATCHED_SQL = _topic.DECODE_TOPIC_RECORDS_SQL
+MAINTAIN_COMPLAINT_TABLE_SQL = (
+    f"SELECT link, {brand_of('link')} AS brand, title, body, collected_at FROM (SELECT *, row_number() OVER (PARTITION BY link ORDER BY "
+    "(body IS NOT NULL AND trim(regexp_replace(body, '[\\s\\p{Z}]', ' ', 'g')) <> '' AND body NOT IN ('Metin bulunamadı', 'Bağlantı Hatası')) DESC, "
+    "try_strptime(collected_at, '%Y-%m-%d %H:%M:%S') ASC NULLS LAST, title ASC NULLS LAST, body ASC NULLS LAST, "
+    f"collected_at ASC NULLS LAST) AS rn FROM {_D} WHERE link IS NOT NULL) WHERE rn = 1")
 STREAM_SEVERITY_TRIAGE_SQL = (
     f"SELECT topic_partition, msg_offset, link, clean_text, {_labels._decision('clean_text')} AS rule_decision "
     f"FROM (SELECT *, {clean_of('body')} AS clean_text FROM {_D}) WHERE clean_text IS NOT NULL")

@@ -18,13 +18,15 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "plaintive",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library defaults."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = "local[*]", app_name: str = "plaintive",
+                  shuffle_partitions: int | None = 8, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the library defaults; where ``master`` or ``shuffle_partitions`` is None, the launcher's setting holds."""
+    builder = SparkSession.builder.appName(app_name)
+    builder = builder.master(master) if master else builder
     for key, value in {**DEFAULT_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
 
 

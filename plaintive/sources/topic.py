@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from ..schemas import MESSAGE_SCHEMA
 
 
-def read_topic_kafka(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
+def read_topic_kafka(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest",
+                     max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to a Kafka topic; columns ``topic_partition, msg_offset, broker_ts, value``.
 
-    Needs the Spark Kafka connector on the classpath.
+    Needs the Spark Kafka connector on the classpath. ``max_offsets_per_trigger``
+    limits the messages of one micro-batch, so that a backlog is worked off in steps.
     """
-    kafka = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-             .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
-    return kafka.select(F.col("partition").alias("topic_partition"), F.col("offset").alias("msg_offset"),
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic).option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return reader.load().select(F.col("partition").alias("topic_partition"), F.col("offset").alias("msg_offset"),
                         F.col("timestamp").alias("broker_ts"), "value")
 
 
