@@ -90,9 +90,8 @@ def stream_brand_hourly_counts(spark: SparkSession, base: str) -> DataFrame:
     """Messages per brand and hour of broker time, as a continuously updated aggregate."""
     use_rocksdb_state(spark)
     root = run_folder(spark, "brand-hourly")
-    _run(S.brand_hourly_counts(_stream(spark, base), f"{root}/updates", f"{root}/checkpoint"))
-    out = S.latest_totals(spark, f"{root}/updates", ["window_start", "brand"], ["n_messages"], S.HOURLY_UPDATES_DDL)
-    return out.select("window_start", "brand", F.col("n_messages").cast("long"))
+    _run(S.brand_hourly_counts(_stream(spark, base), f"{root}/totals", f"{root}/checkpoint"))
+    return S.hourly_counts(spark, f"{root}/totals")
 
 
 def stream_sector_running_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -100,16 +99,16 @@ def stream_sector_running_totals(spark: SparkSession, base: str) -> DataFrame:
     use_rocksdb_state(spark)
     root = run_folder(spark, "sector-totals")
     rules = load_rule_set(read_table(spark, base, "keyword_rules"), "sector")
-    _run(S.sector_link_counts(_stream(spark, base), rules, f"{root}/updates", f"{root}/checkpoint"))
-    return S.sector_running_totals(spark, f"{root}/updates")
+    _run(S.sector_link_counts(_stream(spark, base), rules, f"{root}/totals", f"{root}/checkpoint"))
+    return S.sector_running_totals(spark, f"{root}/totals")
 
 
 def stream_sentinel_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Hours of broker time with at least 5 complaints and over 20% sentinel bodies."""
     use_rocksdb_state(spark)
     root = run_folder(spark, "sentinel-hours")
-    _run(S.sentinel_hours(_stream(spark, base), f"{root}/updates", f"{root}/checkpoint"))
-    return S.sentinel_alerts(spark, f"{root}/updates")
+    _run(S.sentinel_hours(_stream(spark, base), f"{root}/totals", f"{root}/checkpoint"))
+    return S.sentinel_alerts(spark, f"{root}/totals")
 
 
 def stream_quarantine_bad_records(spark: SparkSession, base: str) -> DataFrame:

@@ -44,13 +44,6 @@ def child_folders(spark: SparkSession, path: str, holding: str) -> list[str]:
     return [status.getPath().getParent().getName() for status in fs.globStatus(p) or []]
 
 
-def write_new(df: DataFrame, path: str, *partitions: str) -> str:
-    """Write ``df`` into a folder of its own under ``path`` and return that folder."""
-    folder = f"{path}/{uuid.uuid4().hex}"
-    df.write.partitionBy(*partitions).parquet(folder)
-    return folder
-
-
 def read_replaceable(spark: SparkSession, path: str) -> DataFrame:
     """Read a table that :func:`replace_table` rewrites, at any moment.
 

@@ -1,18 +1,7 @@
-"""One best record per complaint, maintained while messages arrive.
-
-The table is split by a hash of the link into buckets. A micro-batch first
-shrinks to its own best records; then only the buckets it touches are merged with
-them and written anew. Files are never changed: a small version table says which folder
-holds each bucket, and readers follow the newest complete version, so the table can be
-read at any moment. Picking the best of two records doesn't depend on order or
-repetition, so a batch that is replayed after a failure changes nothing.
-"""
+"""One best record per complaint, maintained while messages arrive."""
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,11 +10,10 @@ from ..functions.links import brand_from_link
 from ..functions.times import parse_collected_utc
 from ..operators.complaints import first_per_key
 from ..operators.pages import has_real_text
-from ..sources.tables import child_folders, write_new
+from ..sources.keyed import BUCKETS, merge_keyed, read_keyed
 from .ingest import BACKLOG, decoded
 
 RECORD_DDL = "link string, title string, body string, collected_at string"
-VERSION_DDL = "bucket int, folder string"
 
 
 def best_per_link(records: DataFrame) -> DataFrame:
@@ -38,52 +26,19 @@ def best_per_link(records: DataFrame) -> DataFrame:
     return first_per_key(records, ["link"], order)
 
 
-def _current(spark: SparkSession, path: str) -> tuple[int, dict[int, str]]:
-    """The newest complete version and its folder for each bucket; at most one row per bucket."""
-    newest = max(child_folders(spark, f"{path}/versions", "_SUCCESS"), default=None)
-    if newest is None:
-        return 0, {}
-    rows = spark.read.schema(VERSION_DDL).parquet(f"{path}/versions/{newest}").collect()
-    return int(newest.split("-")[0]), {r.bucket: r.folder for r in rows}
-
-
-def _read(spark: SparkSession, folders: list[str]) -> DataFrame:
-    return spark.read.schema(RECORD_DDL).parquet(*folders) if folders else spark.createDataFrame([], RECORD_DDL)
-
-
 def read_best_records(spark: SparkSession, path: str) -> DataFrame:
     """The maintained table as of now: link, brand, title, body and collected_at, one row per link."""
-    rows = _read(spark, sorted(_current(spark, path.rstrip("/"))[1].values()))
+    rows = read_keyed(spark, path, RECORD_DDL)
     return rows.select("link", brand_from_link("link").alias("brand"), "title", "body", "collected_at")
 
 
-def merge_into(spark: SparkSession, records: DataFrame, path: str, buckets: int) -> None:
-    """Merge records into the table at ``path`` and publish the next version."""
-    version, folders = _current(spark, path)
-    bucket = F.pmod(F.xxhash64("link"), F.lit(buckets)).cast("int")
-    fresh = best_per_link(records).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        touched = [r[0] for r in fresh.select(bucket).distinct().collect()]  # at most one row per bucket
-        if not touched:
-            return
-        stored = _read(spark, [folders[b] for b in touched if b in folders])
-        merged = best_per_link(fresh.select(stored.columns).unionByName(stored)).withColumn("bucket", bucket)
-        data = write_new(merged.repartition("bucket"), f"{path}/data", "bucket")
-    finally:
-        fresh.unpersist()
-    folders |= {b: f"{data}/bucket={b}" for b in touched}
-    # An unfinished version of a job that died has no success mark and another name, so it is never read.
-    spark.createDataFrame(sorted(folders.items()), VERSION_DDL).coalesce(1).write.parquet(
-        f"{path}/versions/{version + 1:012d}-{uuid.uuid4().hex[:8]}")
+def merge_records(records: DataFrame, path: str, buckets: int = BUCKETS) -> None:
+    """Merge records into the table; the best of two doesn't depend on order or repetition, so a replayed batch changes nothing."""
+    merge_keyed(records, path, RECORD_DDL, ["link"], best_per_link, buckets)
 
 
-def maintain_best_records(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, buckets: int = 32) -> StreamingQuery:
-    """Keep the table at ``path`` up to date with a topic stream; messages without a link are left out.
-
-    One job may write to a table at a time, with the same ``buckets`` throughout: choose so many that
-    one bucket's records fit a task. Replaced folders stay for readers of earlier versions; remove them by age.
-    """
-    path = path.rstrip("/")
+def maintain_best_records(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, buckets: int = BUCKETS) -> StreamingQuery:
+    """Keep the table at ``path`` up to date with a topic stream; messages without a link are left out."""
     rows = decoded(stream).filter(F.col("link").isNotNull()).select("link", "title", "body", "collected_at")
     return (rows.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or BACKLOG))
-            .foreachBatch(lambda batch, _: merge_into(batch.sparkSession, batch, path, buckets)).start())
+            .foreachBatch(lambda batch, _: merge_records(batch, path, buckets)).start())

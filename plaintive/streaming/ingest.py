@@ -7,9 +7,8 @@ Sinks are chosen for exactly-once results under restarts:
 * ``foreachBatch`` jobs write one folder per batch id and replace it when a
   batch is replayed, so a restart in the middle of a batch adds nothing twice;
 * stateful aggregations run in update mode without a watermark (every
-  message counts however late it arrives) and write the updated groups of
-  each batch to its batch folder; the current totals are the rows of the
-  latest batch per group (:func:`latest_totals`).
+  message counts however late it arrives) and fold the updated groups of
+  each batch into a table of current totals (:mod:`plaintive.sources.keyed`).
 
 State lives in the checkpoint; :func:`plaintive.session.use_rocksdb_state`
 selects the RocksDB state store for large state.
@@ -29,8 +28,10 @@ from ..functions.links import brand_from_link
 from ..functions.text import clean_text, normalize_brand
 from ..functions.times import parse_collected_utc
 from ..functions.wire import decode_value, is_json_object, message_text
+from ..operators.complaints import first_per_key
 from ..operators.severity import rule_decision
 from ..schemas import FALLBACK_SECTOR, RECORD_COLUMNS, SENTINEL_BODIES
+from ..sources.keyed import merge_keyed, read_keyed
 
 log = logging.getLogger(__name__)
 
@@ -148,28 +149,33 @@ def severity_triage(stream: DataFrame, high: RuleSet, low: RuleSet, path: str, c
         .option("checkpointLocation", checkpoint).trigger(**(trigger or BACKLOG)).start()
 
 
-def _update_to_folders(agg: DataFrame, path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    return (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or BACKLOG)).foreachBatch(replace_batch_folder(path)).start())
+def _keep_totals(agg: DataFrame, keys: list[str], ddl: str, path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Fold each batch's updated groups into a table of current totals; a group's latest batch wins."""
+    latest = lambda rows: first_per_key(rows, keys, [F.col("batch_id").desc()])
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_keyed(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, ddl, keys, latest)
 
+    return (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or BACKLOG)).foreachBatch(merge).start())
 
-def latest_totals(spark: SparkSession, path: str, keys: list[str], values: list[str], ddl: str) -> DataFrame:
-    """Current totals from update-mode batch folders: per key, the values of its latest batch.
 
-    ``ddl`` is the schema of the folders' rows, ``batch_id`` included.
-    """
-    rows = read_sink(spark, path, ddl)
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+HOURLY_DDL = "window_start timestamp, brand string, n_messages bigint, batch_id bigint"
+SECTOR_DDL = "sector string, link string, n_messages bigint, batch_id bigint"
+SENTINEL_DDL = "window_start timestamp, n_messages bigint, n_sentinel bigint, batch_id bigint"
 
 
 def brand_hourly_counts(stream: DataFrame, path: str, checkpoint: str,
         trigger: dict | None = None) -> StreamingQuery:
-    """Messages per (hour of broker time, brand), updated every micro-batch."""
+    """Messages per (hour of broker time, brand), updated every micro-batch; :func:`hourly_counts` reads them."""
     rows = decoded(stream).withColumn("brand", brand_from_link("link")).filter(F.col("brand").isNotNull())
     agg = rows.groupBy(F.window("broker_ts", "1 hour").start.alias("window_start"), "brand") \
         .agg(F.count(F.lit(1)).alias("n_messages"))
-    return _update_to_folders(agg, path, checkpoint, trigger)
+    return _keep_totals(agg, ["window_start", "brand"], HOURLY_DDL, path, checkpoint, trigger)
+
+
+def hourly_counts(spark: SparkSession, path: str) -> DataFrame:
+    return read_keyed(spark, path, HOURLY_DDL).drop("batch_id")
 
 
 def sector_link_counts(stream: DataFrame, sector_rules: RuleSet, path: str, checkpoint: str,
@@ -184,16 +190,11 @@ def sector_link_counts(stream: DataFrame, sector_rules: RuleSet, path: str, chec
     label = first_label(norm, sector_rules)
     sector = F.when(norm.isNull() | (norm == ""), F.lit(FALLBACK_SECTOR)).otherwise(F.coalesce(label, F.lit(FALLBACK_SECTOR)))
     agg = rows.groupBy(sector.alias("sector"), "link").agg(F.count(F.lit(1)).alias("n_messages"))
-    return _update_to_folders(agg, path, checkpoint, trigger)
-
-
-HOURLY_UPDATES_DDL = "window_start timestamp, brand string, n_messages bigint, batch_id int"
-SECTOR_UPDATES_DDL = "sector string, link string, n_messages bigint, batch_id int"
-SENTINEL_UPDATES_DDL = "window_start timestamp, n_messages bigint, n_sentinel bigint, batch_id int"
+    return _keep_totals(agg, ["sector", "link"], SECTOR_DDL, path, checkpoint, trigger)
 
 
 def sector_running_totals(spark: SparkSession, path: str) -> DataFrame:
-    per_link = latest_totals(spark, path, ["sector", "link"], ["n_messages"], SECTOR_UPDATES_DDL)
+    per_link = read_keyed(spark, path, SECTOR_DDL)
     return per_link.groupBy("sector").agg(F.sum("n_messages").cast("long").alias("n_messages"),
                                           F.count(F.lit(1)).cast("long").alias("n_links"))
 
@@ -206,11 +207,11 @@ def sentinel_hours(stream: DataFrame, path: str, checkpoint: str,
     agg = rows.groupBy(F.window("broker_ts", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.sum(F.coalesce(F.col("body").isin(*SENTINEL_BODIES), F.lit(False)).cast("long")).alias("n_sentinel"))
-    return _update_to_folders(agg, path, checkpoint, trigger)
+    return _keep_totals(agg, ["window_start"], SENTINEL_DDL, path, checkpoint, trigger)
 
 
 def sentinel_alerts(spark: SparkSession, path: str, min_messages: int = 5, min_share: float = 0.2) -> DataFrame:
-    hours = latest_totals(spark, path, ["window_start"], ["n_messages", "n_sentinel"], SENTINEL_UPDATES_DDL)
+    hours = read_keyed(spark, path, SENTINEL_DDL)
     hours = hours.withColumn("share", F.col("n_sentinel") / F.col("n_messages"))
     return hours.filter((F.col("n_messages") >= min_messages) & (F.col("share") > min_share)).select(
         "window_start", F.col("n_messages").cast("long"), F.col("n_sentinel").cast("long"), "share")

@@ -6,7 +6,7 @@ import json
 from plaintive.schemas import MESSAGE_SCHEMA
 from plaintive.sources.topic import read_topic_folder
 from plaintive.streaming.__main__ import main
-from plaintive.streaming.best_records import maintain_best_records, merge_into, read_best_records
+from plaintive.streaming.best_records import maintain_best_records, merge_records, read_best_records
 
 SITE = "https://www.sikayetler.example"
 # Made-up complaints: (title, body, link, collection time).
@@ -43,7 +43,7 @@ def test_restarts_batches_and_order_change_nothing(spark, tmp_path):
     assert _table(spark, table) == BEST
     assert {tuple(r) for r in before.collect()} == old  # a reader of the earlier version isn't disturbed
     again = spark.createDataFrame(EARLY + LATER, "title string, body string, link string, collected_at string").filter("link is not null")
-    merge_into(spark, again, table, 4)  # as when a batch is replayed after a failure
+    merge_records(again, table, 4)  # as when a batch is replayed after a failure
     assert _table(spark, table) == BEST
 
 
@@ -51,10 +51,10 @@ def test_unfinished_version_is_not_read(spark, tmp_path):
     table = str(tmp_path / "table")
     assert read_best_records(spark, table).collect() == []
     records = spark.createDataFrame([r for r in EARLY + LATER if r[2]], "title string, body string, link string, collected_at string")
-    merge_into(spark, records, table, 2)
+    merge_records(records, table, 2)
     (tmp_path / "table/versions/000000000002-dead").mkdir()  # where a job died before it was done
     assert _table(spark, table) == BEST
-    merge_into(spark, records, table, 2)
+    merge_records(records, table, 2)
     assert _table(spark, table) == BEST
 
 

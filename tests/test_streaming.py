@@ -75,12 +75,12 @@ def test_dedup_links_across_restarts(spark, topic, tmp_path):
 
 
 def test_hourly_counts_accumulate_across_restarts(spark, topic, tmp_path):
-    out, ckpt = str(tmp_path / "updates"), str(tmp_path / "ckpt")
+    out, ckpt = str(tmp_path / "totals"), str(tmp_path / "ckpt")
     _run(S.brand_hourly_counts(_stream(spark, topic), out, ckpt))
     _add_second_file(spark, topic)
     _run(S.brand_hourly_counts(_stream(spark, topic), out, ckpt))
     got = {(r.window_start, r.brand): r.n_messages
-           for r in S.latest_totals(spark, out, ["window_start", "brand"], ["n_messages"], S.HOURLY_UPDATES_DDL).collect()}
+           for r in S.hourly_counts(spark, out).collect()}
     assert got == {(dt.datetime(2025, 1, 1, 10), "acme"): 2, (dt.datetime(2025, 1, 1, 11), "beta"): 1,
                    (dt.datetime(2025, 1, 1, 12), "beta"): 1, (dt.datetime(2025, 1, 1, 12), "Gamma"): 1}
 
@@ -154,9 +154,8 @@ def test_an_empty_topic_gives_empty_results(spark, tmp_path):
     raw, ckpt = str(tmp_path / "raw"), str(tmp_path / "ckpt")
     _run(S.ingest_append(_stream(spark, empty), raw, ckpt))
     assert S.read_sink(spark, raw, S.RAW_DDL).count() == 0
-    _run(S.brand_hourly_counts(_stream(spark, empty), str(tmp_path / "updates"), str(tmp_path / "ckpt2")))
-    totals = S.latest_totals(spark, str(tmp_path / "updates"), ["window_start", "brand"], ["n_messages"],
-                             S.HOURLY_UPDATES_DDL)
+    _run(S.brand_hourly_counts(_stream(spark, empty), str(tmp_path / "totals"), str(tmp_path / "ckpt2")))
+    totals = S.hourly_counts(spark, str(tmp_path / "totals"))
     assert totals.count() == 0 and totals.columns == ["window_start", "brand", "n_messages"]
 
 
