@@ -1,10 +1,10 @@
 """Start a topic job that runs until stopped.
 
-    spark-submit --packages <Spark's Kafka connector> --py-files plaintive.zip \\
-        -m plaintive.streaming JOB --servers HOST:PORT --topic NAME --out PATH --checkpoint PATH
+    python -m plaintive.streaming JOB --servers HOST:PORT --topic NAME --out PATH --checkpoint PATH
 
 JOB is ``append`` (every message, decoded) or ``best-records`` (one best record per complaint).
 With ``--folder`` instead of ``--servers`` and ``--topic``, message files are read as they appear in a folder.
+Kafka needs Spark's Kafka connector on the classpath; on a cluster, call :func:`main` from a script given to ``spark-submit``.
 """
 
 from __future__ import annotations
