@@ -32,7 +32,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 IDENTIFIER = re.compile(r"""\b(?:user(?:name)?|login|client_?id|account|access_?key_?id)["']?\x20*[:=]\x20*["']?([\w.@-]{3,})""",
                         re.IGNORECASE | re.ASCII)
-MIXED = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
+#: An equals sign before it belongs to a setting (``KEY=value``); after it, it is padding.
+MIXED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
 ENDPOINT = re.compile(r"""\b(?:https?|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|amqp|ftp)://[^\s"'<>]+"""
                       r"""|\b(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?([\w-]+(?:\.[\w-]+)+)""", re.IGNORECASE | re.ASCII)
 BLANK_LINE = re.compile(r"\n[ \t\r]*\n")
