@@ -5,10 +5,11 @@ secret, token or key (``assign``), cloud access ids (``access``) and long hex
 strings (``hex``). Many credentials have no such shape on their own. They
 consist of parts: an identifier (an access id, or a user or client name), a
 secret (a long mixed string) and an endpoint (a URL, or a host setting). Such weak
-parts are reported only when complementary parts stand near each other in
-one scope, which is a run of text without a blank line. Within a scope, parts
-become intervals, and one sweep in text order joins each interval with the
-nearest parts of the other roles.
+parts are reported only with a complementary part in the same scope, which is
+a run of text without a blank line. Parts that are strong on their own, such as
+access ids, values of settings and very long secrets, are linked across the whole scope; a part
+that could as well be ordinary text needs its partner near. Parts
+become intervals, and each is joined with the nearest parts of the other roles.
 """
 
 from __future__ import annotations
@@ -57,12 +58,18 @@ def looks_secret(value: str) -> bool:
             and any(c.isupper() for c in value) and entropy(value) >= 3.5)
 
 
+def is_strong(text: str, start: int, end: int) -> bool:
+    """Whether a secret or an endpoint is a setting or its value; a secret of 32 characters is strong anywhere."""
+    part, before = text[start:end], text[max(0, start - 8):start].rstrip("\\\"' ")
+    return before.endswith(("=", ":")) or "://" not in part and (len(part) >= 32 or ":" in part or "=" in part.rstrip("="))
+
+
 def linked_spans(text: str, plain: list[tuple[str, int, int]], reach: int = 400) -> list[tuple[str, int, int]]:
-    """Weak parts with a complementary part at most ``reach`` characters away in the same scope.
+    """Weak parts with a complementary part in the same scope: at any distance if both are strong, else within ``reach``.
 
     An identifier or an endpoint needs a secret; a secret needs an
     identifier or an endpoint. Plain findings take part as partners: an access id
-    is an identifier, an assignment or hex string a secret.
+    is an identifier, an assignment or hex string a secret. These and identifiers are always strong.
     """
     secrets = [m.span() for m in MIXED.finditer(text) if looks_secret(m[0])]
     known = [(s, e) for kind, s, e in plain if kind != "access"]
@@ -82,9 +89,12 @@ def linked_spans(text: str, plain: list[tuple[str, int, int]], reach: int = 400)
     ids = weak["identifier"] + [(s, e) for kind, s, e in plain if kind == "access"]
     partners = {"secret": sorted(ids + weak["endpoint"])}
     partners["identifier"] = partners["endpoint"] = sorted(weak["secret"] + known)
+    strong = {*ids, *known, *(x for kind in ("secret", "endpoint") for x in weak[kind] if is_strong(text, *x))}
+    strong_partners = {kind: [x for x in spans if x in strong] for kind, spans in partners.items()}
     breaks = [m.start() for m in BLANK_LINE.finditer(text)]
-    return [(kind, s, e) for kind, spans in weak.items() for s, e in spans
-            if _has_partner((s, e), partners[kind], breaks, reach)]
+    return [(kind, *x) for kind, spans in weak.items() for x in spans
+            if _has_partner(x, partners[kind], breaks, reach)
+            or x in strong and _has_partner(x, strong_partners[kind], breaks, len(text))]
 
 
 def _has_partner(span: tuple[int, int], others: list[tuple[int, int]], breaks: list[int], reach: int) -> bool:
