@@ -1,56 +1,48 @@
 """Interleaving sources in fixed proportions, block by block.
 
-Each source is cut into blocks of rows. A source whose target weight is ``c``
-of every ``round`` blocks gets release times and deadlines as in Pfair
-scheduling: its i-th block may not come before ``floor(i * round / c)`` and must
-be out by ``ceil((i + 1) * round / c)``. Serving the earliest deadline among
-released blocks then keeps each source less than one block from its target at every
-point. The order repeats every ``round`` blocks, so one round is computed on
-the driver and all rows find their place by arithmetic. When
-a source ends, the others go on in their own proportions, and no row is lost or repeated.
+Each source is cut into blocks of rows. A source with a share ``w`` of all weights
+gets release times and deadlines as in Pfair scheduling: its i-th block may not come
+before turn ``floor(i / w)`` and must be out by ``ceil((i + 1) / w)``. Serving the earliest deadline
+among released blocks then keeps each source less than one block from its target at every
+point. When a source ends, the others go on from there in their own proportions, and no row is lost
+or repeated. The driver orders the blocks, of which there are a limited number; all rows
+find their place by arithmetic.
 """
 
 from __future__ import annotations
 
 import heapq
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .numbering import number_in_groups
 
-
-def round_order(counts: list[int]) -> list[int]:
-    """The source of each turn of a round in which source ``s`` has ``counts[s]`` turns."""
-    length = sum(counts)
-    waiting = [(0, s, 0) for s, c in enumerate(counts) if c]  # release time, source, which block
-    heapq.heapify(waiting)
-    released: list[tuple[int, int, int]] = []  # deadline, source, which block
-    order = []
-    for turn in range(length):
-        while waiting and waiting[0][0] <= turn:
-            _, s, i = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(i + 1) * length // counts[s]), s, i))
-        _, s, i = heapq.heappop(released)
-        order.append(s)
-        if i + 1 < counts[s]:
-            heapq.heappush(waiting, ((i + 1) * length // counts[s], s, i + 1))
+#: Blocks that the driver orders; larger inputs get longer blocks.
+MOST_BLOCKS = 1 << 20
+
+
+def round_order(weights: list[int], blocks: list[int] | None = None) -> list[int]:
+    """The source of each turn until every source ``s`` has had ``blocks[s]`` turns, by default ``weights[s]``."""
+    left, order = list(blocks or weights), []
+    while sources := [s for s, n in enumerate(left) if n]:
+        total, start = sum(weights[s] for s in sources), len(order)
+        waiting = [(0, s, 0) for s in sources]  # release time, source, which block
+        released: list[tuple[int, int, int]] = []  # deadline, source, which block
+        while True:
+            while waiting and waiting[0][0] <= len(order) - start:
+                _, s, i = heapq.heappop(waiting)
+                heapq.heappush(released, (-(-(i + 1) * total // weights[s]), s, i))
+            _, s, i = heapq.heappop(released)
+            if not left[s]:  # it has ended, and its share goes to the others
+                break
+            order.append(s)
+            left[s] -= 1
+            heapq.heappush(waiting, ((i + 1) * total // weights[s], s, i + 1))
     return order
 
 
-def turns_per_round(weights: dict, length: int = 1000) -> dict:
-    """Whole turns for each source in proportion to its weight, at least one, by largest remainders."""
-    positive = {s: w for s, w in weights.items() if w > 0}
-    length = max(length, 4 * len(positive))
-    spare, total = length - len(positive), sum(positive.values())
-    exact = {s: 1 + spare * w / total for s, w in positive.items()}
-    turns = {s: int(x) for s, x in exact.items()}
-    by_remainder = sorted(exact, key=lambda s: (turns[s] - exact[s], str(s)))
-    for s in by_remainder[:length - sum(turns.values())]:
-        turns[s] += 1
-    return turns
-
-
 def flattened_weights(sizes: dict, exponent: float = 0.5) -> dict:
     """Targets between the sources' own shares (exponent 1) and equal shares (exponent 0)."""
     return {s: n ** exponent for s, n in sizes.items()}
@@ -61,8 +53,8 @@ def mix_sources(rows: DataFrame, source_col: str, identity: list[str], weights:
     """Add ``out``: each row's place, 0, 1, 2, ..., in the interleaved order.
 
     ``weights`` maps each source to its target weight; by default the square root of its
-    number of rows. Sources without a positive weight follow after all others have their
-    turns, in shares of one turn a round. A null source is a source like others. ``identity``
+    number of rows. Sources without a positive weight get the least positive one.
+    A null source is a source like others. ``identity``
     should identify a row. ``rows`` is read several times; pass a stored table. There must be few
     enough sources to name each in ``weights``.
     """
@@ -72,27 +64,23 @@ def mix_sources(rows: DataFrame, source_col: str, identity: list[str], weights:
         return rows.withColumn(out, F.lit(0).cast("bigint"))
     given = weights or flattened_weights(sizes)
     least = min((w for w in given.values() if w > 0), default=1)
-    turns = turns_per_round({s: given.get(s) or least for s in sizes})
-    sources = sorted(turns, key=lambda s: (s is None, str(s)))
-    order = round_order([turns[s] for s in sources])
-
-    # For each turn of a round: its source, which of the source's turns it is, and every source's turns before it.
-    before, plan = [0] * len(sources), []
-    for s in order:
-        plan.append((sources[s], turns[sources[s]], before[s], list(before)))
-        before[s] += 1
+    sources = sorted(sizes, key=lambda s: (s is None, str(s)))
+    targets = [max(given.get(s) or 0, 0) or least for s in sources]
+    block_rows = max(block_rows, -(-sum(sizes.values()) // MOST_BLOCKS))
+    # Whole numbers, so that no rounding adds up over the run.
+    order = np.array(round_order([max(1, round(w / sum(targets) * 2 ** 60)) for w in targets], [-(-sizes[s] // block_rows) for s in sources]))
+    lengths = np.full(len(order), block_rows)
+    turns = [np.flatnonzero(order == i) for i in range(len(sources))]
+    for s, own in zip(sources, turns):
+        lengths[own[-1]] = sizes[s] - (len(own) - 1) * block_rows
+    starts = np.cumsum(lengths) - lengths
     kind = rows.schema[source_col].dataType.simpleString()
-    table = F.broadcast(spark.createDataFrame(plan, f"_source {kind}, _turns int, _turn int, _before array<int>"))
+    table = F.broadcast(spark.createDataFrame([(s, starts[own].tolist()) for s, own in zip(sources, turns)], f"_source {kind}, _starts array<bigint>"))
 
     numbered = number_in_groups(rows, [source_col], identity, "_row")
-    block = F.floor(F.col("_row") / block_rows)
-    spot = numbered.join(table, F.col(source_col).eqNullSafe(F.col("_source")) & (F.pmod(block, F.col("_turns")) == F.col("_turn")))
-    done = F.floor(block / F.col("_turns"))
-    # Rows before this block: of each source, its blocks so far, or all its rows once it has ended.
-    earlier = sum((F.least(F.lit(sizes[s]), (done * turns[s] + F.col("_before")[i]) * block_rows)
-                   for i, s in enumerate(sources)), F.lit(0))
-    place = earlier + F.col("_row") % block_rows
-    return spot.withColumn(out, place.cast("bigint")).select(*rows.columns, out)
+    start = F.get("_starts", F.floor(F.col("_row") / block_rows).cast("int"))
+    return (numbered.join(table, F.col(source_col).eqNullSafe(F.col("_source")))
+            .withColumn(out, start + F.col("_row") % block_rows).select(*rows.columns, out))
 
 
 def write_order(rows: DataFrame, position_col: str, total: int, rows_per_file: int = 10_000) -> DataFrame:
