@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import heapq
 import os
-import zlib
 from collections.abc import Callable
 from string import punctuation
 from unicodedata import normalize
@@ -28,7 +27,7 @@ from ..session import materialize
 from .columns import per_few
 from .numbering import number_in_groups
 
-PIECES = "struct<tokens:bigint,pieces:array<struct<start:bigint,length:bigint,ids_crc32:bigint>>>"
+PIECES = "struct<tokens:bigint,pieces:array<struct<start:bigint,length:bigint,ids:binary>>>"
 #: Distinct words whose ids a Python worker keeps.
 REMEMBERED = 800_000
 BETWEEN = "\x02"
@@ -105,9 +104,9 @@ def pieces_of(text: Column, spark: SparkSession, tokenizer_file: str, length: in
     end = end_id.to_bytes(4, "little")
 
     def cut(ids: bytes) -> dict:
-        view, total = memoryview(ids + end), len(ids) // 4 + 1
+        view, total = ids + end, len(ids) // 4 + 1
         return {"tokens": total, "pieces": [
-            {"start": at, "length": min(length, total - at), "ids_crc32": zlib.crc32(view[4 * at:4 * (at + length)])}
+            {"start": at, "length": min(length, total - at), "ids": view[4 * at:4 * (at + length)]}
             for at in range(0, total, length)]}
 
     def cut_all(texts: list[str | None]) -> list[dict]:
@@ -162,16 +161,19 @@ def places(patterns: list[tuple[int, list[tuple[int, int]]]]) -> list[tuple[int,
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
                    length: int = 4096, end_id: int = 2) -> DataFrame:
-    """One row for each piece of a document: where it starts and where it went.
+    """One row for each piece of a document: its token ids, where it starts and where it went.
 
-    Columns: ``id_col``, start, length, ids_crc32 (of the ids as little-endian
-    32-bit integers), doc_tokens, sequence_id and offset. A null text is an
+    Columns: ``id_col``, start, length, ids (little-endian 32-bit integers), ids_crc32 (their
+    checksum), doc_tokens, sequence_id and offset. The pieces of a sequence, joined by offset,
+    are its tokens. A null text is an
     empty one and consists of the end mark alone. Each token lies in exactly one piece.
     """
     spark = docs.sparkSession
     cut = docs.select(F.col(id_col).alias("id"), pieces_of(F.col(text_col), spark, tokenizer_file, length, end_id).alias("x"))
     pieces = materialize(cut.select("id", F.col("x.tokens").alias("doc_tokens"), F.explode("x.pieces").alias("p"))
                          .select("id", "doc_tokens", "p.*"), "pieces")
+    # Before the rows move, so that a caller who needs only checksums moves no ids.
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
     histogram = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}
     where = spark.createDataFrame(places(pack_histogram(histogram, length)),
                                   "_size bigint, _from bigint, _to bigint, _sequence bigint, _each bigint, _offset bigint")
@@ -179,6 +181,6 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     own = (F.col("length") == F.col("_size")) & (F.col("_rank") >= F.col("_from")) & (F.col("_rank") < F.col("_to"))
     nth = F.col("_rank") - F.col("_from")
     return ranked.join(F.broadcast(where), own).select(
-        F.col("id").alias(id_col), "start", "length", "ids_crc32", "doc_tokens",
+        F.col("id").alias(id_col), "start", "length", "ids", "ids_crc32", "doc_tokens",
         (F.col("_sequence") + F.floor(nth / F.col("_each"))).alias("sequence_id"),
         (F.col("_offset") + nth % F.col("_each") * F.col("length")).alias("offset"))
