@@ -40,13 +40,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Store the documents so that sources follow each other in their target proportions."""
-    return mixing.mix_documents(docs)
+    """Store the documents so that sources follow each other in their target proportions, with their places."""
+    return mixing.mix_documents(docs, out="position")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Tokenise the documents and place their pieces in sequences of 4096 tokens."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Tokenise the documents and place their pieces in sequences of 4096 tokens, in the order of the mix."""
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), place_col="position")
 
 
 STAGES = [

@@ -90,10 +90,11 @@ def write_order(rows: DataFrame, position_col: str, total: int, rows_per_file: i
     return rows.repartitionById(files, part).sortWithinPartitions(position_col)
 
 
-def mix_documents(docs: DataFrame, source_col: str = "source", identity: str = "doc_id", weights: dict | None = None) -> DataFrame:
+def mix_documents(docs: DataFrame, source_col: str = "source", identity: str = "doc_id", weights: dict | None = None,
+                  out: str | None = None) -> DataFrame:
     """The same rows and columns, stored in interleaved order, so that any stretch of files has the target mix.
 
-    ``docs`` is read several times; pass a stored table.
+    ``out`` names a column to keep each row's place in that order. ``docs`` is read several times; pass a stored table.
     """
-    placed = mix_sources(docs, source_col, [identity], weights, out="_position")
-    return write_order(placed, "_position", docs.count()).drop("_position")
+    placed = mix_sources(docs, source_col, [identity], weights, out=out or "_position")
+    return write_order(placed, out or "_position", docs.count()).drop(*[] if out else ["_position"])

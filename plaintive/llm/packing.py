@@ -7,23 +7,28 @@ of packing patterns change (Krell et al., 2021). The histogram has at most as
 many entries as a sequence has tokens, so this runs on the driver for any
 number of documents. Pieces then find their place by their rank among the
 pieces of the same length.
+
+Documents that have an order, such as a mix of sources, are packed within short
+stretches of it, so that the sequences follow that order, too.
 """
 
 from __future__ import annotations
 
 import heapq
 import os
+from collections import Counter
 from collections.abc import Callable
 from string import punctuation
 from unicodedata import normalize
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit, Sequence
 
-from ..session import materialize
+from ..session import materialize, ship_package
 from .columns import per_few
 from .numbering import number_in_groups
 
@@ -31,6 +36,8 @@ PIECES = "struct<tokens:bigint,pieces:array<struct<start:bigint,length:bigint,id
 #: Distinct words whose ids a Python worker keeps.
 REMEMBERED = 800_000
 BETWEEN = "\x02"
+#: Documents that are packed together if they have an order.
+STRETCH = 512
 
 
 def word_tokenizer(file: str) -> Callable[[list[str]], list[bytes]]:
@@ -159,21 +166,64 @@ def places(patterns: list[tuple[int, list[tuple[int, int]]]]) -> list[tuple[int,
     return rows
 
 
+def pack_stretch(lengths: list[int], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence and the offset of each piece; sequences are numbered by their earliest piece."""
+    sizes = np.array(lengths, np.int64)
+    sequence, offset = np.zeros_like(sizes), np.zeros_like(sizes)
+    of_size = {size: np.flatnonzero(sizes == size) for size in set(lengths)}
+    for size, start, end, first, each, at in places(pack_histogram(Counter(lengths), length)):
+        own, nth = of_size[size][start:end], np.arange(end - start)
+        sequence[own], offset[own] = first + nth // each, at + nth % each * size
+    _, earliest, number = np.unique(sequence, return_index=True, return_inverse=True)
+    return earliest.argsort().argsort()[number], offset
+
+
+def _pack_in_order(pieces: DataFrame, length: int) -> DataFrame:
+    """``pieces`` with sequence_id and offset, packed stretch by stretch of the documents' places in ``_place``."""
+    ship_package(pieces.sparkSession)
+    keyed = pieces.withColumn("_stretch", F.floor(F.col("_place") / STRETCH))
+
+    def packed(rows: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        rows = rows.sort_by([("_place", "ascending"), ("start", "ascending")])
+        return rows, *pack_stretch(rows["length"].to_pylist(), length)
+
+    def count(rows: pa.Table) -> pa.Table:
+        return pa.table({"stretch": rows["_stretch"][:1], "n": pa.array([int(packed(rows)[1].max()) + 1], pa.int64())})
+
+    narrow = keyed.select("_stretch", "_place", "start", "length")
+    found = sorted(map(tuple, narrow.groupBy("_stretch").applyInArrow(count, "stretch bigint, n bigint").collect()))
+    ends = np.cumsum([n for _, n in found]).tolist()
+    firsts = {stretch: end - n for (stretch, n), end in zip(found, ends)}
+
+    def place(rows: pa.Table) -> pa.Table:
+        rows, sequence, offset = packed(rows)
+        first = firsts[rows["_stretch"][0].as_py()]
+        return rows.drop_columns(["_stretch"]).append_column("sequence_id", pa.array(sequence + first)).append_column("offset", pa.array(offset))
+
+    kinds = ", ".join(f"`{c}` {t}" for c, t in pieces.dtypes)
+    return keyed.groupBy("_stretch").applyInArrow(place, f"{kinds}, sequence_id bigint, offset bigint")
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
-                   length: int = 4096, end_id: int = 2) -> DataFrame:
+                   length: int = 4096, end_id: int = 2, place_col: str | None = None) -> DataFrame:
     """One row for each piece of a document: its token ids, where it starts and where it went.
 
     Columns: ``id_col``, start, length, ids (little-endian 32-bit integers), ids_crc32 (their
     checksum), doc_tokens, sequence_id and offset. The pieces of a sequence, joined by offset,
     are its tokens. A null text is an
-    empty one and consists of the end mark alone. Each token lies in exactly one piece.
+    empty one and consists of the end mark alone. Each token lies in exactly one piece. If ``place_col`` holds the
+    documents' places 0, 1, 2, ... in an order, sequences follow it.
     """
     spark = docs.sparkSession
-    cut = docs.select(F.col(id_col).alias("id"), pieces_of(F.col(text_col), spark, tokenizer_file, length, end_id).alias("x"))
-    pieces = materialize(cut.select("id", F.col("x.tokens").alias("doc_tokens"), F.explode("x.pieces").alias("p"))
-                         .select("id", "doc_tokens", "p.*"), "pieces")
+    place = F.col(place_col) if place_col else F.lit(None).cast("bigint")
+    cut = docs.select(F.col(id_col).alias("id"), place.alias("_place"), pieces_of(F.col(text_col), spark, tokenizer_file, length, end_id).alias("x"))
+    pieces = materialize(cut.select("id", "_place", F.col("x.tokens").alias("doc_tokens"), F.explode("x.pieces").alias("p"))
+                         .select("id", "_place", "doc_tokens", "p.*"), "pieces")
     # Before the rows move, so that a caller who needs only checksums moves no ids.
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    if place_col:
+        return _pack_in_order(pieces, length).select(
+            F.col("id").alias(id_col), "start", "length", "ids", "ids_crc32", "doc_tokens", "sequence_id", "offset")
     histogram = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}
     where = spark.createDataFrame(places(pack_histogram(histogram, length)),
                                   "_size bigint, _from bigint, _to bigint, _sequence bigint, _each bigint, _offset bigint")
