@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import fold_case
 from ..session import materialize
-from .graph import connected_components
+from .graph import components_within_groups
 
 
 def with_shingles(df: DataFrame, text_col: str, out_col: str = "sh", k: int = 3) -> DataFrame:
@@ -95,8 +95,8 @@ def near_duplicate_clusters(docs: DataFrame, id_col: str, text_col: str, thresho
     A cluster is tied together by pairs whose shingle sets have a Jaccard similarity of at
     least ``threshold``; each such pair is verified, so none joins texts that are not
     alike. Texts equal but for case are one node from the start. Sets in one
-    band's bucket are compared with the least and the greatest of them, never with each
-    other, so a bucket of n sets gives at most 2n candidates. Ids must be unique and not
+    band's bucket are compared with a few representatives, and again with others until
+    all are connected or no pair is left. Ids must be unique and not
     null, texts not null.
     """
     own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("_text"))
@@ -107,12 +107,10 @@ def near_duplicate_clusters(docs: DataFrame, id_col: str, text_col: str, thresho
     sig = minhash_signatures(sets, bands * rows)
     keys = materialize(sig.select("set_id", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, F.slice("sig", b * rows + 1, rows)))).alias("key")), "bands")
-    ends = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).filter("low < high")
-    links = keys.join(ends, "key").select(F.explode(F.array("low", "high")).alias("a"), F.col("set_id").alias("b")).filter("a != b")
-    candidates = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     side = lambda name: sets.select(F.col("set_id").alias(name), F.col("sh").alias(f"sh_{name}"))
-    alike = candidates.join(side("a"), "a").join(side("b"), "b").filter(jaccard(F.col("sh_a"), F.col("sh_b")) >= threshold)
-    classes = connected_components(alike.select("a", "b"))
+    alike = lambda pairs: pairs.join(side("a"), "a").join(side("b"), "b").filter(jaccard(F.col("sh_a"), F.col("sh_b")) >= threshold)
+    rows_of_keys = keys.join(sets.select("set_id", F.size("sh").alias("size")), "set_id").select("key", F.col("set_id").alias("id"), "size")
+    classes = components_within_groups(rows_of_keys, alike, threshold)
     of_text = sets.select("digest", "set_id").join(classes, F.col("set_id") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "set_id").alias("cluster_id"))
     members = materialize(keyed.select("id", "digest").join(of_text, "digest").select(F.col("id").alias(id_col), "cluster_id"), "clusters")

@@ -1,6 +1,7 @@
 """Labels still missing, terms that mark a severity, lost complaints and near-duplicate clusters, on small worked cases."""
 
 import math
+import random
 import re
 import unicodedata
 from collections import Counter
@@ -113,3 +114,15 @@ def test_clusters_of_slightly_changed_texts(spark):
     assert all(got[a][0] != got[b][0] for a in got for b in got if a < b and not sets[a] & sets[b])
     assert got["one"] == got["two"] == ("one", 2) and got["three"] == ("three", 1) and got["03-d"] == ("03-d", 1)
     assert Counter(c for c, _ in got.values()) == {c: n for c, n in got.values()}
+
+
+def test_variants_share_the_cluster_of_their_original(spark):
+    def variant(seed):  # made-up words, 3% of them changed
+        pick, words = random.Random(seed), [f"w{i * 7919 % 1009}" for i in range(200)]
+        for i in pick.sample(range(200), 6):
+            words[i] = f"new{pick.randrange(10**6)}"
+        return " ".join(words)
+
+    rows = [(i, variant(i) if i != 150 else " ".join(f"w{i * 7919 % 1009}" for i in range(200))) for i in range(300)]
+    clusters = {r.id: r.cluster_id for r in near_duplicate_clusters(spark.createDataFrame(rows, "id int, t string"), "id", "t").collect()}
+    assert sum(c == clusters[150] for c in clusters.values()) >= 0.9 * 300
