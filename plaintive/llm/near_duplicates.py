@@ -6,9 +6,9 @@ function a document keeps the few k-mers of least hash, in text order
 (Marcais et al., 2019). Two documents agree on such a tuple with a chance that
 falls with their edit distance and not only with their common content.
 
-Equal documents are merged first. Those that share a tuple are compared with the first
-and the last document of that tuple alone, so a group of n copies gives a multiple of n
-candidates and not n squared. Each candidate is verified by aligning the two
+Equal documents are merged first. Those that share a tuple are compared with a few
+representatives of that tuple, and again with others until all are connected or no pair is left, so a group
+of n copies gives a multiple of n candidates and not n squared. Each candidate is verified by aligning the two
 word sequences in a band around the diagonal. Verified links are then joined into classes.
 """
 
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.graph import connected_components
+from ..operators.graph import components_within_groups
 from ..session import materialize
 from .columns import per_value
 
@@ -235,15 +235,18 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     equal = materialize(sketched.groupBy("digest").agg(F.min("id").alias("first")), "equal-texts")
     members = sketched.select("id", "digest").join(equal, "digest").select("id", "first")
     texts = sketched.join(equal.withColumnRenamed("first", "id"), ["digest", "id"], "left_semi").dropDuplicates(["id", "digest"])
-    rows = texts.select("id", F.explode("tuples").alias("key"))
-    ends = rows.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    links = rows.join(ends, "key").select(F.explode(F.array("low", "high")).alias("a"), F.col("id").alias("b")).filter("a != b")
-    pairs = materialize(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidates")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    # Ids in pairs are as many as the data make them, so they are never broadcast.
-    words = materialize(sketched.select("id", "words").join(involved.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "candidate-words")
-    sides = (pairs.join(words.select(F.col("id").alias("a"), F.col("words").alias("words_a")), "a")
-             .join(words.select(F.col("id").alias("b"), F.col("words").alias("words_b")), "b"))
-    classes = connected_components(_verified(sides, least))
+    rows = texts.select("id", (F.octet_length("words") / 2).cast("bigint").alias("size"), F.explode("tuples").alias("key"))
+    shared = rows.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("key")
+    rows = materialize(rows.join(shared, "key", "left_semi"), "groups")
+    # Ids in groups are as many as the data make them, so they are never broadcast.
+    involved = rows.select("id").distinct().hint("merge")
+    words = materialize(texts.select("id", "words").join(involved, "id", "left_semi").dropDuplicates(["id"]), "candidate-words")
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        sides = (pairs.join(words.select(F.col("id").alias("a"), F.col("words").alias("words_a")), "a")
+                 .join(words.select(F.col("id").alias("b"), F.col("words").alias("words_b")), "b"))
+        return _verified(sides, least)
+
+    classes = components_within_groups(rows, alike, least)
     return (members.join(classes, F.col("first") == F.col("node"), "left")
             .select(F.col("id").alias(id_col), F.coalesce("component", "first").alias("class_id"), (F.col("id") != F.col("first")).alias("is_copy")))
