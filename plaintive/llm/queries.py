@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from ..sources.tables import read_table
-from . import language, line_quality, mixing, near_duplicates, packing, quality, secrets, sharding, topk, warc
+from . import (divergence, importance, language, line_quality, mixing, near_duplicates, packing, quality, secrets, sharding, simhash, topk,
+               warc)
 from .folds import held_out
 
 
@@ -89,3 +90,19 @@ def packed_documents(spark: SparkSession, base: str, tokenizer_file: str | None
     """Where every document's tokens lie in packed sequences of 4096, with a checksum of each piece. The tokenizer file is by default in TOKENIZER_DIR."""
     file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_documents(read_table(spark, base, "documents"), file).drop("ids")
+
+
+def documents_like_benchmark(spark: SparkSession, base: str) -> DataFrame:
+    """Draw a tenth of the documents, those with the benchmark's words being likelier; every document's weight, score and rank."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    return importance.draw_documents(docs, importance.fit_target_model(docs, read_table(spark, base, "benchmark")))
+
+
+def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's fingerprint, and the component of similar fingerprints that it belongs to."""
+    return simhash.similar_fingerprints(read_table(spark, base, "documents"))
+
+
+def document_source_divergence(spark: SparkSession, base: str) -> DataFrame:
+    """How far apart the sources of each language are in their words, and the terms that mark each source."""
+    return divergence.source_divergence(read_table(spark, base, "documents"))
