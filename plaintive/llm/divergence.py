@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 
 from ..session import materialize, ship_package
 
-#: Letters, the ASCII ones lower-cased; everything beyond ASCII counts as a letter.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Lower-cases A to Z; every other byte that is no letter becomes a space. All that is beyond ASCII counts as a letter.
+LETTERS = bytes(b + 32 if 0x41 <= b <= 0x5A else b if 0x61 <= b <= 0x7A or b >= 0x80 else 0x20 for b in range(256))
 ALL_TERMS = 2 ** 31 - 1
 #: Terms that are compared at once.
 BLOCK = 1024
@@ -59,27 +58,52 @@ def pair_distances(uses: list[np.ndarray], shares: list[np.ndarray], rest: list[
     return np.array(found, np.int64).reshape(-1, 3)
 
 
+def tokens_of(texts: pa.Array, langs: pa.Array, once: bool = False) -> pa.Array:
+    """Each text's terms, repeats included unless ``once`` is set, with the text's language and a space before each."""
+    data, sizes, ends = [], [np.zeros(1, np.int64)], [0]
+    for text, lang in zip(texts, langs):
+        terms, head = text.as_py().translate(LETTERS).split(), lang.as_py() + b" "
+        if once:
+            terms = list(dict.fromkeys(terms))
+        if terms:
+            data += [head, head.join(terms)]
+            sizes.append(np.fromiter(map(len, terms), np.int64, len(terms)) + len(head))
+        ends.append(ends[-1] + len(terms))
+    offsets, joined = np.cumsum(np.concatenate(sizes)), b"".join(data)
+    tokens = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(joined))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens.cast(pa.string()))
+
+
 def term_counts(docs: DataFrame, text_col: str, lang_col: str, source_col: str, least_docs: int) -> tuple[DataFrame, DataFrame]:
-    """``(term_id, lang, term)`` of every kept term, and ``(lang, source, term_id, n)`` of every source that uses it.
+    """``(term_id, block, lang, term)`` of every kept term, and ``(lang, source, term_id, block, n)`` of every source that uses it.
 
     Terms in at least ``least_docs`` documents of their language are kept, without limit to their number.
     """
     spark = docs.sparkSession
-    text = F.translate(F.coalesce(text_col, F.lit("")), CAPITALS, SMALL)
-    own = docs.select(F.coalesce(lang_col, F.lit("")).alias("lang"), F.coalesce(source_col, F.lit("")).alias("source"), text.alias("text"))
-    named = F.transform(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), lambda term: F.concat("lang", F.lit(" "), term))
-    tokens = own.select("lang", "source", named.alias("tokens"))
+    ship_package(spark)
+    filled = lambda name: F.coalesce(name, F.lit(""))
+    own = docs.select(filled(lang_col).alias("lang"), filled(source_col).alias("source"), filled(text_col).cast("binary").alias("text"))
+
+    def tokens(once: bool) -> DataFrame:
+        @F.arrow_udf("array<string>")
+        def named(texts: pa.Array, langs: pa.Array) -> pa.Array:
+            return tokens_of(texts, langs, once)
+
+        return own.select("lang", "source", named("text", F.col("lang").cast("binary")).alias("tokens"))
+
     # A vocabulary can't be empty, so a mark that no text holds is always part of it.
     mark = spark.range(least_docs).select(F.array(F.lit("")).alias("tokens"))
-    model = CountVectorizer(inputCol="tokens", outputCol="vector", minDF=least_docs, vocabSize=ALL_TERMS).fit(tokens.select("tokens").unionByName(mark))
+    model = CountVectorizer(inputCol="tokens", outputCol="vector", minDF=least_docs, vocabSize=ALL_TERMS).fit(tokens(once=True).select("tokens").unionByName(mark))
+    # Terms are numbered by how common they are; taking turns spreads the common ones over all blocks.
+    block = F.pmod("term_id", F.lit(len(model.vocabulary) // BLOCK + 1)).alias("block")
     listed = pa.table({"term_id": pa.array(range(len(model.vocabulary)), pa.int32()), "token": pa.array(model.vocabulary, pa.string())})
     cut = F.length("token") - F.length(F.substring_index("token", " ", -1))
     terms = materialize(spark.createDataFrame(listed).filter("token != ''").select(
-        "term_id", F.substring("token", F.lit(1), cut - 1).alias("lang"), F.substring_index("token", " ", -1).alias("term")), "terms")
+        "term_id", block, F.substring("token", F.lit(1), cut - 1).alias("lang"), F.substring_index("token", " ", -1).alias("term")), "terms")
     vector = F.unwrap_udt("vector")
-    entries = model.transform(tokens).select("lang", "source", F.explode(F.arrays_zip(vector["indices"], vector["values"])).alias("x"))
+    entries = model.transform(tokens(once=False)).select("lang", "source", F.explode(F.arrays_zip(vector["indices"], vector["values"])).alias("x"))
     counts = entries.groupBy("lang", "source", F.col("x.indices").alias("term_id")).agg(F.sum("x.values").cast("bigint").alias("n"))
-    return terms, materialize(counts, "term-counts")
+    return terms, materialize(counts.select("*", block), "term-counts")
 
 
 def _pairs(shares: DataFrame, groups: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -121,9 +145,8 @@ def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "
     groups = every.join(totals, ["lang", "source"], "left").join(sizes, "lang", "left").fillna(0, ["all_n", "all_terms"])
     share = lambda n: F.when(F.col("all_terms") > 0, term_share(n, F.col("all_n"), F.col("all_terms")))
     groups = materialize(groups.withColumn("rest", share(F.lit(0).cast("bigint"))), "sources")
-    shares = materialize(counts.join(groups, ["lang", "source"]).select("lang", "source", "term_id", "n", share(F.col("n")).alias("p"))
-                         .withColumn("block", F.floor(F.col("term_id") / BLOCK)), "term-shares")
-    blocks = terms.groupBy("lang", F.floor(F.col("term_id") / BLOCK).alias("block")).agg(F.count(F.lit(1)).alias("terms"))
+    shares = materialize(counts.join(groups, ["lang", "source"]).select("lang", "source", "term_id", "block", share(F.col("n")).alias("p")), "term-shares")
+    blocks = terms.groupBy("lang", "block").agg(F.count(F.lit(1)).alias("terms"))
     other = groups.select("lang", F.col("source").alias("item"))
     zero = groups.filter("all_terms = 0").select("lang", "source").join(other, "lang").filter("source != item").withColumn("value", F.lit(0).cast("bigint"))
     pairs = _pairs(shares, groups.filter("all_terms > 0"), blocks).unionByName(zero)
