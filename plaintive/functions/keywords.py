@@ -12,12 +12,13 @@ tables and streams, without a join or a shuffle.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .columns import once
+
 
 @dataclass(frozen=True)
 class RuleSet:
@@ -42,11 +43,6 @@ def _constant(rows: list, ddl: str) -> Column:
     return F.from_json(F.lit(json.dumps(rows)), ddl)
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _quote(keyword: str) -> str:
     return "\\Q" + keyword.replace("\\E", "\\E\\\\E\\Q") + "\\E"
 
@@ -61,9 +57,9 @@ def matching_rules(text: Column, rs: RuleSet, whole_tokens: bool = False) -> Col
         for row in rows:
             row["pattern"] = "(?<![\\p{L}\\p{N}])" + _quote(row["keyword"]) + "(?![\\p{L}\\p{N}])"
         rules = _constant(rows, "array<struct<priority:int,label:string,keyword:string,pattern:string>>")
-        return _once(text, lambda t: F.filter(rules, lambda r: F.rlike(t, r["pattern"])))
+        return once(text, lambda t: F.filter(rules, lambda r: F.rlike(t, r["pattern"])))
     rules = _constant(rows, "array<struct<priority:int,label:string,keyword:string>>")
-    return _once(text, lambda t: F.filter(rules, lambda r: F.call_function("instr", t, r["keyword"]) > 0))
+    return once(text, lambda t: F.filter(rules, lambda r: F.call_function("instr", t, r["keyword"]) > 0))
 
 
 def keyword_bits(text: Column, groups: list[tuple[list[str], int]]) -> Column:
@@ -73,7 +69,7 @@ def keyword_bits(text: Column, groups: list[tuple[list[str], int]]) -> Column:
     def with_bit(t: Column, bits: Column, e: Column) -> Column:
         return bits.bitwiseOR(F.when(F.call_function("instr", t, e["k"]) > 0, e["b"]).otherwise(F.lit(0)))
 
-    return _once(text, lambda t: F.aggregate(entries, F.lit(0), lambda bits, e: with_bit(t, bits, e)))
+    return once(text, lambda t: F.aggregate(entries, F.lit(0), lambda bits, e: with_bit(t, bits, e)))
 
 
 def first_label(text: Column, rs: RuleSet, whole_tokens: bool = False) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ..schemas import RECORD_COLUMNS, WIRE_KEYS, WIRE_SCHEMA
+from .columns import once
 
 
 def _col(c: Column | str) -> Column:
@@ -20,6 +21,8 @@ _JSON_STRING = '"(?:[^"\\\\\\x00-\\x1f]++|\\\\.)*+"'
 
 # A number outside strings, after everything since the last one.
 _NUMBER = '\\G((?:[^"0-9-]++|"(?:[^"\\\\]++|\\\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# Stands before a number that was put between quotes, as text and as the reader writes it into nested JSON.
+_MARK = "\\u0001"
 
 
 def message_text(value: Column | str) -> Column:
@@ -28,6 +31,16 @@ def message_text(value: Column | str) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+def _without_strings(text: Column) -> Column:
+    return F.regexp_replace(text, _JSON_STRING, "")
+
+
+def _is_object(text: Column, rest: Column) -> Column:
+    alone, followed = F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit("["), text, F.lit(",0]"))
+    return F.coalesce(text.rlike("^[ \\t\\n\\r]*\\{") & ~rest.rlike("[\"']") & (F.json_array_length(alone) == 1)
+                      & (F.json_array_length(followed) == 2), F.lit(False))
+
+
 def is_json_object(text: Column | str) -> Column:
     """True when the text is exactly one valid JSON object (strict JSON, nothing trailing).
 
@@ -41,13 +54,20 @@ def is_json_object(text: Column | str) -> Column:
     brace. Duplicate keys are accepted, the last value winning. NULL text
     gives false.
     """
-    text = _col(text)
-    alone, followed = F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit("["), text, F.lit(",0]"))
-    starts_as_object = text.rlike("^[ \\t\\n\\r]*\\{")
-    skeleton = F.regexp_replace(text, _JSON_STRING, "")
-    no_stray_quotes = ~skeleton.rlike("[\"']")
-    return F.coalesce(starts_as_object & no_stray_quotes & (F.json_array_length(alone) == 1)
-                      & (F.json_array_length(followed) == 2), F.lit(False))
+    return once(_col(text), lambda t: _is_object(t, _without_strings(t)))
+
+
+def _fields(text: Column, rest: Column) -> Column:
+    """The four fields of a valid object. A reader rewrites numbers (1.10 becomes 1.1); between quotes, they keep their digits."""
+    marked = rest.rlike("[0-9]") & ~text.contains(_MARK)
+    quoted = F.when(marked, F.regexp_replace(text, _NUMBER, f'$1"\\{_MARK}$2"')).otherwise(text)
+
+    def field(value: Column) -> Column:
+        nested = F.regexp_replace(value, f'"\\{_MARK}([^"]*)"', "$1")
+        return F.when(~marked, value).when(value.startswith("\x01"), F.substring(value, 2, 1 << 30)).when(value.rlike("^[\\[{]"), nested).otherwise(value)
+
+    return once(F.from_json(quoted, WIRE_SCHEMA, {"mode": "PERMISSIVE"}),
+                lambda parsed: F.struct(*[field(parsed[k]).alias(c) for k, c in zip(WIRE_KEYS, RECORD_COLUMNS)]))
 
 
 def decode_value(value: Column | str) -> Column:
@@ -55,20 +75,12 @@ def decode_value(value: Column | str) -> Column:
 
     An object gives its four fields (a missing key or JSON null gives NULL,
     extra keys are ignored, a number, boolean, array or object becomes its
-    compact JSON text, escapes are decoded and strings are otherwise kept
-    exactly). NULL, empty, malformed or non-object values give four NULLs.
+    compact JSON text with all digits as sent, escapes are decoded and strings are otherwise kept
+    exactly). NULL, empty, malformed or non-object values give four NULLs. The message is checked and parsed once, however many fields are used.
     """
-    text = message_text(value)
-    ok = is_json_object(text)
-    parsed = F.from_json(text, WIRE_SCHEMA, {"mode": "PERMISSIVE"})
-    # A reader rewrites numbers (1.10 becomes 1.1); put between quotes, they keep their digits.
-    quoted = F.when(text.rlike(":[ \\t\\n\\r]*-?[0-9]"), F.from_json(F.regexp_replace(text, _NUMBER, '$1"$2"'), WIRE_SCHEMA, {"mode": "PERMISSIVE"}))
-
-    def field(key: str) -> Column:
-        nested = parsed[key].rlike("^[\\[{]")
-        return F.when(ok, F.when(nested | quoted.isNull(), parsed[key]).otherwise(quoted[key]))
-
-    return F.struct(*[field(k).alias(c) for k, c in zip(WIRE_KEYS, RECORD_COLUMNS)])
+    nothing = F.struct(*[F.lit(None).cast("string").alias(c) for c in RECORD_COLUMNS])
+    return once(message_text(value), lambda text: once(
+        _without_strings(text), lambda rest: F.when(_is_object(text, rest), _fields(text, rest)).otherwise(nothing)))
 
 
 def encode_record(title: Column | str = "title", body: Column | str = "body",

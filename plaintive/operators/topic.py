@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.times import parse_collected_utc, seconds_between, utc_date
-from ..functions.wire import decode_value, is_json_object
+from ..functions.wire import decode_value, is_json_object, message_text
 from ..schemas import RECORD_COLUMNS, SENTINEL_BODIES
 
 
@@ -17,10 +17,9 @@ def decode(messages: DataFrame, keep: tuple[str, ...] = ("topic_partition", "msg
 
 def with_quality_flags(messages: DataFrame) -> DataFrame:
     """Add ``_empty``, ``_object`` and the decoded fields."""
-    text = F.col("value").cast("string")
     empty = F.col("value").isNull() | (F.length("value") == 0)
     decoded = decode_value("value")
-    return messages.select("*", empty.alias("_empty"), is_json_object(text).alias("_object"), decoded.alias("_r"))
+    return messages.select("*", empty.alias("_empty"), is_json_object(message_text("value")).alias("_object"), decoded.alias("_r"))
 
 
 def first_copies(messages: DataFrame) -> DataFrame:

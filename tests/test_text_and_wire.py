@@ -8,6 +8,7 @@ from plaintive.functions.links import brand_from_link
 from plaintive.functions.text import clean_text, normalize_brand, strip_white
 from plaintive.functions.times import collected_date, parse_collected_utc, seconds_between, utc_date, utc_text, week_start
 from plaintive.functions.wire import decode_value, encode_record, is_json_object
+from plaintive.operators.topic import decode_quality
 
 
 def test_decode_values(spark):
@@ -18,6 +19,8 @@ def test_decode_values(spark):
         ('{"baslik":"x","extra":1}', ("x", None, None, None)),
         ('{"baslik":5}', ("5", None, None, None)),
         ('{"baslik": {"a": [1, 2]}, "link": true}', ('{"a":[1,2]}', None, "true", None)),
+        ('{"baslik": [1.10, 1E5, {"a": -0.50, "b": "1.10"}], "metin": 1.10, "link": "[1.10"}', ('[1.10,1E5,{"a":-0.50,"b":"1.10"}]', "1.10", "[1.10", None)),
+        ('{"baslik": "\\u00017", "extra": 1}', ("\u00017", None, None, None)),
         ('{"link": null, "metin": "\\u00e7ay  "}', (None, "çay  ", None, None)),
         ('oops', (None,) * 4),
         ('', (None,) * 4),
@@ -139,3 +142,16 @@ def test_utc_text_when_clocks_go_back(spark):
         assert [r.t for r in got] == moments
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_bytes_that_are_no_text_count_as_undecodable(spark):
+    # Made-up messages: one object holds bytes that no text has.
+    values = [b'{"link":"https://h/a/1"}', b'{"link":"\xff\xfe"}', b'{"metin":"x"}', b""]
+    rows = spark.createDataFrame([(0, i, dt.datetime(2025, 1, 1), v) for i, v in enumerate(values)],
+                                 "topic_partition int, msg_offset bigint, broker_ts timestamp, value binary")
+    assert decode_quality(rows).select("n_messages", "n_empty", "n_undecodable", "n_missing_link").collect() == [(4, 1, 1, 1)]
+
+
+def test_a_message_is_parsed_once(spark):
+    plan = spark.createDataFrame([(b"{}",)], "value binary").select(decode_value("value").alias("d")).select("d.*")
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
