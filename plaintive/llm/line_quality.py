@@ -45,7 +45,7 @@ def seed(signs: int) -> int:
     """The labels that a line may take in training: 1 content, 2 boilerplate, 3 either."""
     if signs & 0b11000110:  # marked, capitals, monotonous or divided
         return 2
-    return 1 if signs & 0b100000 and not signs & 0b11000 else 3  # a sentence, neither short nor repeated
+    return 3 if signs & 0b11000 else 1  # short or repeated lines may be either; nothing speaks against the others
 
 
 def repeat_words(words: list[str]) -> int:
@@ -162,12 +162,19 @@ def judge(text: str | None, model: LineModel, least_content: float = 0.5) -> dic
             "kept": not failed and share >= least_content}
 
 
-def fit_line_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", texts: int = 600, lines: int = 40) -> LineModel:
-    """Train on the first ``lines`` lines with words of about ``texts`` documents, chosen by the hash of their ids."""
+def stretches(signs: list[int], length: int = 10, most: int = 4) -> list[list[int]]:
+    """Up to ``most`` stretches of ``length`` neighbouring lines, evenly spread from the start to the end of a text."""
+    n = min(most, -(-len(signs) // length))
+    starts = [i * (len(signs) - length) // (n - 1) for i in range(n)] if n > 1 else [0] * n
+    return [signs[start:start + length] for start in starts]
+
+
+def fit_line_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", texts: int = 600, salt: int = 3) -> LineModel:
+    """Train on up to four stretches of ten lines from each of about ``texts`` documents, chosen by the hash of their ids and ``salt``."""
     own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    signs = per_value(docs.sparkSession, lambda text: lines_of(text or "")[0][:lines], "array<int>", F.col("text"))
-    found = sample_of(own, texts, "id", salt=3).select("id", signs.alias("signs")).collect()
-    return train([r["signs"] for r in sorted(found, key=lambda r: (r["id"] is None, r["id"], r["signs"]))])
+    signs = per_value(docs.sparkSession, lambda text: stretches(lines_of(text or "")[0]), "array<array<int>>", F.col("text"))
+    found = sample_of(own, texts, "id", salt=salt).select("id", signs.alias("signs")).collect()
+    return train([part for r in sorted(found, key=lambda r: (r["id"] is None, r["id"], r["signs"])) for part in r["signs"]])
 
 
 def judge_documents(docs: DataFrame, model: LineModel, text_col: str = "text", out: str = "verdict") -> DataFrame:

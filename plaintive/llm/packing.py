@@ -20,10 +20,11 @@ from collections import Counter
 from collections.abc import Callable
 from string import punctuation
 from unicodedata import normalize
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit, Sequence
@@ -32,12 +33,14 @@ from ..session import materialize, ship_package
 from .columns import per_few
 from .numbering import number_in_groups
 
-PIECES = "struct<tokens:bigint,pieces:array<struct<start:bigint,length:bigint,ids:binary>>>"
+PIECES = "struct<tokens:bigint,pieces:array<struct<start:bigint,length:bigint,ids_crc32:bigint,ids:binary>>>"
 #: Distinct words whose ids a Python worker keeps.
 REMEMBERED = 800_000
 BETWEEN = "\x02"
 #: Documents that are packed together if they have an order.
 STRETCH = 512
+#: Stretches whose sequences are added up together.
+SPAN = 1 << 16
 
 
 def word_tokenizer(file: str) -> Callable[[list[str]], list[bytes]]:
@@ -106,15 +109,15 @@ def word_tokenizer(file: str) -> Callable[[list[str]], list[bytes]]:
 _tokenizers: dict[str, Callable[[list[str]], list[bytes]]] = {}
 
 
-def pieces_of(text: Column, spark: SparkSession, tokenizer_file: str, length: int, end_id: int) -> Column:
-    """Each text's number of tokens, its end mark included, and its pieces of at most ``length`` tokens."""
+def pieces_of(text: Column, spark: SparkSession, tokenizer_file: str, length: int, end_id: int, keep_ids: bool) -> Column:
+    """Each text's number of tokens, its end mark included, and its pieces of at most ``length`` tokens; without ``keep_ids``, only their checksums."""
     end = end_id.to_bytes(4, "little")
 
     def cut(ids: bytes) -> dict:
         view, total = ids + end, len(ids) // 4 + 1
+        parts = [(at, view[4 * at:4 * (at + length)]) for at in range(0, total, length)]
         return {"tokens": total, "pieces": [
-            {"start": at, "length": min(length, total - at), "ids": view[4 * at:4 * (at + length)]}
-            for at in range(0, total, length)]}
+            {"start": at, "length": len(part) // 4, "ids_crc32": crc32(part), "ids": part if keep_ids else None} for at, part in parts]}
 
     def cut_all(texts: list[str | None]) -> list[dict]:
         if tokenizer_file not in _tokenizers:
@@ -179,48 +182,53 @@ def pack_stretch(lengths: list[int], length: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _pack_in_order(pieces: DataFrame, length: int) -> DataFrame:
-    """``pieces`` with sequence_id and offset, packed stretch by stretch of the documents' places in ``_place``."""
+    """``pieces`` with sequence_id and offset, packed stretch by stretch of the documents' places in ``_place``.
+
+    A first pass counts the sequences of each stretch. Where a stretch's sequences start is then a running sum, taken
+    within spans of stretches and over the spans, so the counts stay in tables at any size.
+    """
     ship_package(pieces.sparkSession)
     keyed = pieces.withColumn("_stretch", F.floor(F.col("_place") / STRETCH))
 
-    def packed(rows: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-        rows = rows.sort_by([("_place", "ascending"), ("start", "ascending")])
-        return rows, *pack_stretch(rows["length"].to_pylist(), length)
-
     def count(rows: pa.Table) -> pa.Table:
-        return pa.table({"stretch": rows["_stretch"][:1], "n": pa.array([int(packed(rows)[1].max()) + 1], pa.int64())})
+        rows = rows.sort_by([("_place", "ascending"), ("start", "ascending")])
+        sequence, _ = pack_stretch(rows["length"].to_pylist(), length)
+        return pa.table({"_stretch": rows["_stretch"][:1], "_n": pa.array([int(sequence.max()) + 1], pa.int64())})
 
     narrow = keyed.select("_stretch", "_place", "start", "length")
-    found = sorted(map(tuple, narrow.groupBy("_stretch").applyInArrow(count, "stretch bigint, n bigint").collect()))
-    ends = np.cumsum([n for _, n in found]).tolist()
-    firsts = {stretch: end - n for (stretch, n), end in zip(found, ends)}
+    counts = materialize(narrow.groupBy("_stretch").applyInArrow(count, "_stretch bigint, _n bigint")
+                         .withColumn("_span", F.floor(F.col("_stretch") / SPAN)), "sequence-counts")
+    before = lambda keys, order: F.coalesce(F.sum("_n").over(Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    spans = counts.groupBy("_span").agg(F.sum("_n").alias("_n")).select("_span", before([], "_span").alias("_earlier"))
+    firsts = counts.withColumn("_within", before(["_span"], "_stretch")).join(spans, "_span").select(
+        "_stretch", (F.col("_earlier") + F.col("_within")).alias("_first"))
 
     def place(rows: pa.Table) -> pa.Table:
-        rows, sequence, offset = packed(rows)
-        first = firsts[rows["_stretch"][0].as_py()]
-        return rows.drop_columns(["_stretch"]).append_column("sequence_id", pa.array(sequence + first)).append_column("offset", pa.array(offset))
+        rows = rows.sort_by([("_place", "ascending"), ("start", "ascending")])
+        sequence, offset = pack_stretch(rows["length"].to_pylist(), length)
+        return rows.drop_columns(["_stretch"]).append_column("_nth", pa.array(sequence)).append_column("offset", pa.array(offset)).append_column(
+            "_stretch", rows["_stretch"])
 
     kinds = ", ".join(f"`{c}` {t}" for c, t in pieces.dtypes)
-    return keyed.groupBy("_stretch").applyInArrow(place, f"{kinds}, sequence_id bigint, offset bigint")
+    placed = keyed.groupBy("_stretch").applyInArrow(place, f"{kinds}, _nth bigint, offset bigint, _stretch bigint")
+    return placed.join(firsts, "_stretch").withColumn("sequence_id", F.col("_first") + F.col("_nth"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
-                   length: int = 4096, end_id: int = 2, place_col: str | None = None) -> DataFrame:
+                   length: int = 4096, end_id: int = 2, place_col: str | None = None, keep_ids: bool = True) -> DataFrame:
     """One row for each piece of a document: its token ids, where it starts and where it went.
 
     Columns: ``id_col``, start, length, ids (little-endian 32-bit integers), ids_crc32 (their
     checksum), doc_tokens, sequence_id and offset. The pieces of a sequence, joined by offset,
     are its tokens. A null text is an
     empty one and consists of the end mark alone. Each token lies in exactly one piece. If ``place_col`` holds the
-    documents' places 0, 1, 2, ... in an order, sequences follow it.
+    documents' places 0, 1, 2, ... in an order, sequences follow it. Without ``keep_ids``, ids is null and only checksums are stored and moved.
     """
     spark = docs.sparkSession
     place = F.col(place_col) if place_col else F.lit(None).cast("bigint")
-    cut = docs.select(F.col(id_col).alias("id"), place.alias("_place"), pieces_of(F.col(text_col), spark, tokenizer_file, length, end_id).alias("x"))
+    cut = docs.select(F.col(id_col).alias("id"), place.alias("_place"), pieces_of(F.col(text_col), spark, tokenizer_file, length, end_id, keep_ids).alias("x"))
     pieces = materialize(cut.select("id", "_place", F.col("x.tokens").alias("doc_tokens"), F.explode("x.pieces").alias("p"))
                          .select("id", "_place", "doc_tokens", "p.*"), "pieces")
-    # Before the rows move, so that a caller who needs only checksums moves no ids.
-    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
     if place_col:
         return _pack_in_order(pieces, length).select(
             F.col("id").alias(id_col), "start", "length", "ids", "ids_crc32", "doc_tokens", "sequence_id", "offset")

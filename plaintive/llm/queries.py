@@ -89,7 +89,7 @@ def document_line_quality(spark: SparkSession, base: str) -> DataFrame:
 def packed_documents(spark: SparkSession, base: str, tokenizer_file: str | None = None) -> DataFrame:
     """Where every document's tokens lie in packed sequences of 4096, with a checksum of each piece. The tokenizer file is by default in TOKENIZER_DIR."""
     file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack_documents(read_table(spark, base, "documents"), file).drop("ids")
+    return packing.pack_documents(read_table(spark, base, "documents"), file, keep_ids=False).drop("ids")
 
 
 def documents_like_benchmark(spark: SparkSession, base: str) -> DataFrame:

@@ -146,6 +146,12 @@ class _Member:
             size -= len(piece)
             yield piece
 
+    def finish(self) -> bytes:
+        """Read to the member's end; the first of the bytes that were left over."""
+        while self.more():
+            self.ready = self.ready[:8]
+        return self.ready
+
 
 def _fields(head: bytes) -> dict[str, str]:
     lines = (x.partition(":") for x in head.decode("utf-8", "replace").split("\r\n")[1:])
@@ -156,25 +162,28 @@ def read_records(stream, keep_payload: bool = False) -> Iterator[dict]:
     """The records of one archive in order.
 
     ``problem`` says what is wrong with a record and is null if all is well.
-    After a broken member or length nothing more can be located,
-    so that record is the last.
+    Reading goes on with the next gzip member after a record with a wrong head or length. After a
+    broken member nothing more can be located, so that record is the last.
     """
     rest = b""
     while rest := rest or stream.read(CHUNK):
         row = dict.fromkeys(("record_id", "record_type", "target_uri", "refers_to", "payload_bytes", "payload_digest", "payload", "problem"))
         try:
             member = _Member(stream, rest)
-            head = _fields(member.until(b"\r\n\r\n"))
-            row |= {"record_id": head.get("warc-record-id", "").strip("<>"), "record_type": head.get("warc-type"),
-                    "target_uri": head.get("warc-target-uri"), "refers_to": head.get("warc-refers-to", "").strip("<>") or None,
-                    "payload_digest": head.get("warc-payload-digest", "").removeprefix("sha1:") or None}
-            _read_block(member, int(head["content-length"]), head, row, keep_payload)
-            if b"".join(iter(lambda: member.ready if member.more() else b"", b"")) or member.ready != b"\r\n\r\n":
+            try:
+                head = _fields(member.until(b"\r\n\r\n"))
+                row |= {"record_id": head.get("warc-record-id", "").strip("<>"), "record_type": head.get("warc-type"),
+                        "target_uri": head.get("warc-target-uri"), "refers_to": head.get("warc-refers-to", "").strip("<>") or None,
+                        "payload_digest": head.get("warc-payload-digest", "").removeprefix("sha1:") or None}
+                _read_block(member, int(head["content-length"]), head, row, keep_payload)
+            except (KeyError, ValueError) as error:
+                row["problem"] = str(error)
+            if member.finish() != b"\r\n\r\n":
                 row["problem"] = row["problem"] or "a record is longer than its length says"
             rest = member.rest
             yield row
-        except (EOFError, KeyError, ValueError, zlib.error) as error:
-            yield row | {"problem": str(error) or type(error).__name__}
+        except (EOFError, zlib.error) as error:
+            yield row | {"problem": str(error)}
             return
 
 

@@ -40,6 +40,21 @@ def test_damaged_archives_are_reported():
     assert read(b"") == [] and read(b"no archive")[0] is not None
 
 
+def test_records_that_end_anywhere_around_a_chunk_are_sound(monkeypatch):
+    monkeypatch.setattr(warc, "CHUNK", 512)
+    sizes = range(600)
+    archive = b"".join(warc.gzip_member(warc.record(f"urn:page:{n}", "http://a.example", "2025-01-01T00:00:00Z", b"x" * n, None)) for n in sizes)
+    found = list(warc.read_records(io.BytesIO(archive)))
+    assert [r["payload_bytes"] for r in found] == list(sizes) and not any(r["problem"] for r in found)
+
+
+def test_reading_goes_on_after_a_record_with_a_wrong_head():
+    good = warc.record("urn:page:1", "http://a.example", "2025-01-01T00:00:00Z", b"payload", None)
+    wrong = [b"WARC/1.1\r\nX: " + b"y" * (3 << 20) + good[8:], good.replace(b"Content-Length", b"Content-Width", 1), good[:-9]]
+    found = [r["problem"] for r in warc.read_records(io.BytesIO(b"".join(warc.gzip_member(x) for x in [*wrong, good])))]
+    assert len(found) == 4 and all(found[:3]) and found[3] is None
+
+
 def brute(vectors, query, k):
     scores = [(-int(np.dot(vectors[query], v)), i) for i, v in vectors.items() if i != query and len(v) == len(vectors[query])]
     return [(i, -s) for s, i in sorted(scores)[:k]]
