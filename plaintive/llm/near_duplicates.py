@@ -6,9 +6,11 @@ function a document keeps the few k-mers of least hash, in text order
 (Marcais et al., 2019). Two documents agree on such a tuple with a chance that
 falls with their edit distance and not only with their common content.
 
-Equal documents are merged first. Those that share a tuple are compared with a few
-representatives of that tuple, and again with others until all are connected or no pair is left, so a group
-of n copies gives a multiple of n candidates and not n squared. Each candidate is verified by aligning the two
+Equal documents are merged first. Those that share a tuple form a group. Each is compared with the group's best-known
+member, the one that shares most tuples with others: the original, where the rest are its copies. So a group
+of n copies gives n candidates and not n squared. Documents that also share a common passage with many unrelated ones stay
+unconnected at first. Their groups are split by rare words, which texts that are alike have in common, and the few that still meet are compared in pairs.
+Each candidate is verified by aligning the two
 word sequences in a band around the diagonal. Verified links are then joined into classes.
 """
 
@@ -17,22 +19,27 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.graph import components_within_groups
+from ..operators.graph import connected_components
 from ..session import materialize
 from .columns import per_value
 
 WORD = re.compile(r"\w+")
 #: Words in a k-mer.
 RUN = 5
-SKETCHES = 32
+SKETCHES = 64
 #: K-mers in a tuple.
-TUPLE = 3
+TUPLE = 2
+#: Pairs of rare words by which a group is split.
+SPLITS = 16
+#: Different word codes that are stored.
+CODES = 1 << 16
 SKETCH = "struct<digest:binary,words:binary,tuples:array<bigint>>"
 #: Largest product of band width, pairs and words that is aligned at once.
 CELLS = 1 << 21
@@ -220,20 +227,79 @@ def _verified(pairs: DataFrame, least: float) -> DataFrame:
     return pairs.withColumn("ok", aligned.asNondeterministic()("words_a", "words_b")).filter("ok").select("a", "b")
 
 
+def word_counts(texts: DataFrame) -> np.ndarray:
+    """In how many texts each word code occurs; each task sends at most one row per code."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CODES, np.int64)
+        for batch in batches:
+            for words in batch.column(0):
+                total[np.unique(np.frombuffer(words.as_py(), np.uint16))] += 1
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used])], ["code", "n"])
+
+    result = np.zeros(CODES, np.int64)
+    for code, n in texts.select("words").mapInArrow(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n")).collect():
+        result[code] = n
+    return result
+
+
+def rare_pairs(words: bytes, counts: np.ndarray) -> list[int]:
+    """For each of several hash functions, the two words of least hash among the rarer half of a text's words.
+
+    Texts of similarity 0.8 have over half of these words in common and agree on at least one pair in 99 of 100 cases.
+    """
+    codes = np.unique(np.frombuffer(words, np.uint16)).astype(np.uint64)
+    codes = codes[np.argsort(counts[codes], kind="stable")][:len(codes) // 2 + 1]
+    hashes = _mix(codes + np.arange(1, SPLITS + 1, dtype=np.uint64)[:, None] * np.uint64(CODES))
+    hashes.sort(axis=1)
+    return _mix(hashes[:, 0] + hashes[:, min(1, hashes.shape[1] - 1)] * np.uint64(3)).view(np.int64).tolist()
+
+
+def _links(rows: DataFrame, words: DataFrame, least: float) -> DataFrame:
+    """``(a, b)`` that connect the similar ones among texts ``(id, size)`` that share a ``key``."""
+    def alike(pairs: DataFrame) -> DataFrame:
+        side = lambda name: words.select(F.col("id").alias(name), F.col("words").alias(f"words_{name}"))
+        return materialize(_verified(pairs.join(side("a"), "a").join(side("b"), "b"), least), "links")
+
+    near = lambda size, other: F.least(size, other) >= F.greatest(size, other) * least - 1e-6
+    known = rows.join(rows.groupBy("key").count(), "key").groupBy("id").agg(F.sum("count").alias("known"))
+    known = rows.join(known, "id")
+    best = known.groupBy("key").agg(F.max(F.struct("known", "id", "size")).alias("best"))
+    pairs = rows.join(best, "key").filter((F.col("id") != F.col("best.id")) & near(F.col("size"), F.col("best.size")))
+    compared = materialize(pairs.select(F.least("id", "best.id").alias("a"), F.greatest("id", "best.id").alias("b")).distinct(), "first-candidates")
+    links = alike(compared)
+
+    component = F.coalesce("component", "id").alias("component")
+    members = materialize(rows.join(connected_components(links).withColumnRenamed("node", "id"), "id", "left").select("key", "id", "size", component), "connected-groups")
+    apart = members.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).filter("_low != _high").select("key")
+    members = materialize(members.join(apart, "key", "left_semi"), "open-groups")
+    texts = materialize(words.join(members.select("id").distinct(), "id", "left_semi"), "open-texts")
+    counts = word_counts(texts)
+    split = texts.select("id", F.explode(per_value(rows.sparkSession, lambda words: rare_pairs(words, counts), "array<bigint>", F.col("words"))).alias("split"))
+    parts = materialize(members.join(split, "id").select(F.xxhash64("key", "split").alias("part"), "id", "size", "component"), "group-parts")
+    apart = parts.groupBy("part").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).filter("_low != _high").select("part")
+    one = parts.join(apart, "part", "left_semi")
+    two = one.select("part", F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("component_b"))
+    pairs = one.join(two, "part").filter((F.col("id") < F.col("b")) & (F.col("component") != F.col("component_b")) & near(F.col("size"), F.col("size_b")))
+    pairs = materialize(pairs.select(F.col("id").alias("a"), "b").distinct().join(compared, ["a", "b"], "left_anti"), "last-candidates")
+    return links.unionByName(alike(pairs))
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.8) -> DataFrame:
-    """``(id_col, class_id, is_copy)`` for each row: the least id of its class, and whether an earlier row has the same words.
+    """``(id_col, class_id, is_copy, text_hash)`` for each row: the least id of its class, and whether an earlier row has the same words.
 
     Two documents are linked if their word sequences have an edit similarity of at
     least ``least``; a class holds all that links connect. Null and empty texts
     are equal to each other. Rows without an id form no class and are left out; a repeated id counts as one document
-    in each class that its texts belong to.
+    in each class that its texts belong to; ``text_hash`` (``xxhash64`` of the text) tells its rows apart.
     """
     spark = docs.sparkSession
     sketched = materialize(
-        docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), per_value(spark, sketch, SKETCH, F.col(text_col)).alias("s"))
-        .select("id", "s.*"), "sketches")
+        docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
+                                                  per_value(spark, sketch, SKETCH, F.col(text_col)).alias("s"))
+        .select("id", "text_hash", "s.*"), "sketches")
     equal = materialize(sketched.groupBy("digest").agg(F.min("id").alias("first")), "equal-texts")
-    members = sketched.select("id", "digest").join(equal, "digest").select("id", "first")
+    members = sketched.select("id", "text_hash", "digest").join(equal, "digest").select("id", "text_hash", "first")
     texts = sketched.join(equal.withColumnRenamed("first", "id"), ["digest", "id"], "left_semi").dropDuplicates(["id", "digest"])
     rows = texts.select("id", (F.octet_length("words") / 2).cast("bigint").alias("size"), F.explode("tuples").alias("key"))
     shared = rows.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("key")
@@ -242,11 +308,6 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     involved = rows.select("id").distinct().hint("merge")
     words = materialize(texts.select("id", "words").join(involved, "id", "left_semi").dropDuplicates(["id"]), "candidate-words")
 
-    def alike(pairs: DataFrame) -> DataFrame:
-        sides = (pairs.join(words.select(F.col("id").alias("a"), F.col("words").alias("words_a")), "a")
-                 .join(words.select(F.col("id").alias("b"), F.col("words").alias("words_b")), "b"))
-        return _verified(sides, least)
-
-    classes = components_within_groups(rows, alike, least)
+    classes = connected_components(_links(rows, words, least))
     return (members.join(classes, F.col("first") == F.col("node"), "left")
-            .select(F.col("id").alias(id_col), F.coalesce("component", "first").alias("class_id"), (F.col("id") != F.col("first")).alias("is_copy")))
+            .select(F.col("id").alias(id_col), F.coalesce("component", "first").alias("class_id"), (F.col("id") != F.col("first")).alias("is_copy"), "text_hash"))

@@ -76,7 +76,7 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
 
 def document_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """The class of near-identical texts that every document belongs to."""
-    return near_duplicates.near_duplicate_classes(read_table(spark, base, "documents"))
+    return near_duplicates.near_duplicate_classes(read_table(spark, base, "documents")).drop("text_hash")
 
 
 def document_line_quality(spark: SparkSession, base: str) -> DataFrame:
