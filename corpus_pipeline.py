@@ -26,11 +26,12 @@ def keep_content(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep one document of each class of near-identical texts: the one with the least id.
 
-    Documents without an id can't be told apart and stay.
+    Documents without an id can't be told apart and stay. Different texts under one id are different documents.
     """
+    text_hash = F.xxhash64("text").alias("text_hash")
     classes = near_duplicates.near_duplicate_classes(docs)
-    gone = materialize(classes.filter("doc_id != class_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    gone = materialize(classes.filter("doc_id != class_id").select("doc_id", "text_hash").distinct(), "near-duplicates")
+    return docs.select("*", text_hash).join(gone, ["doc_id", "text_hash"], "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
