@@ -1,8 +1,8 @@
-"""Stored tables with one row per key, updated by streaming jobs while others read them.
+"""Tables of changes with one current row per key, kept up to date by streaming jobs.
 
-The table is split by a hash of the key into buckets, and an update writes only the
-buckets it touches anew. Files are never changed: a small version table says which folder holds
-each bucket, and readers follow the newest complete version.
+Each batch appends its changed rows as plain Parquet files. Readers take all rows and keep one per key, so
+they may read at any moment, and a batch that is repeated after a failure changes nothing. Compact a table now and
+then, while no job writes to it.
 """
 
 from __future__ import annotations
@@ -10,57 +10,24 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from .tables import child_folders
+from .tables import replace_table, standing_path
 
-VERSION_DDL = "bucket int, folder string"
-#: Buckets of a table unless told otherwise. Choose so many that one bucket's rows fit a task.
-BUCKETS = 32
 
+def add_changes(rows: DataFrame, path: str) -> None:
+    """Append rows to the table at ``path``, in a new folder."""
+    rows.write.parquet(f"{path.rstrip('/')}/changes-{uuid.uuid4().hex}")
 
-def _current(spark: SparkSession, path: str) -> tuple[int, dict[int, str]]:
-    """The newest complete version and its folder for each bucket; at most one row per bucket."""
-    newest = max(child_folders(spark, f"{path}/versions", "_SUCCESS"), default=None)
-    if newest is None:
-        return 0, {}
-    rows = spark.read.schema(VERSION_DDL).parquet(f"{path}/versions/{newest}").collect()
-    return int(newest.split("-")[0]), {r.bucket: r.folder for r in rows}
 
+def read_keyed(spark: SparkSession, path: str, ddl: str, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The table as of now, empty before its first batch; ``pick`` keeps one row per key, whatever their order and repetition."""
+    found = standing_path(spark, path)
+    if found is None:
+        return spark.createDataFrame([], ddl)
+    return pick(spark.read.schema(ddl).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(found))
 
-def _read(spark: SparkSession, folders: list[str], ddl: str) -> DataFrame:
-    return spark.read.schema(ddl).parquet(*folders) if folders else spark.createDataFrame([], ddl)
 
-
-def read_keyed(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """The table as of now; empty before its first update."""
-    return _read(spark, sorted(_current(spark, path.rstrip("/"))[1].values()), ddl)
-
-
-def merge_keyed(rows: DataFrame, path: str, ddl: str, keys: list[str], pick: Callable[[DataFrame], DataFrame], buckets: int = BUCKETS) -> None:
-    """Merge rows into the table at ``path`` and publish the next version.
-
-    ``pick`` keeps one row per key. If its choice doesn't depend on order or repetition, an update
-    that is repeated after a failure changes nothing. One job may write at a time, always with the same
-    ``buckets``. Replaced folders stay for readers of earlier versions; remove them by age.
-    """
-    spark, path = rows.sparkSession, path.rstrip("/")
-    version, folders = _current(spark, path)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-    fresh = pick(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        touched = [r[0] for r in fresh.select(bucket).distinct().collect()]  # at most one row per bucket
-        if not touched:
-            return
-        stored = _read(spark, [folders[b] for b in touched if b in folders], ddl)
-        merged = pick(fresh.select(stored.columns).unionByName(stored)).withColumn("bucket", bucket)
-        data = f"{path}/data/{uuid.uuid4().hex}"
-        merged.repartition("bucket").write.partitionBy("bucket").parquet(data)
-    finally:
-        fresh.unpersist()
-    folders |= {b: f"{data}/bucket={b}" for b in touched}
-    # An unfinished version of a job that died has no success mark and another name, so it is never read.
-    spark.createDataFrame(sorted(folders.items()), VERSION_DDL).coalesce(1).write.parquet(
-        f"{path}/versions/{version + 1:012d}-{uuid.uuid4().hex[:8]}")
+def compact_keyed(spark: SparkSession, path: str, ddl: str, pick: Callable[[DataFrame], DataFrame]) -> str | None:
+    """Replace the table's files by new ones that hold only current rows; returns where the old ones now lie, for removal."""
+    return replace_table(spark, read_keyed(spark, path, ddl, pick), path)

@@ -38,24 +38,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def child_folders(spark: SparkSession, path: str, holding: str) -> list[str]:
-    """Names of the folders under ``path`` that hold a file called ``holding``."""
-    p, fs = _fs(spark, f"{path}/*/{holding}")
-    return [status.getPath().getParent().getName() for status in fs.globStatus(p) or []]
-
-
-def read_replaceable(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table that :func:`replace_table` rewrites, at any moment.
+def standing_path(spark: SparkSession, path: str) -> str | None:
+    """Where the table that :func:`replace_table` rewrites at ``path`` lies at this moment; None if there is none.
 
     Between the two renames of a replacement, or for good if the job died
-    there, nothing lies at ``path``; the old contents are then read where they were moved to.
+    there, nothing lies at ``path`` itself; the old contents are where they were moved to.
     """
     p, fs = _fs(spark, path.rstrip("/"))
-    if not fs.exists(p):
-        aside = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.previous-*")) or []
-        if newest := max(aside, key=lambda x: (x.getModificationTime(), x.getPath().toString()), default=None):
-            return spark.read.parquet(newest.getPath().toString())
-    return spark.read.parquet(path)
+    if fs.exists(p):
+        return p.toString()
+    aside = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.previous-*")) or []
+    newest = max(aside, key=lambda x: (x.getModificationTime(), x.getPath().toString()), default=None)
+    return newest and newest.getPath().toString()
+
+
+def read_replaceable(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table that :func:`replace_table` rewrites, at any moment."""
+    return spark.read.parquet(standing_path(spark, path) or path)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> str | None:

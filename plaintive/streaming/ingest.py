@@ -7,8 +7,8 @@ Sinks are chosen for exactly-once results under restarts:
 * ``foreachBatch`` jobs write one folder per batch id and replace it when a
   batch is replayed, so a restart in the middle of a batch adds nothing twice;
 * stateful aggregations run in update mode without a watermark (every
-  message counts however late it arrives) and fold the updated groups of
-  each batch into a table of current totals (:mod:`plaintive.sources.keyed`).
+  message counts however late it arrives) and append the updated groups of
+  each batch to a table; its latest rows are the current totals (:mod:`plaintive.sources.keyed`).
 
 State lives in the checkpoint; :func:`plaintive.session.use_rocksdb_state`
 selects the RocksDB state store for large state.
@@ -31,7 +31,7 @@ from ..functions.wire import decode_value, is_json_object, message_text
 from ..operators.complaints import first_per_key
 from ..operators.severity import rule_decision
 from ..schemas import FALLBACK_SECTOR, RECORD_COLUMNS, SENTINEL_BODIES
-from ..sources.keyed import merge_keyed, read_keyed
+from ..sources.keyed import add_changes, read_keyed
 
 log = logging.getLogger(__name__)
 
@@ -149,15 +149,15 @@ def severity_triage(stream: DataFrame, high: RuleSet, low: RuleSet, path: str, c
         .option("checkpointLocation", checkpoint).trigger(**(trigger or BACKLOG)).start()
 
 
-def _keep_totals(agg: DataFrame, keys: list[str], ddl: str, path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    """Fold each batch's updated groups into a table of current totals; a group's latest batch wins."""
-    latest = lambda rows: first_per_key(rows, keys, [F.col("batch_id").desc()])
+def _keep_totals(agg: DataFrame, path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Append each batch's updated groups to a table, with the number of the batch."""
+    return (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**(trigger or BACKLOG))
+            .foreachBatch(lambda batch, batch_id: add_changes(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path)).start())
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, ddl, keys, latest)
 
-    return (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or BACKLOG)).foreachBatch(merge).start())
+def _totals(spark: SparkSession, path: str, ddl: str, *keys: str) -> DataFrame:
+    """Each group as its latest batch left it."""
+    return read_keyed(spark, path, ddl, lambda rows: first_per_key(rows, list(keys), [F.col("batch_id").desc()])).drop("batch_id")
 
 
 HOURLY_DDL = "window_start timestamp, brand string, n_messages bigint, batch_id bigint"
@@ -171,11 +171,11 @@ def brand_hourly_counts(stream: DataFrame, path: str, checkpoint: str,
     rows = decoded(stream).withColumn("brand", brand_from_link("link")).filter(F.col("brand").isNotNull())
     agg = rows.groupBy(F.window("broker_ts", "1 hour").start.alias("window_start"), "brand") \
         .agg(F.count(F.lit(1)).alias("n_messages"))
-    return _keep_totals(agg, ["window_start", "brand"], HOURLY_DDL, path, checkpoint, trigger)
+    return _keep_totals(agg, path, checkpoint, trigger)
 
 
 def hourly_counts(spark: SparkSession, path: str) -> DataFrame:
-    return read_keyed(spark, path, HOURLY_DDL).drop("batch_id")
+    return _totals(spark, path, HOURLY_DDL, "window_start", "brand")
 
 
 def sector_link_counts(stream: DataFrame, sector_rules: RuleSet, path: str, checkpoint: str,
@@ -190,11 +190,11 @@ def sector_link_counts(stream: DataFrame, sector_rules: RuleSet, path: str, chec
     label = first_label(norm, sector_rules)
     sector = F.when(norm.isNull() | (norm == ""), F.lit(FALLBACK_SECTOR)).otherwise(F.coalesce(label, F.lit(FALLBACK_SECTOR)))
     agg = rows.groupBy(sector.alias("sector"), "link").agg(F.count(F.lit(1)).alias("n_messages"))
-    return _keep_totals(agg, ["sector", "link"], SECTOR_DDL, path, checkpoint, trigger)
+    return _keep_totals(agg, path, checkpoint, trigger)
 
 
 def sector_running_totals(spark: SparkSession, path: str) -> DataFrame:
-    per_link = read_keyed(spark, path, SECTOR_DDL)
+    per_link = _totals(spark, path, SECTOR_DDL, "sector", "link")
     return per_link.groupBy("sector").agg(F.sum("n_messages").cast("long").alias("n_messages"),
                                           F.count(F.lit(1)).cast("long").alias("n_links"))
 
@@ -207,11 +207,11 @@ def sentinel_hours(stream: DataFrame, path: str, checkpoint: str,
     agg = rows.groupBy(F.window("broker_ts", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.sum(F.coalesce(F.col("body").isin(*SENTINEL_BODIES), F.lit(False)).cast("long")).alias("n_sentinel"))
-    return _keep_totals(agg, ["window_start"], SENTINEL_DDL, path, checkpoint, trigger)
+    return _keep_totals(agg, path, checkpoint, trigger)
 
 
 def sentinel_alerts(spark: SparkSession, path: str, min_messages: int = 5, min_share: float = 0.2) -> DataFrame:
-    hours = read_keyed(spark, path, SENTINEL_DDL)
+    hours = _totals(spark, path, SENTINEL_DDL, "window_start")
     hours = hours.withColumn("share", F.col("n_sentinel") / F.col("n_messages"))
     return hours.filter((F.col("n_messages") >= min_messages) & (F.col("share") > min_share)).select(
         "window_start", F.col("n_messages").cast("long"), F.col("n_sentinel").cast("long"), "share")

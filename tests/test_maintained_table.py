@@ -6,7 +6,7 @@ import json
 from plaintive.schemas import MESSAGE_SCHEMA
 from plaintive.sources.topic import read_topic_folder
 from plaintive.streaming.__main__ import main
-from plaintive.streaming.best_records import maintain_best_records, merge_records, read_best_records
+from plaintive.streaming.best_records import compact_best_records, maintain_best_records, read_best_records
 
 SITE = "https://www.sikayetler.example"
 # Made-up complaints: (title, body, link, collection time).
@@ -32,7 +32,7 @@ def _table(spark, path):
 
 def test_restarts_batches_and_order_change_nothing(spark, tmp_path):
     topic, table, progress = (str(tmp_path / name) for name in ("topic", "table", "progress"))
-    run = lambda: maintain_best_records(read_topic_folder(spark, topic, max_files_per_trigger=1), table, progress, buckets=4).awaitTermination()
+    run = lambda: maintain_best_records(read_topic_folder(spark, topic, max_files_per_trigger=1), table, progress).awaitTermination()
     _send(spark, topic, LATER, 10)
     run()
     before = read_best_records(spark, table)
@@ -42,19 +42,23 @@ def test_restarts_batches_and_order_change_nothing(spark, tmp_path):
     run()
     assert _table(spark, table) == BEST
     assert {tuple(r) for r in before.collect()} == old  # a reader of the earlier version isn't disturbed
-    again = spark.createDataFrame(EARLY + LATER, "title string, body string, link string, collected_at string").filter("link is not null")
-    merge_records(again, table, 4)  # as when a batch is replayed after a failure
+    run = lambda: maintain_best_records(read_topic_folder(spark, topic), table, f"{progress}-anew").awaitTermination()
+    run()  # all messages once more, as when progress was lost
     assert _table(spark, table) == BEST
 
 
-def test_unfinished_version_is_not_read(spark, tmp_path):
-    table = str(tmp_path / "table")
+def test_compacting_keeps_the_table(spark, tmp_path):
+    topic, table, progress = (str(tmp_path / name) for name in ("topic", "table", "progress"))
     assert read_best_records(spark, table).collect() == []
-    records = spark.createDataFrame([r for r in EARLY + LATER if r[2]], "title string, body string, link string, collected_at string")
-    merge_records(records, table, 2)
-    (tmp_path / "table/versions/000000000002-dead").mkdir()  # where a job died before it was done
-    assert _table(spark, table) == BEST
-    merge_records(records, table, 2)
+    run = lambda: maintain_best_records(read_topic_folder(spark, topic), table, progress).awaitTermination()
+    _send(spark, topic, EARLY, 0)
+    run()
+    old = compact_best_records(spark, table)
+    (tmp_path / "table").rename(tmp_path / "away")  # as between the two renames of a replacement
+    assert old and read_best_records(spark, table).count() == 3
+    (tmp_path / "away").rename(tmp_path / "table")
+    _send(spark, topic, LATER, 10)
+    run()
     assert _table(spark, table) == BEST
 
 
