@@ -17,6 +17,7 @@ from ..sources.tables import read_table
 from ..sources.topic import read_topic_table
 from ..streaming import ingest as S
 from ..streaming.best_records import maintain_best_records, read_best_records
+from ..streaming.recent_links import PASSED_DDL, drop_recent_repeats
 from . import labels as _labels
 from . import topic as _topic
 from ._sql import brand_of, clean_of, sector_of
@@ -60,6 +61,14 @@ def stream_dedup_links(spark: SparkSession, base: str) -> DataFrame:
     return S.read_sink(spark, f"{root}/links", "link string, title string, body string, collected_at string")
 
 
+def stream_dedup_recent_links(spark: SparkSession, base: str) -> DataFrame:
+    """The messages of the topic stream without those that repeat a link within a week."""
+    use_rocksdb_state(spark)
+    root = run_folder(spark, "recent-links")
+    _run(drop_recent_repeats(_stream(spark, base), f"{root}/messages", f"{root}/checkpoint"))
+    return S.read_sink(spark, f"{root}/messages", PASSED_DDL)
+
+
 def stream_new_links_vs_ledger(spark: SparkSession, base: str) -> DataFrame:
     """Each link of the topic stream once, unless the seen-link ledger already holds it."""
     use_rocksdb_state(spark)
@@ -129,6 +138,12 @@ MAINTAIN_COMPLAINT_TABLE_SQL = (
     "(body IS NOT NULL AND trim(regexp_replace(body, '[\\s\\p{Z}]', ' ', 'g')) <> '' AND body NOT IN ('Metin bulunamadı', 'Bağlantı Hatası')) DESC, "
     "try_strptime(collected_at, '%Y-%m-%d %H:%M:%S') ASC NULLS LAST, title ASC NULLS LAST, body ASC NULLS LAST, "
     f"collected_at ASC NULLS LAST) AS rn FROM {_D} WHERE link IS NOT NULL) WHERE rn = 1")
+STREAM_DEDUP_RECENT_LINKS_SQL = (
+    "WITH RECURSIVE m AS (SELECT *, row_number() OVER (PARTITION BY link ORDER BY broker_ts, topic_partition, msg_offset) AS nth "
+    f"FROM {_D} WHERE link IS NOT NULL), "
+    "passed AS (SELECT link, 1::BIGINT AS nth, broker_ts FROM m WHERE nth = 1 UNION ALL "
+    "SELECT p.link, min(m.nth), min(m.broker_ts) FROM passed p JOIN m ON m.link = p.link AND m.broker_ts > p.broker_ts + INTERVAL 7 DAY GROUP BY p.link) "
+    "SELECT topic_partition, msg_offset, broker_ts, title, body, link, collected_at FROM m SEMI JOIN passed USING (link, nth)")
 STREAM_SEVERITY_TRIAGE_SQL = (
     f"SELECT topic_partition, msg_offset, link, clean_text, {_labels._decision('clean_text')} AS rule_decision "
     f"FROM (SELECT *, {clean_of('body')} AS clean_text FROM {_D}) WHERE clean_text IS NOT NULL")
