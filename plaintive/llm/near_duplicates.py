@@ -272,11 +272,13 @@ def _links(rows: DataFrame, words: DataFrame, least: float) -> DataFrame:
     component = F.coalesce("component", "id").alias("component")
     members = materialize(rows.join(connected_components(links).withColumnRenamed("node", "id"), "id", "left").select("key", "id", "size", component), "connected-groups")
     apart = members.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).filter("_low != _high").select("key")
-    members = materialize(members.join(apart, "key", "left_semi"), "open-groups")
+    # Copies share many groups under one best-known member; as one group, they meet less often.
+    leaders = best.join(apart, "key", "left_semi").select("key", F.col("best.id").alias("leader"))
+    members = materialize(members.join(leaders, "key").select("leader", "id", "size", "component").distinct(), "open-groups")
     texts = materialize(words.join(members.select("id").distinct(), "id", "left_semi"), "open-texts")
     counts = word_counts(texts)
     split = texts.select("id", F.explode(per_value(rows.sparkSession, lambda words: rare_pairs(words, counts), "array<bigint>", F.col("words"))).alias("split"))
-    parts = materialize(members.join(split, "id").select(F.xxhash64("key", "split").alias("part"), "id", "size", "component"), "group-parts")
+    parts = materialize(members.join(split, "id").select(F.xxhash64("leader", "split").alias("part"), "id", "size", "component"), "group-parts")
     apart = parts.groupBy("part").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).filter("_low != _high").select("part")
     one = parts.join(apart, "part", "left_semi")
     two = one.select("part", F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("component_b"))
