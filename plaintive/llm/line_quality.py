@@ -111,8 +111,11 @@ def _expectations(state: np.ndarray, change: np.ndarray, signs: np.ndarray, allo
     return np.einsum("ntl,nts->ls", share, signs), (np.exp(np.minimum(steps, 0)) * there[:, 1:, None, None]).sum(axis=(0, 1))
 
 
-def train(texts: list[list[int]], rounds: int = 60, rate: float = 0.2, decay: float = 0.02) -> LineModel:
-    """Raise the likelihood of the seeds' labels by gradient ascent, other lines summed over both labels."""
+def train(texts: list[list[int]], rounds: int = 200, rate: float = 0.02, decay: float = 0.02) -> LineModel:
+    """Raise the likelihood of the seeds' labels by gradient ascent, other lines summed over both labels.
+
+    Much larger steps overshoot, and the weights then depend on the sample.
+    """
     state, change = np.zeros((2, len(SIGNS))), np.zeros((2, 2))
     texts = [x for x in texts if x]
     if not texts:  # nothing to learn from: everything is content
