@@ -26,8 +26,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit, Sequence
 
 from ..session import materialize, ship_package
 from .columns import per_few
@@ -52,20 +50,23 @@ def word_tokenizer(file: str) -> Callable[[list[str]], list[bytes]]:
     words are encoded together, with a control character of one token between
     them; those of letters alone skip the steps that would find nothing to change.
     """
+    from tokenizers import Tokenizer  # only packing needs this package
+    from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit, Sequence
+
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     full = Tokenizer.from_file(file)
     letters_only = Tokenizer(full.model)
     letters_only.pre_tokenizer = Sequence([CharDelimiterSplit(" "), ByteLevel(add_prefix_space=False, use_regex=False)])
     known: dict[str, bytes] = {"": b""}
 
-    def ids_of(text: str, tokenizer: Tokenizer = full) -> np.ndarray:
+    def ids_of(text: str, tokenizer=full) -> np.ndarray:
         return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     mark = ids_of(BETWEEN)
     if len(mark) != 1:
         raise ValueError("the tokenizer has no single token for the mark between words")
 
-    def each(words: list[str], tokenizer: Tokenizer) -> zip:
+    def each(words: list[str], tokenizer) -> zip:
         ids = ids_of(f" {BETWEEN} ".join(words), tokenizer) if words else mark[:0]
         data, ends = ids.tobytes(), [*(4 * np.flatnonzero(ids == mark[0])).tolist(), 4 * len(ids)]
         return zip(words, [data[start:end] for start, end in zip([0, *(e + 4 for e in ends)], ends)])
