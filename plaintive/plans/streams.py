@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 from ..functions.keywords import load_rule_set
 from ..session import run_folder, use_rocksdb_state
 from ..sources.tables import read_table
-from ..sources.topic import read_topic_table
+from ..sources.topic import read_topic_folder, read_topic_table
 from ..streaming import ingest as S
 from ..streaming.best_records import maintain_best_records, read_best_records
 from ..streaming.recent_links import PASSED_DDL, drop_recent_repeats
+from ..streaming.settle import SETTLED_DDL, settle_severity
 from . import labels as _labels
 from . import topic as _topic
 from ._sql import brand_of, clean_of, sector_of
 
+REPLIES_DDL = "batch_id bigint, links array<string>, texts array<string>, reply string, replied_at timestamp"
+
 
 def _stream(spark: SparkSession, base: str) -> DataFrame:
     return read_topic_table(spark, base, "complaint_messages")
@@ -88,6 +91,24 @@ def stream_severity_triage(spark: SparkSession, base: str) -> DataFrame:
                                                  "clean_text string, rule_decision string")
 
 
+def stream_settle_severity(spark: SparkSession, base: str) -> DataFrame:
+    """Every arriving complaint with its severity, from rules or from the first model reply within 30 days.
+
+    Once both stored streams are worked off, a mark says that nothing more will come, and the job
+    goes on from its checkpoint to settle the complaints that still wait.
+    """
+    use_rocksdb_state(spark)
+    root = run_folder(spark, "settle-severity")
+    rules = read_table(spark, base, "keyword_rules")
+    high, low = load_rule_set(rules, "severity_high"), load_rule_set(rules, "severity_low")
+    for ended in ("false", "true"):
+        spark.range(1).filter(ended).select(F.lit("2200-01-01").cast("timestamp").alias("at")).write.mode("append").parquet(f"{root}/marks")
+        replies = read_topic_table(spark, base, "severity_replies", schema=REPLIES_DDL)
+        marks = read_topic_folder(spark, f"{root}/marks", schema="at timestamp")
+        _run(settle_severity(_stream(spark, base), replies, marks, high, low, f"{root}/settled", f"{root}/checkpoint"))
+    return S.read_sink(spark, f"{root}/settled", SETTLED_DDL)
+
+
 def maintain_complaint_table(spark: SparkSession, base: str) -> DataFrame:
     """One best record per complaint link, maintained over the topic stream."""
     root = run_folder(spark, "best-records")
@@ -147,6 +168,14 @@ STREAM_DEDUP_RECENT_LINKS_SQL = (
 STREAM_SEVERITY_TRIAGE_SQL = (
     f"SELECT topic_partition, msg_offset, link, clean_text, {_labels._decision('clean_text')} AS rule_decision "
     f"FROM (SELECT *, {clean_of('body')} AS clean_text FROM {_D}) WHERE clean_text IS NOT NULL")
+STREAM_SETTLE_SEVERITY_SQL = (
+    f"WITH m AS (SELECT *, {_labels._decision('clean_text')} AS rule FROM (SELECT *, {clean_of('body')} AS clean_text FROM {_D}) WHERE clean_text IS NOT NULL), "
+    f"l AS (SELECT u.*, r.replied_at FROM ({_labels.UNPACK_SEVERITY_REPLIES_SQL}) u JOIN severity_replies r USING (batch_id) WHERE severity_source = 'model'), "
+    "f AS (SELECT topic_partition, msg_offset, min({'replied_at': l.replied_at, 'batch_id': l.batch_id, 'position': l.position, 'severity': l.severity}) AS x "
+    "FROM m JOIN l ON m.link = l.link AND l.replied_at BETWEEN m.broker_ts AND m.broker_ts + INTERVAL 30 DAY WHERE rule = 'llm' GROUP BY 1, 2) "
+    "SELECT topic_partition, msg_offset, link, clean_text, CASE WHEN rule <> 'llm' THEN rule ELSE coalesce(x.severity, 'orta') END AS severity, "
+    "CASE WHEN rule <> 'llm' THEN 'rule' WHEN x IS NULL THEN 'fallback' ELSE 'model' END AS severity_source, x.replied_at AS replied_at "
+    "FROM m LEFT JOIN f USING (topic_partition, msg_offset)")
 STREAM_BRAND_HOURLY_COUNTS_SQL = (
     f"SELECT date_trunc('hour', broker_ts) AS window_start, {brand_of('link')} AS brand, count(*) AS n_messages "
     f"FROM {_D} WHERE {brand_of('link')} IS NOT NULL GROUP BY 1, 2")

@@ -24,22 +24,22 @@ def read_topic_kafka(spark: SparkSession, servers: str, topic: str, starting_off
 
 
 def read_topic_folder(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream message files (Parquet with the topic's columns) as they appear in a folder.
+                      max_files_per_trigger: int | None = None, schema=MESSAGE_SCHEMA) -> DataFrame:
+    """Stream message files (Parquet, by default with the topic's columns) as they appear in a folder.
 
     New files are picked up once each, tracked in the query's checkpoint, so a
     restart neither loses nor repeats a file.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
 
 
-def read_topic_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_topic_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None, schema=MESSAGE_SCHEMA) -> DataFrame:
     """Stream a stored topic table, whether it is one Parquet file or a folder of part files."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}.parquet")
     store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if store.getFileStatus(path).isDirectory():
-        return read_topic_folder(spark, path.toString(), max_files_per_trigger=max_files_per_trigger)
-    return read_topic_folder(spark, base, f"{name}.parquet", max_files_per_trigger)
+        return read_topic_folder(spark, path.toString(), max_files_per_trigger=max_files_per_trigger, schema=schema)
+    return read_topic_folder(spark, base, f"{name}.parquet", max_files_per_trigger, schema)
