@@ -1,4 +1,4 @@
-"""Terms that mark a label: words and word pairs found more often under it than elsewhere."""
+"""Terms that mark a label or a week: words and word pairs found more often there than elsewhere."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import fold_case
+from ..functions.times import week_start
 from ..session import materialize
 
 # Letters, combining marks and decimal digits make up a word.
@@ -25,6 +26,13 @@ def terms_of(text: Column | str) -> Column:
     return F.array_distinct(F.flatten(F.transform(lines, of_line)))
 
 
+def excess() -> Column:
+    """Log-likelihood ratio of a term in ``a`` of ``all_a`` rows here and ``b`` of ``all_b`` elsewhere (columns of these names)."""
+    expected = lambda whole: F.col(whole) * (F.col("a") + F.col("b")) / (F.col("all_a") + F.col("all_b"))
+    part = lambda n, whole: F.when(F.col(n) > 0, F.col(n) * F.ln(F.col(n) / expected(whole))).otherwise(0.0)
+    return 2 * (part("a", "all_a") + part("b", "all_b"))
+
+
 def marking_terms(rows: DataFrame, label_col: str, text_col: str, labels: tuple[str, ...], top: int = 50) -> DataFrame:
     """The ``top`` terms of each label by log-likelihood ratio: label, rank, term, n_label, n_other, score.
 
@@ -42,9 +50,28 @@ def marking_terms(rows: DataFrame, label_col: str, text_col: str, labels: tuple[
                                F.lit(total[f"n{i}"]).cast("bigint").alias("all_a"), F.lit(total["n"] - total[f"n{i}"]).cast("bigint").alias("all_b"))
                       for i, x in enumerate(labels)])
     each = counts.filter("term != ''").select("term", F.inline(sides)).filter("a * all_b > b * all_a")
-    expected = lambda whole: F.col(whole) * (F.col("a") + F.col("b")) / (F.col("all_a") + F.col("all_b"))
-    part = lambda n, whole: F.when(F.col(n) > 0, F.col(n) * F.ln(F.col(n) / expected(whole))).otherwise(0.0)
-    scored = each.withColumn("score", 2 * (part("a", "all_a") + part("b", "all_b")))
+    scored = each.withColumn("score", excess())
     order = Window.partitionBy("label").orderBy(F.desc("score"), "term")
     return scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top).select(
         F.col("label").alias(label_col), "rank", "term", F.col("a").alias("n_label"), F.col("b").alias("n_other"), "score")
+
+
+def emerging_terms(rows: DataFrame, day_col: str, text_col: str, brand_col: str, top: int = 20, weeks_before: int = 4) -> DataFrame:
+    """The ``top`` terms of each calendar week that are far more frequent than in the weeks before.
+
+    Returns week_start, rank, term, n_complaints, n_before, n_brands, score. Rows without a day or text don't count, nor do weeks
+    with no complaints in the ``weeks_before`` weeks before them. Ties go to the smaller term. Each text is
+    read once and counted per week, term and brand before anything is compared; the empty term, which every row has, counts the complaints.
+    """
+    dated = rows.filter(F.col(day_col).isNotNull() & F.col(text_col).isNotNull())
+    terms = dated.select(week_start(day_col).alias("week_start"), F.col(brand_col).alias("brand"),
+                         F.explode(F.concat(F.array(F.lit("")), terms_of(F.col(text_col)))).alias("term"))
+    weekly = terms.groupBy("week_start", "term", "brand").agg(F.count(F.lit(1)).alias("n")).groupBy("week_start", "term").agg(
+        F.sum("n").alias("a"), F.count("brand").alias("n_brands"))
+    earlier = Window.partitionBy("term").orderBy(F.unix_date("week_start")).rangeBetween(-7 * weeks_before, -1)
+    counts = materialize(weekly.withColumn("b", F.coalesce(F.sum("a").over(earlier), F.lit(0))), "weekly-terms")
+    weeks = counts.filter("term = '' and b > 0").select("week_start", F.col("a").alias("all_a"), F.col("b").alias("all_b"))
+    more = counts.filter("term != ''").join(weeks, "week_start").filter("a * all_b > b * all_a").withColumn("score", excess())
+    order = Window.partitionBy("week_start").orderBy(F.desc("score"), "term")
+    return more.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top).select(
+        "week_start", "rank", "term", F.col("a").alias("n_complaints"), F.col("b").alias("n_before"), "n_brands", "score")

@@ -1,5 +1,6 @@
 """Labels still missing, terms that mark a severity, lost complaints and near-duplicate clusters, on small worked cases."""
 
+import datetime as dt
 import math
 import random
 import re
@@ -10,7 +11,7 @@ from plaintive.operators import pages as P
 from plaintive.operators.dimension import normalize_replies
 from plaintive.functions.keywords import RuleSet
 from plaintive.operators.similarity import near_duplicate_clusters
-from plaintive.operators.terms import marking_terms, terms_of
+from plaintive.operators.terms import emerging_terms, marking_terms, terms_of
 from plaintive.plans import labels
 
 SITE = "https://www.sikayetler.example"
@@ -57,6 +58,29 @@ def test_marking_terms_match_a_plain_count(spark):
     assert marking_terms(got.filter("false").select("severity", got.term.alias("clean_text")), "severity", "clean_text", ("yuksek",)).count() == 0
 
 
+def test_emerging_terms_match_a_plain_count(spark):
+    random.seed(5)
+    monday, words = dt.date(2025, 1, 6), ["para", "kargo", "iade", "renk", "soluk", "geç"]
+    # Week 3 has no complaints, and weeks 9 to 14 leave week 15 without any before it.
+    rows = [(monday + dt.timedelta(days=7 * week + random.randrange(7)), " ".join(random.choices(words[: 2 + week % 5], k=4)), random.choice(["A", "a", None]))
+            for week in (0, 1, 2, 4, 5, 6, 7, 8, 15) for _ in range(6)]
+    rows += [(None, "para", "A"), (monday, None, "A"), (monday, "", "A")]
+    kept = [((day - monday).days // 7, _terms(text), brand) for day, text, brand in rows if day and text is not None]
+    expected = []
+    for week in sorted({w for w, _, _ in kept}):
+        own, before = [r for r in kept if r[0] == week], [r for r in kept if week - 4 <= r[0] < week]
+        found = []
+        for term in {t for _, terms, _ in own for t in terms} if before else ():
+            a, b = (sum(term in terms for _, terms, _ in side) for side in (own, before))
+            if a * len(before) > b * len(own):
+                part = lambda k, whole: k * math.log(k / (whole * (a + b) / (len(own) + len(before)))) if k else 0
+                brands = {brand for _, terms, brand in own if term in terms} - {None}
+                found.append((-round(2 * (part(a, len(own)) + part(b, len(before))), 9), term, a, b, len(brands)))
+        expected += [(monday + dt.timedelta(days=7 * week), i + 1, term, a, b, n, -score) for i, (score, term, a, b, n) in enumerate(sorted(found)[:5])]
+    got = emerging_terms(spark.createDataFrame(rows, "day date, t string, brand string"), "day", "t", "brand", top=5).collect()
+    assert sorted((*r[:6], round(r[6], 9)) for r in got) == expected and len({r[0] for r in expected}) == 7
+
+
 def test_backlog_lists_texts_without_usable_labels(spark, tmp_path):
     link = lambda n: f"{SITE}/acme/x-{n}"
     raw = [(None, "para yok", link(1), None), (None, "para  yok", link(2), None), (None, "avukat", link(3), None),
