@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.columns import with_computed
 from ..functions.keywords import RuleSet, first_label
 from ..functions.links import brand_from_link
 from ..functions.text import clean_text, normalize_brand
@@ -60,7 +61,7 @@ def read_sink(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 def decoded(stream: DataFrame) -> DataFrame:
     """Messages with position, broker time and the four decoded fields."""
-    return stream.select(*POSITION, "broker_ts", decode_value("value").alias("_r")).select(
+    return with_computed(stream.select(*POSITION, "broker_ts", "value"), "_r", decode_value("value")).select(
         *POSITION, "broker_ts", *[f"_r.{c}" for c in RECORD_COLUMNS])
 
 

@@ -29,7 +29,16 @@ def test_a_repeat_is_dropped_for_a_week_across_restarts(spark, tmp_path):
         assert query.exception() is None
     assert sorted(r[0] for r in spark.read.parquet(out).select("msg_offset").collect()) == [0, 1, 5, 6, 7, 8, 9]
     state = spark.read.format("statestore").load(progress)
-    assert {r["key"][0] for r in state.collect()} <= {"a", "b", "c"} and state.count() < 3  # what is long past was forgotten
+    links = [link for r in state.collect() for link in r["value"]["groupState"]["links"]]
+    assert set(links) <= {"a", "b", "c"} and len(links) < 3  # what is long past was forgotten
+
+
+def test_links_share_their_steps(spark, tmp_path):
+    topic, out, progress = (str(tmp_path / name) for name in ("topic", "out", "progress"))
+    _send(spark, topic, [(n, n / 100, f"link {n % 60}") for n in range(120)])
+    drop_recent_repeats(read_topic_folder(spark, topic), out, progress, groups=3).awaitTermination()
+    assert sorted(r[0] for r in spark.read.parquet(out).select("msg_offset").collect()) == list(range(60))
+    assert spark.read.format("statestore").load(progress).count() <= 3
 
 
 def test_stored_topic_matches_the_reference(spark, data_root):
