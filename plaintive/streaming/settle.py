@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from datetime import timedelta
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ..functions.columns import with_computed
 from ..functions.keywords import RuleSet
 from ..functions.text import clean_text
 from ..operators.severity import rule_decision, unpack_replies
@@ -22,6 +24,9 @@ from .ingest import BACKLOG, POSITION, decoded
 SETTLED_DDL = ("topic_partition int, msg_offset bigint, link string, clean_text string, severity string, severity_source string, "
                "replied_at timestamp")
 MARK, COMPLAINT, LABEL = range(3)
+EVENT = ("kind", "link", "time", "first", "second", "value")
+# The events of a group that are still needed, column by column.
+NEEDED_DDL = "kind array<int>, link array<string>, time array<bigint>, first array<bigint>, second array<bigint>, value array<string>"
 
 
 def settle(waiting: list[tuple], labels: list[tuple], now: int, span: int) -> tuple[list[tuple], list[tuple], list[tuple], int | None]:
@@ -47,7 +52,7 @@ def settle(waiting: list[tuple], labels: list[tuple], now: int, span: int) -> tu
 
 
 def settle_severity(messages: DataFrame, replies: DataFrame, marks: DataFrame, high: RuleSet, low: RuleSet, path: str, checkpoint: str,
-                    days: int = 30, late: str = "1 hour", parts: int = 8, trigger: dict | None = None) -> StreamingQuery:
+                    days: int = 30, late: str = "1 hour", parts: int = 8, groups: int = 128, trigger: dict | None = None) -> StreamingQuery:
     """Append each complaint of the topic to the table at ``path`` once its severity is settled.
 
     Keyword rules settle a complaint at once. One that they leave open takes the first label that a model reply gives its link within
@@ -56,15 +61,19 @@ def settle_severity(messages: DataFrame, replies: DataFrame, marks: DataFrame, h
 
     ``marks`` is a stream of times (column ``at``) that both streams are known to have passed. It lets
     complaints be settled while one of them is quiet or after it has ended; after a restart, time moves on once
-    both streams, or the marks, have brought new rows. A link's complaints are
-    spread over ``parts`` groups, each with all labels of the link, so that a frequent link is no single task's work.
+    both streams, or the marks, have brought new rows.
+
+    Links are spread over ``groups`` groups, whose state is read and written as a whole: a backlog takes one step for each group, not for
+    each link. A topic with very many waiting complaints and short triggers is better off with more. Each group has ``parts`` parts; a link's complaints
+    are spread over them, and each has all labels of the link, so that a frequent link is no single task's work. Neither number can change after a restart.
     """
     ship_package(messages.sparkSession)
     span = timedelta(days=days) // timedelta(microseconds=1)
     names = [part.split()[0] for part in SETTLED_DDL.split(", ")]
 
-    cleaned = decoded(messages).withColumn("clean_text", clean_text("body")).filter("clean_text is not null")
-    judged = rule_decision(cleaned.select(*POSITION, "broker_ts", "link", "clean_text"), "clean_text", high, low)
+    cleaned = with_computed(decoded(messages), "clean_text", clean_text("body")).filter("clean_text is not null")
+    judged = with_computed(rule_decision(cleaned.select(*POSITION, "broker_ts", "link", "clean_text"), "clean_text", high, low, "_decision"),
+                           "rule_decision", F.col("_decision"))
     is_open = (F.col("rule_decision") == RULE_UNDECIDED) & F.col("link").isNotNull()
     undecided = F.col("rule_decision") == RULE_UNDECIDED
     at_once = judged.filter(~is_open).select(
@@ -84,26 +93,32 @@ def settle_severity(messages: DataFrame, replies: DataFrame, marks: DataFrame, h
         events(labels, LABEL, "replied_at", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))), "batch_id", "position", "severity"))
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        waiting, known = ([tuple(row) for row in rows] for rows in state.get) if state.exists else ([], [])
+        events = list(zip(*state.get)) if state.exists else []
         if not state.hasTimedOut:
             for batch in batches:
-                for kind, *event in batch[["kind", "time", "first", "second", "value"]].itertuples(index=False, name=None):
-                    if kind != MARK:
-                        (waiting if kind == COMPLAINT else known).append(tuple(event))
-        now = state.getCurrentWatermarkMs()
-        settled, waiting, known, due = settle(waiting, known, now * 1000, span)
-        if due is not None:
-            state.update((waiting, known))
-            state.setTimeoutTimestamp(max(due // 1000, now + 1))
+                events.extend(batch[list(EVENT)].itertuples(index=False, name=None))
+        of_link: dict[str, tuple[list, list]] = defaultdict(lambda: ([], []))
+        for kind, link, *event in events:
+            if kind != MARK:
+                of_link[link][kind == LABEL].append(tuple(event))
+        now, rows, needed, looks = state.getCurrentWatermarkMs(), [], [], []
+        for link, (waiting, known) in of_link.items():
+            settled, waiting, known, due = settle(waiting, known, now * 1000, span)
+            rows.extend((partition, offset, link, text, label[3] if label else SEVERITY_FALLBACK, "model" if label else "fallback", label and label[0])
+                        for (_, partition, offset, text), label in settled)
+            needed.extend((kind, link, *event) for kind, kept in ((COMPLAINT, waiting), (LABEL, known)) for event in kept)
+            if due is not None:
+                looks.append(due)
+        if needed:
+            state.update(tuple(map(list, zip(*needed))))
+            state.setTimeoutTimestamp(max(min(looks) // 1000, now + 1))
         elif state.exists:
             state.remove()
-        if settled:
-            yield pd.DataFrame([(partition, offset, key[0], text, label[3] if label else SEVERITY_FALLBACK, "model" if label else "fallback", label and label[0])
-                                for (_, partition, offset, text), label in settled], columns=names, dtype=object)
+        if rows:
+            yield pd.DataFrame(rows, columns=names, dtype=object)
 
-    waiting_ddl = "array<struct<time:bigint,first:bigint,second:bigint,value:string>>"
-    later = both.groupBy("link", "part").applyInPandasWithState(
-        step, SETTLED_DDL.replace("replied_at timestamp", "replied_at bigint"), f"waiting {waiting_ddl}, labels {waiting_ddl}", "append",
+    later = both.withColumn("group", F.pmod(F.xxhash64("link"), F.lit(groups))).groupBy("group", "part").applyInPandasWithState(
+        step, SETTLED_DDL.replace("replied_at timestamp", "replied_at bigint"), NEEDED_DDL, "append",
         GroupStateTimeout.EventTimeTimeout).withColumn("replied_at", F.timestamp_micros("replied_at"))
     return at_once.unionByName(later).writeStream.format("parquet").outputMode("append").option("path", path).option(
         "checkpointLocation", checkpoint).trigger(**(trigger or BACKLOG)).start()

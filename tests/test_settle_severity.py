@@ -61,6 +61,22 @@ def test_steps_and_restarts_dont_change_the_result(spark, tmp_path, steps):
     assert len(found) == len(WANT) and {r[0]: tuple(r[1:]) for r in found} == WANT
 
 
+def test_links_share_their_steps(spark, tmp_path):
+    topic, replies, marks, out, progress = (str(tmp_path / name) for name in ("topic", "replies", "marks", "out", "progress"))
+    none = load_rule_set(spark.createDataFrame([], "rule_id int, rule_set string, priority int, label string, keyword string"), "high")
+    spark.createDataFrame([(0, n, _day(n / 100), bytearray(json.dumps({"link": f"link {n}", "metin": "plain"}).encode())) for n in range(60)],
+                          MESSAGE_SCHEMA).coalesce(1).write.parquet(topic)
+    spark.createDataFrame([(1, [f"link {n}" for n in range(30)], ["plain"] * 30, json.dumps({str(n): "dusuk" for n in range(30)}), _day(1))],
+                          REPLIES_DDL).coalesce(1).write.parquet(replies)
+    for ended in ([], [(_day(999),)]):
+        spark.createDataFrame(ended, "at timestamp").coalesce(1).write.mode("append").parquet(marks)
+        settle_severity(read_topic_folder(spark, topic), read_topic_folder(spark, replies, schema=REPLIES_DDL),
+                        read_topic_folder(spark, marks, schema="at timestamp"), none, none, out, progress, parts=2, groups=3).awaitTermination()
+        assert spark.read.format("statestore").load(progress).count() <= (0 if ended else 6)
+    found = spark.read.parquet(out).select("msg_offset", "severity").collect()
+    assert len(found) == 60 and {r[0] for r in found if r[1] == "dusuk"} == set(range(30))
+
+
 def test_stored_streams_match_the_reference(spark, data_root):
     found = stream_settle_severity(spark, f"{data_root}/sf0.001")
     names, want = sql_rows(duckdb_over(f"{data_root}/sf0.001"), STREAM_SETTLE_SEVERITY_SQL)
