@@ -11,12 +11,15 @@ defaults). Everything runs as Spark SQL expressions, aggregations and joins.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import NGram
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import with_computed
 from ..functions.text import fold_case
-from ..session import materialize
+from ..session import materialize, ship_package
 from .graph import components_within_groups
 
 
@@ -39,16 +42,29 @@ def jaccard(a: Column, b: Column) -> Column:
 
 
 def minhash_signatures(sets: DataFrame, n_hashes: int) -> DataFrame:
-    """``(set_id, sig)``: for each of ``n_hashes`` seeded hashes, the minimum over the set's shingles.
+    """``set_id``, any ``size``, and ``sig``: for each of ``n_hashes`` seeded hashes, the minimum over the set's shingles.
 
-    Shingles are exploded to rows and the seeded hashes computed as plain
-    columns, so both the hashing and the per-set minimum run in generated
-    code as one hash aggregation.
+    Each set is hashed where it lies, so that neither shingles nor signatures are moved between tasks.
     """
-    rows = sets.select("set_id", F.explode(F.transform("sh", lambda s: F.xxhash64(s))).alias("h"))
-    hashed = rows.select("set_id", *[F.xxhash64("h", F.lit(i)).alias(f"_m{i}") for i in range(n_hashes)])
-    mins = hashed.groupBy("set_id").agg(*[F.min(f"_m{i}").alias(f"_m{i}") for i in range(n_hashes)])
-    return mins.select("set_id", F.array(*[F.col(f"_m{i}") for i in range(n_hashes)]).alias("sig"))
+    ship_package(sets.sparkSession)
+    seeds = np.random.default_rng(1).integers(0, 1 << 63, n_hashes, dtype=np.uint64)
+
+    @F.pandas_udf("array<bigint>")
+    def signature(hashes: pd.Series) -> pd.Series:
+        if hashes.empty:
+            return pd.Series([], dtype=object)
+        starts = np.cumsum([0, *map(len, hashes[:-1])])
+        shingles, least = np.concatenate(hashes.tolist()).astype(np.int64).view(np.uint64), np.empty((len(hashes), n_hashes), np.uint64)
+        for i, seed in enumerate(seeds):
+            mixed = (shingles ^ seed) * np.uint64(0x9E3779B97F4A7C15)
+            mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+            least[:, i] = np.minimum.reduceat(mixed ^ (mixed >> np.uint64(32)), starts)
+        return pd.Series(list(least.view(np.int64)))
+
+    kept = [c for c in ("set_id", "size") if c in sets.columns]
+    # Computed once, however many bands are cut from it.
+    return with_computed(sets.select(*kept, F.transform("sh", lambda s: F.xxhash64(s)).alias("_hashes")).select(
+        *kept, signature("_hashes").alias("_sig")), "sig", F.col("_sig")).drop("_sig")
 
 
 def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.8,
@@ -101,18 +117,22 @@ def near_duplicate_clusters(docs: DataFrame, id_col: str, text_col: str, thresho
     """
     own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("_text"))
     keyed = own.withColumn("digest", F.unhex(F.sha2(fold_case("_text"), 256)))
-    texts = keyed.groupBy("digest").agg(F.min(F.struct("id", "_text")).alias("_first")).select("digest", "_first.*")
+    texts = keyed.groupBy("digest").agg(F.min("_text").alias("_text"))
+    # Numbers stand for the texts from here on: each is in many buckets, and they are far shorter than ids.
     sets = materialize(with_shingles(texts, "_text", "sh", k).select(
-        "digest", F.col("id").alias("set_id"), F.array_distinct(F.transform("sh", lambda s: F.xxhash64(s))).alias("sh")), "shingles")
-    sig = minhash_signatures(sets, bands * rows)
-    keys = materialize(sig.select("set_id", F.explode(F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, F.slice("sig", b * rows + 1, rows)))).alias("key")), "bands")
-    side = lambda name: sets.select(F.col("set_id").alias(name), F.col("sh").alias(f"sh_{name}"))
+        "digest", F.monotonically_increasing_id().alias("set_id"), F.size("sh").alias("size"),
+        F.array_distinct(F.transform("sh", lambda s: F.xxhash64(s))).alias("sh")), "shingles")
+    keys = minhash_signatures(sets, bands * rows).select("set_id", "size", F.explode(F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, F.slice("sig", b * rows + 1, rows)))).alias("key"))
+    # Most texts are alone in all their buckets, and are not moved again.
+    shared = materialize(keys.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("key"))).filter("_n > 1").select(
+        "key", F.col("set_id").alias("id"), "size"), "shared-bands")
+    compared = materialize(sets.select("set_id", "sh").join(shared.select(F.col("id").alias("set_id")).distinct(), "set_id", "left_semi"), "compared")
+    side = lambda name: compared.select(F.col("set_id").alias(name), F.col("sh").alias(f"sh_{name}"))
     alike = lambda pairs: pairs.join(side("a"), "a").join(side("b"), "b").filter(jaccard(F.col("sh_a"), F.col("sh_b")) >= threshold)
-    rows_of_keys = keys.join(sets.select("set_id", F.size("sh").alias("size")), "set_id").select("key", F.col("set_id").alias("id"), "size")
-    classes = components_within_groups(rows_of_keys, alike, threshold)
+    classes = components_within_groups(shared, alike, threshold)
     of_text = sets.select("digest", "set_id").join(classes, F.col("set_id") == F.col("node"), "left").select(
-        "digest", F.coalesce("component", "set_id").alias("cluster_id"))
-    members = materialize(keyed.select("id", "digest").join(of_text, "digest").select(F.col("id").alias(id_col), "cluster_id"), "clusters")
-    sizes = members.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return members.join(sizes, "cluster_id").select(id_col, "cluster_id", "cluster_size")
+        "digest", F.coalesce("component", "set_id").alias("_cluster"))
+    members = materialize(keyed.select("id", "digest").join(of_text, "digest").select("id", "_cluster"), "clusters")
+    clusters = members.groupBy("_cluster").agg(F.min("id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
+    return members.join(clusters, "_cluster").select(F.col("id").alias(id_col), "cluster_id", "cluster_size")

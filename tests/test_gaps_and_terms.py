@@ -10,7 +10,7 @@ from collections import Counter
 from plaintive.operators import pages as P
 from plaintive.operators.dimension import normalize_replies
 from plaintive.functions.keywords import RuleSet
-from plaintive.operators.similarity import near_duplicate_clusters
+from plaintive.operators.similarity import minhash_signatures, near_duplicate_clusters
 from plaintive.operators.terms import emerging_terms, marking_terms, terms_of
 from plaintive.plans import labels
 
@@ -150,3 +150,11 @@ def test_variants_share_the_cluster_of_their_original(spark):
     rows = [(i, variant(i) if i != 150 else " ".join(f"w{i * 7919 % 1009}" for i in range(200))) for i in range(300)]
     clusters = {r.id: r.cluster_id for r in near_duplicate_clusters(spark.createDataFrame(rows, "id int, t string"), "id", "t").collect()}
     assert sum(c == clusters[150] for c in clusters.values()) >= 0.9 * 300
+
+
+def test_sets_are_hashed_where_they_lie(spark):
+    sets = spark.createDataFrame([(1, ["a b c", "b c d"]), (2, ["b c d", "a b c"]), (3, ["x"])], "set_id bigint, sh array<string>")
+    signed = minhash_signatures(sets, 20)
+    assert "Exchange" not in signed._jdf.queryExecution().executedPlan().toString()
+    found = {r.set_id: r.sig for r in signed.collect()}
+    assert len(found[1]) == 20 and found[1] == found[2] and not set(found[1]) & set(found[3])
