@@ -60,18 +60,26 @@ def emerging_terms(rows: DataFrame, day_col: str, text_col: str, brand_col: str,
     """The ``top`` terms of each calendar week that are far more frequent than in the weeks before.
 
     Returns week_start, rank, term, n_complaints, n_before, n_brands, score. Rows without a day or text don't count, nor do weeks
-    with no complaints in the ``weeks_before`` weeks before them. Ties go to the smaller term. Each text is
-    read once and counted per week, term and brand before anything is compared; the empty term, which every row has, counts the complaints.
+    with no complaints in the ``weeks_before`` weeks before them. Ties go to the smaller term. Terms are first counted per
+    week alone; the empty term, which every row has, counts the complaints. A score depends on a week's two counts only, so few
+    pairs of counts tell which terms can be among the best, and brands are counted for the best terms alone, in a second reading of the texts.
     """
     dated = rows.filter(F.col(day_col).isNotNull() & F.col(text_col).isNotNull())
     terms = dated.select(week_start(day_col).alias("week_start"), F.col(brand_col).alias("brand"),
                          F.explode(F.concat(F.array(F.lit("")), terms_of(F.col(text_col)))).alias("term"))
-    weekly = terms.groupBy("week_start", "term", "brand").agg(F.count(F.lit(1)).alias("n")).groupBy("week_start", "term").agg(
-        F.sum("n").alias("a"), F.count("brand").alias("n_brands"))
+    weekly = terms.groupBy("week_start", "term").agg(F.count(F.lit(1)).alias("a"))
     earlier = Window.partitionBy("term").orderBy(F.unix_date("week_start")).rangeBetween(-7 * weeks_before, -1)
     counts = materialize(weekly.withColumn("b", F.coalesce(F.sum("a").over(earlier), F.lit(0))), "weekly-terms")
     weeks = counts.filter("term = '' and b > 0").select("week_start", F.col("a").alias("all_a"), F.col("b").alias("all_b"))
-    more = counts.filter("term != ''").join(weeks, "week_start").filter("a * all_b > b * all_a").withColumn("score", excess())
+    levels = counts.filter("term != ''").groupBy("week_start", "a", "b").agg(F.count(F.lit(1)).alias("n")).join(
+        F.broadcast(weeks), "week_start").filter("a * all_b > b * all_a").withColumn("score", excess())
+    # Terms of a higher score: all down to this score, less those that share it.
+    higher = F.sum("n").over(Window.partitionBy("week_start").orderBy(F.desc("score"))) - F.sum("n").over(Window.partitionBy("week_start", "score"))
+    within = levels.withColumn("higher", higher).filter(F.col("higher") < top).select("week_start", "a", "b", "score")
     order = Window.partitionBy("week_start").orderBy(F.desc("score"), "term")
-    return more.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top).select(
+    best = materialize(counts.filter("term != ''").join(F.broadcast(within), ["week_start", "a", "b"]).withColumn(
+        "rank", F.row_number().over(order)).filter(F.col("rank") <= top), "best-terms")
+    brands = terms.join(F.broadcast(best.select("week_start", "term")), ["week_start", "term"]).groupBy("week_start", "term").agg(
+        F.count_distinct("brand").alias("n_brands"))
+    return best.join(brands, ["week_start", "term"]).select(
         "week_start", "rank", "term", F.col("a").alias("n_complaints"), F.col("b").alias("n_before"), "n_brands", "score")

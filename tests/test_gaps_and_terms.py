@@ -8,6 +8,7 @@ import unicodedata
 from collections import Counter
 
 from plaintive.operators import pages as P
+from plaintive.operators import terms
 from plaintive.operators.dimension import normalize_replies
 from plaintive.functions.keywords import RuleSet
 from plaintive.operators.similarity import minhash_signatures, near_duplicate_clusters
@@ -81,6 +82,19 @@ def test_emerging_terms_match_a_plain_count(spark):
     assert sorted((*r[:6], round(r[6], 9)) for r in got) == expected and len({r[0] for r in expected}) == 7
 
 
+def test_weekly_terms_are_counted_without_brands(spark, monkeypatch):
+    """Counts per week, term and brand would fill a task's memory; brands are needed for the best terms only."""
+    plans, store = {}, terms.materialize
+    monkeypatch.setattr(terms, "materialize", lambda df, name: plans.setdefault(name, df._jdf.queryExecution().optimizedPlan().toString()) and store(df, name))
+    monday = dt.date(2025, 1, 6)
+    rows = [(monday, "old", "A")] + [(monday + dt.timedelta(days=7), f"tie{i:02} often", f"brand{i % 3}") for i in range(30)]
+    got = emerging_terms(spark.createDataFrame(rows, "day date, t string, brand string"), "day", "t", "brand", top=4).collect()
+    # All pairs and words but "often" share one score, so the smallest terms win.
+    assert sorted((r.rank, r.term, r.n_complaints, r.n_brands) for r in got) == [
+        (1, "often", 30, 3), (2, "tie00", 1, 1), (3, "tie00 often", 1, 1), (4, "tie01", 1, 1)]
+    assert "brand" not in plans["weekly-terms"].split("LogicalRDD")[0]
+
+
 def test_backlog_lists_texts_without_usable_labels(spark, tmp_path):
     link = lambda n: f"{SITE}/acme/x-{n}"
     raw = [(None, "para yok", link(1), None), (None, "para  yok", link(2), None), (None, "avukat", link(3), None),
