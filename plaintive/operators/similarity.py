@@ -1,6 +1,6 @@
 """Near-duplicate complaint texts: word shingles, MinHash signatures and LSH banding.
 
-Texts with identical shingle sets are grouped first; only distinct sets get
+Texts equal but for case are grouped first; only distinct texts get
 signatures. Sets that agree on all rows of at least one band become
 candidate pairs, and every candidate is verified with the exact Jaccard
 similarity, so no reported pair is below the threshold. With ``bands``
@@ -67,39 +67,63 @@ def minhash_signatures(sets: DataFrame, n_hashes: int) -> DataFrame:
         *kept, signature("_hashes").alias("_sig")), "sig", F.col("_sig")).drop("_sig")
 
 
+def with_sketch(signed: DataFrame, n_hashes: int) -> DataFrame:
+    """Add ``low`` and ``high``: the last two bits of each of the first ``n_hashes`` (at most 64) values of ``sig``."""
+    bits = lambda bit: F.aggregate(F.slice("sig", 1, n_hashes), F.lit(0).cast("bigint"), lambda all_, s: F.shiftleft(all_, 1).bitwiseOR(
+        F.shiftright(s, bit).bitwiseAND(F.lit(1).cast("bigint"))))
+    return signed.withColumns({"low": bits(0), "high": bits(1)})
+
+
+def copy_pairs(members: DataFrame, part: int = 4096) -> DataFrame:
+    """All pairs ``(ia, ib)`` of members with the same ``set_id``, of which there are ``copies``.
+
+    Large groups are cut into parts of about ``part`` members, and each two parts are paired on their own, so that one group keeps many tasks busy.
+    """
+    parts = F.ceil(F.col("copies") / part)
+    cut = members.filter("copies > 1").select("set_id", "id", parts.alias("parts"), F.pmod(F.xxhash64("id"), parts).alias("part"))
+    a = cut.select("set_id", F.col("id").alias("ia"), F.col("part").alias("pa"), F.explode(F.sequence("part", F.col("parts") - 1)).alias("pb"))
+    b = cut.select("set_id", F.col("id").alias("ib"), F.explode(F.sequence(F.lit(0).cast("bigint"), "part")).alias("pa"), F.col("part").alias("pb"))
+    # Few bytes make very many pairs here, so a fixed number of tasks keeps the small partitions from being merged.
+    n, cell = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["set_id", "pa", "pb"]
+    return a.repartition(n, *cell).join(b.repartition(n, *cell), cell).filter("pa < pb or ia < ib").select("ia", "ib")
+
+
 def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.8,
                          k: int = 3, bands: int = 16, rows: int = 5) -> DataFrame:
     """Pairs ``(id_a < id_b)`` of documents with shingle Jaccard similarity at least ``threshold``.
 
-    Document ids must be unique; each qualifying pair is returned once.
+    Document ids must be unique; each qualifying pair is returned once. Texts equal but for case are compared as one.
+    Texts that only share phrases meet in ever more buckets as the table grows, so a bucket's rows carry
+    a short sketch of the signature, and only pairs whose sketches are close get their texts for the exact comparison.
     """
-    d = with_shingles(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("_text")), "_text", "sh", k).drop("_text")
-    # The shingle table feeds four later steps; it is computed once and
-    # stored in the shared folder, which also cuts the lineage.
-    d = materialize(d.withColumn("set_id", F.xxhash64("sh")), "shingles")
-    sets = d.select("set_id", "sh").dropDuplicates(["set_id"])
-    sig = minhash_signatures(sets, bands * rows)
-    keys = sig.select("set_id", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))).alias("band", "key"))
-    a, b = keys.alias("a"), keys.alias("b")
-    cand = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
-                   & (F.col("a.set_id") < F.col("b.set_id")))
-            .select(F.col("a.set_id").alias("sa"), F.col("b.set_id").alias("sb")).distinct())
-    sa, sb = sets.select(F.col("set_id").alias("sa"), F.col("sh").alias("sh_a")), \
-        sets.select(F.col("set_id").alias("sb"), F.col("sh").alias("sh_b"))
-    verified = (cand.join(sa, "sa").join(sb, "sb").withColumn("similarity", jaccard(F.col("sh_a"), F.col("sh_b")))
-                .filter(F.col("similarity") >= threshold).select("sa", "sb", "similarity"))
-    da = d.select(F.col("set_id").alias("sa"), F.col("id").alias("ia"))
-    db = d.select(F.col("set_id").alias("sb"), F.col("id").alias("ib"))
-    across = verified.join(da, "sa").join(db, "sb").select("ia", "ib", "similarity")
-    x, y = d.alias("x"), d.alias("y")
-    within = (x.join(y, (F.col("x.set_id") == F.col("y.set_id")) & (F.col("x.sh") == F.col("y.sh"))
-                     & (F.col("x.id") < F.col("y.id")))
-              .select(F.col("x.id").alias("ia"), F.col("y.id").alias("ib"), F.lit(1.0).alias("similarity")))
-    # Every document belongs to exactly one shingle set, so each pair arises
-    # once: from one verified pair of sets, or from within one set.
-    pairs = across.unionByName(within)
+    own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("_text")).filter("id is not null and _text is not null")
+    same = Window.partitionBy("digest")
+    numbered = own.select("*", F.unhex(F.sha2(fold_case("_text"), 256)).alias("digest"), F.monotonically_increasing_id().alias("_n"))
+    # One member of each group keeps the text.
+    members = materialize(numbered.select("id", "_text", "_n", F.min("_n").over(same).alias("set_id"), F.count(F.lit(1)).over(same).alias("copies")).select(
+        "id", "set_id", "copies", F.when(F.col("_n") == F.col("set_id"), F.col("_text")).alias("_text")), "texts")
+    texts = members.filter("_text is not null").select("set_id", "_text")
+    compared = min(64, bands * rows)
+    signed = with_sketch(minhash_signatures(with_shingles(texts, "_text", "sh", k).select("set_id", "sh"), bands * rows), compared)
+    keys = signed.select("set_id", "low", "high", F.explode(F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, F.slice("sig", b * rows + 1, rows)))).alias("key"))
+    # Most texts are alone in all their buckets, and are not moved again.
+    shared = materialize(keys.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("key"))).filter("_n > 1").drop("_n"), "shared-bands")
+    # Values that differ have the same two bits one time in four. Five standard deviations above the mean lose about one true pair in a million.
+    differ = 0.75 * (1 - threshold)
+    most = compared * differ + 5 * (compared * differ * (1 - differ)) ** 0.5
+    a, b = (shared.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("set_id", "low", "high")]) for side in "ab")
+    apart = F.bit_count(F.col("low_a").bitwiseXOR(F.col("low_b")).bitwiseOR(F.col("high_a").bitwiseXOR(F.col("high_b"))))
+    close = materialize(a.join(b, "key").filter((F.col("set_id_a") < F.col("set_id_b")) & (apart <= most)).select(
+        F.col("set_id_a").alias("sa"), F.col("set_id_b").alias("sb")).distinct(), "close-pairs")
+    side = lambda name: texts.select(F.col("set_id").alias(f"s{name}"), F.col("_text").alias(f"text_{name}"))
+    both = with_shingles(with_shingles(close.join(side("a"), "sa").join(side("b"), "sb"), "text_a", "sh_a", k), "text_b", "sh_b", k)
+    verified = materialize(both.select("sa", "sb", jaccard(F.col("sh_a"), F.col("sh_b")).alias("similarity")).filter(
+        F.col("similarity") >= threshold), "similar-texts")
+    ids = lambda name: members.select(F.col("set_id").alias(f"s{name}"), F.col("id").alias(f"i{name}"))
+    across = verified.join(ids("a"), "sa").join(ids("b"), "sb").select("ia", "ib", "similarity")
+    # Each pair arises once: from one pair of texts, or among the copies of one text.
+    pairs = across.unionByName(copy_pairs(members).withColumn("similarity", F.lit(1.0)))
     return pairs.select(F.least("ia", "ib").alias(f"{id_col}_a"), F.greatest("ia", "ib").alias(f"{id_col}_b"),
                         "similarity")
 

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from plaintive.operators import similarity
 from plaintive.operators.graph import connected_components
 from plaintive.operators.similarity import near_duplicate_pairs
 from plaintive.plans import analytics as A
@@ -159,6 +160,25 @@ def test_near_duplicates_against_brute_force(spark):
     assert ("e1", "e2") in got and ("s1", "s2") not in got
 
 
+def test_texts_with_common_phrases_are_not_moved_for_each_pair(spark, monkeypatch):
+    stored, store = {}, similarity.materialize
+    monkeypatch.setattr(similarity, "materialize", lambda df, name: stored.setdefault(name, store(df, name)))
+    # Made-up texts: each two share half their words, so hundreds of pairs meet in a bucket.
+    docs = [(f"d{i:03d}", " ".join([f"common{j}" for j in range(20)] + [f"own{i}x{j}" for j in range(21)])) for i in range(250)]
+    docs += [("copy1", docs[0][1].upper()), ("copy2", docs[0][1]), ("near", docs[1][1] + " end")]
+    got = {tuple(r) for r in near_duplicate_pairs(spark.createDataFrame(docs, "link string, clean_text string"), "link", "clean_text").collect()}
+    assert got == {("copy1", "copy2", 1.0), ("copy1", "d000", 1.0), ("copy2", "d000", 1.0), ("d001", "near", 39 / 40)}
+    a, b = (stored["shared-bands"].select("key", F.col("set_id").alias(x)) for x in "ab")
+    met = a.join(b, "key").filter("a < b").select("a", "b").distinct().count()
+    assert met > 200 and stored["close-pairs"].count() < met / 4
+
+
+def test_large_groups_of_copies_are_paired_in_parts(spark):
+    members = spark.createDataFrame([(s, f"{s}-{i}", n) for s, n in ((1, 23), (2, 1), (3, 4)) for i in range(n)], "set_id bigint, id string, copies bigint")
+    got = [tuple(sorted(r)) for r in similarity.copy_pairs(members, part=5).collect()]
+    assert sorted(got) == sorted(tuple(sorted((f"{s}-{i}", f"{s}-{j}"))) for s, n in ((1, 23), (3, 4)) for i in range(n) for j in range(i))
+
+
 @pytest.mark.parametrize("query,label,labels,floor", [
     (A.train_severity_classifier, "severity", SEVERITY_LABELS, 0.62),
     (A.train_dimension_classifier, "servqual_dimension", CORE_DIMENSIONS, 0.55)])
